@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import presets
-from ..functions.markup import canonical_genres, canonical_languages, translate_value
+from ..functions.markup import canonical_genres, translate_value, with_canonical_languages
 from ..functions.text import (
     collapse_ws, is_digits, join_list, nullify, parse_app_id, split_csv_record, strip_ws,
 )
 from ..functions.values import (
-    NUMBER_SHAPE, lexicon_flag, listed_price, normalize_date, realign_fields, scale_minor_units,
-    split_range, to_count,
+    NUMBER_SHAPE, lexicon_flag, normalize_date, scale_minor_units, split_range, to_count,
+    with_listed_price, with_listing_fields,
 )
 
 # ---------------------------------------------------------------- listing records
@@ -39,15 +39,14 @@ def listing_marker_null(c) -> F.Column:
 
 def realign_price_fields(records: DataFrame) -> DataFrame:
     """(record_no, layout, blob, price_text, currency_text, languages_raw, type_raw)."""
-    rep = repair_wrapped_records(records)
-    return rep.select("record_no", realign_fields("cells").alias("f")).select("record_no", "f.*")
+    return with_listing_fields(repair_wrapped_records(records).select("record_no", "cells")).select(
+        "record_no", "layout", "blob", "price_text", "currency_text", "languages_raw", "type_raw")
 
 
 def extract_listed_prices(records: DataFrame) -> DataFrame:
     """(record_no, price, currency) read from the price object or the price cells."""
-    rep = repair_wrapped_records(records)
-    return rep.select("record_no", listed_price(realign_fields("cells")).alias("p")).select(
-        "record_no", "p.price", "p.currency")
+    fields = with_listing_fields(repair_wrapped_records(records).select("record_no", "cells"))
+    return with_listed_price(fields).select("record_no", "price", "currency")
 
 
 def normalize_release_dates(records: DataFrame) -> DataFrame:
@@ -57,31 +56,32 @@ def normalize_release_dates(records: DataFrame) -> DataFrame:
 
 def canonical_app_languages(records: DataFrame) -> DataFrame:
     """(record_no, languages array) from the realigned languages cell."""
-    rep = repair_wrapped_records(records)
-    raw = listing_marker_null(realign_fields("cells")["languages_raw"])
-    return rep.select("record_no", canonical_languages(raw).alias("languages"))
+    fields = with_listing_fields(repair_wrapped_records(records).select("record_no", "cells"))
+    raw = fields.select("record_no", listing_marker_null("languages_raw").alias("_raw"))
+    return with_canonical_languages(raw, "_raw").select("record_no", "languages")
 
 
 def clean_app_records(records: DataFrame) -> DataFrame:
     """One typed row per listing record with a readable id (re-sent copies stay)."""
-    rep = repair_wrapped_records(records)
-    f = realign_fields("cells")
-    p = listed_price(f)
-    typed = rep.select(
-        "record_no",
-        parse_app_id(F.get(F.col("cells"), 0)).alias("app_id"),
+    rep = repair_wrapped_records(records).select(
+        "record_no", "cells", parse_app_id(F.get(F.col("cells"), 0)).alias("app_id"))
+    kept = rep.filter(F.col("app_id").isNotNull())
+    fields = with_listed_price(with_listing_fields(kept))
+    typed = fields.select(
+        "record_no", "app_id",
         listing_marker_null(F.get(F.col("cells"), 1)).alias("name"),
         normalize_date(F.get(F.col("cells"), 2)).alias("release_date"),
-        F.coalesce(p["price"], F.lit(0.0)).alias("price"),
-        p["currency"].alias("_currency"),
-        join_list(canonical_languages(listing_marker_null(f["languages_raw"]))).alias("languages"),
-        listing_marker_null(f["type_raw"]).alias("type"),
-    ).filter(F.col("app_id").isNotNull())
+        F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
+        F.col("currency").alias("_currency"),
+        listing_marker_null("languages_raw").alias("_languages_raw"),
+        listing_marker_null("type_raw").alias("type"),
+    )
+    typed = with_canonical_languages(typed, "_languages_raw", "_languages")
     return typed.select(
         "record_no", "app_id", "name", "release_date", "price",
         F.when(F.col("price") != 0.0, F.col("_currency")).alias("currency"),
         (F.col("price") == 0.0).alias("is_free"),
-        "languages", "type",
+        join_list(F.col("_languages")).alias("languages"), "type",
     )
 
 
@@ -213,18 +213,32 @@ def review_header(raw: DataFrame) -> tuple[int, list[str]]:
     return first[0]["record_no"], names
 
 
+def review_records_with_status(raw: DataFrame, header: tuple[int, list[str]] | None = None) -> DataFrame:
+    """Every record but the header, re-split when it arrived as one cell, with a status:
+    ``empty`` (no cells, or only blank ones), ``header`` (a repeated header), ``bad_id``
+    (first cell not all digits after trimming) or ``kept``."""
+    header_no, names = header or review_header(raw)
+    cells = F.when(F.size("cells") == 1, split_csv_record(F.get(F.col("cells"), 0))).otherwise(F.col("cells"))
+    df = raw.filter(F.col("record_no") != header_no).select("record_no", cells.alias("cells"))
+    first = strip_ws(F.get(F.col("cells"), 0))
+    blank = ~F.exists("cells", lambda x: strip_ws(x) != "")
+    status = (F.when((F.size("cells") == 0) | blank, F.lit("empty"))
+              .when(F.lower(first) == REVIEW_ID, F.lit("header"))
+              .when(~F.coalesce(is_digits(first), F.lit(False)), F.lit("bad_id"))
+              .otherwise(F.lit("kept")))
+    return df.withColumn("status", status)
+
+
 def conform_review_records(raw: DataFrame, header: tuple[int, list[str]] | None = None) -> DataFrame:
     """Fit review records to the header: drop blank, header-like and bad-id records,
     pad with '' or cut to the header width; cells other than the id are kept as text."""
-    header_no, names = header or review_header(raw)
+    header = header or review_header(raw)
+    names = header[1]
     width = len(names)
-    cells = F.when(F.size("cells") == 1, split_csv_record(F.get(F.col("cells"), 0))).otherwise(F.col("cells"))
-    df = raw.filter(F.col("record_no") != header_no).select("record_no", cells.alias("cells"))
-    df = df.filter(F.size("cells") > 0).filter(
-        F.lower(strip_ws(F.get(F.col("cells"), 0))) != REVIEW_ID)
+    df = review_records_with_status(raw, header).filter(F.col("status") == "kept")
     fitted = F.concat(F.slice("cells", 1, width),
                       F.array_repeat(F.lit(""), F.greatest(F.lit(width) - F.size("cells"), F.lit(0))))
-    df = df.select("record_no", fitted.alias("cells")).filter(is_digits(strip_ws(F.get(F.col("cells"), 0))))
+    df = df.select("record_no", fitted.alias("cells"))
     return df.select(
         "record_no",
         strip_ws(F.get(F.col("cells"), 0)).try_cast("bigint").alias(REVIEW_ID),
