@@ -15,8 +15,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, IntegerType
@@ -243,132 +241,219 @@ def approx_silhouette(points: DataFrame, anchors: int = 20000, block_size: int =
 
 
 # ---------------------------------------------------------------- k-means
+#
+# Lloyd's algorithm for many fits at once. A "fit" is one (model, k, restart) or one
+# model refined from given labels. Every round is a single Spark job over all fits:
+# the points are joined on model to a fit table holding each fit's current centres
+# (one row per fit, bounded by models x k values x restarts, never by the data), each
+# point picks its nearest centre with array arithmetic, and a grouped aggregate
+# returns per (fit, cluster) coordinate sums and counts, at most sum(k) rows, to the
+# driver. Fits that have converged leave the fit table.
 
+_FIT_SCHEMA = "model string, fit int, k int, centres array<array<double>>, prev array<array<double>>"
 
-def _nearest(centres: dict[int, list[float]]) -> Column:
-    """Label of the nearest centre to (z1, z2, z3); ties to the smaller label."""
-    best = None
-    best_d = None
-    for i in sorted(centres):
-        d = sum((F.col(z) - F.lit(float(v))) ** 2 for z, v in zip(Z3, centres[i]))
-        if best is None:
-            best, best_d = F.lit(i), d
-        else:
-            closer = d < best_d
-            best = F.when(closer, F.lit(i)).otherwise(best)
-            best_d = F.when(closer, d).otherwise(best_d)
-    return best.cast("int")
 
+def _nearest_of(centres: str) -> Column:
+    """struct(d, i): squared distance to, and index of, the nearest non-NULL centre in
+    ``centres`` (ties to the smaller index); NULL when there is none."""
+    cands = F.transform(F.col(centres), lambda c, i: F.struct(
+        F.when(c.isNotNull(), (F.col("z1") - c[0]) ** 2 + (F.col("z2") - c[1]) ** 2
+               + (F.col("z3") - c[2]) ** 2).alias("d"), i.alias("i")))
+    return F.array_min(F.filter(cands, lambda x: x["d"].isNotNull()))
 
-def _centres(df: DataFrame) -> dict[str, dict[int, list[float]]]:
-    """Mean of each (model, cluster): at most k rows per model reach the driver."""
-    out: dict[str, dict[int, list[float]]] = {}
-    for r in df.groupBy("model", "cluster").agg(*[F.avg(z).alias(z) for z in Z3]).collect():
-        out.setdefault(r["model"], {})[r["cluster"]] = [r["z1"], r["z2"], r["z3"]]
-    return out
 
+def _fit_table(spark, fits: dict, prev: dict | None = None) -> DataFrame:
+    rows = [(m, f, k, [list(c) if c is not None else None for c in cs],
+             None if prev is None or f not in prev else [list(c) if c is not None else None for c in prev[f]])
+            for f, (m, k, cs) in fits.items()]
+    return spark.createDataFrame(rows, _FIT_SCHEMA)
 
-def _per_model(exprs: dict[str, Column], default: Column) -> Column:
-    out = None
-    for m, e in exprs.items():
-        out = F.when(F.col("model") == m, e) if out is None else out.when(F.col("model") == m, e)
-    return default if out is None else out.otherwise(default)
 
+def _uniform(seed_col: Column, *parts: Column) -> Column:
+    """A uniform number in (0, 1) from a hash of the parts (repartitioning cannot change it)."""
+    h = F.pmod(F.xxhash64(seed_col, *parts), F.lit(1 << 52)).cast("double")
+    return (h + F.lit(0.5)) / float(1 << 52)
 
-def refine_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Lloyd reassignment from the given labels, per model, until no point moves.
-
-    Each round computes the centres (the mean of each cluster's members; an empty
-    cluster keeps its last centre) as one grouped aggregate of at most k rows per
-    model, brought to the driver, and reassigns every point to its nearest centre
-    with plain column arithmetic. The points table is cached once; rounds add no
-    lineage because each assignment is rebuilt from the cached base.
-    Returns (publisher, model, cluster, sse).
+
+def kmeanspp_init(points: DataFrame, fits: dict[int, tuple[str, int, int]]) -> dict[int, list[list[float]]]:
+    """k-means++ seeding of every fit at once: fit -> list of k centres.
+
+    ``fits`` maps a fit id to (model, k, seed). Pass j picks the j-th centre of every
+    fit that needs one: each point draws the key -ln(u) / D^2 (D the distance to the
+    nearest centre chosen so far, u a hash of seed, fit, pass and publisher) and the
+    point with the smallest key wins, which samples points with probability
+    proportional to D^2. Each pass is one grouped aggregate with one row per fit.
     """
-    base = points.select("publisher", "model", *Z3, F.col("cluster").alias("c0")).persist()
-    current_label = F.col("c0")
-    centres: dict[str, dict[int, list[float]]] = {}
-    for _ in range(max_rounds):
-        fresh = _centres(base.withColumn("cluster", current_label))
-        for m, cs in fresh.items():
-            centres.setdefault(m, {}).update(cs)
-        nxt = _per_model({m: _nearest(cs) for m, cs in centres.items()}, F.col("c0"))
-        moved = base.select(F.count_if(current_label != nxt).alias("moved")).first()["moved"]
-        current_label = nxt
-        if moved == 0:
+    spark = points.sparkSession
+    chosen: dict[int, list[list[float]]] = {f: [] for f in fits}
+    k_max = max(k for _, k, _ in fits.values())
+    for j in range(k_max):
+        need = {f: (m, k, chosen[f]) for f, (m, k, _) in fits.items() if k > j}
+        if not need:
             break
-    final = base.withColumn("cluster", current_label)
-    fresh = _centres(final)
-    for m, cs in fresh.items():
-        centres.setdefault(m, {}).update(cs)
-    sq = None
-    for m, cs in centres.items():
-        for i, c in cs.items():
-            cond = (F.col("model") == m) & (F.col("cluster") == i)
-            d = sum((F.col(z) - F.lit(float(v))) ** 2 for z, v in zip(Z3, c))
-            sq = F.when(cond, d) if sq is None else sq.when(cond, d)
-    out = final.withColumn("_sq", sq if sq is not None else F.lit(0.0))
-    sse = out.groupBy("model").agg(F.sum("_sq").alias("sse"))
-    return out.join(sse, "model").select("publisher", "model", "cluster", "sse")
-
-
-def _vectors(points: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(Z3), outputCol="features").transform(points)
-
-
-def kmeans_fit(vectors: DataFrame, k: int, seeds, max_iter: int = 300, tol: float = 1e-4):
-    """Best of several MLlib k-means fits (one per seed), by training cost."""
-    best = None
-    for s in seeds:
-        model = KMeans(k=k, seed=int(s), maxIter=max_iter, tol=tol, featuresCol="features",
-                       predictionCol="cluster").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best
-
-
-def kmeans_segments(points: DataFrame, models=presets.MODELS, seed: int = 42, restarts: int = 10) -> DataFrame:
-    """(publisher, model, cluster, sse): per model, MLlib k-means on z1..z3 with
-    ``restarts`` seeds, keeping the fit with the lowest squared error. Labels are
-    renumbered by sorted centre so they do not depend on the seed that won."""
+        seeds = F.create_map(*[x for f, (_, _, sd) in fits.items() for x in (F.lit(f), F.lit(sd))])
+        table = _fit_table(spark, {f: (m, k, cs or [None]) for f, (m, k, cs) in need.items()})
+        rows = points.join(F.broadcast(table), "model")
+        d2 = F.coalesce(_nearest_of("centres")["d"], F.lit(1.0))
+        u = _uniform(seeds[F.col("fit")], F.col("fit"), F.lit(j), F.col("publisher"))
+        key = F.when(d2 > 0, -F.log(u) / d2)
+        got = rows.withColumn("_key", key).filter(F.col("_key").isNotNull()).groupBy("fit").agg(
+            F.min_by(F.array(*[F.col(z) for z in Z3]), F.struct(F.col("_key"), F.col("publisher"))).alias("c")).collect()
+        picked = {r["fit"]: list(r["c"]) for r in got}
+        for f in need:
+            if f in picked:
+                chosen[f].append(picked[f])
+            elif chosen[f]:
+                chosen[f].append(list(chosen[f][-1]))
+            else:
+                chosen[f].append([0.0, 0.0, 0.0])
+    return chosen
+
+
+def lloyd(points: DataFrame, fits: dict[int, tuple[str, int, list]], max_rounds: int = 300,
+          start_labels: str | None = None, stop: str = "centres", tol: float = 1e-4) -> dict[int, dict]:
+    """Run Lloyd rounds for every fit; return fit -> {centres, sse, rounds}.
+
+    ``fits`` maps a fit id to (model, k, initial centres). With ``start_labels`` (a
+    column of points holding start labels, used when a fit's centres are None) the
+    first centres are the means of those labels. ``stop="moves"`` ends a fit when no
+    point changes cluster; ``stop="centres"`` when the squared centre shift is at most
+    ``tol`` times the mean per-feature variance (as scikit-learn does). An empty
+    cluster keeps its last centre.
+    """
     spark = points.sparkSession
-    out = None
-    seeds = [seed + i for i in range(restarts)]
-    for m in models:
-        vec = _vectors(points.filter(F.col("model") == m.name).select("publisher", *Z3)).persist()
-        n = vec.count()
-        k = max(1, min(m.k, n))
-        if k < 2:
-            lab = vec.select("publisher", F.lit(m.name).alias("model"), F.lit(0).alias("cluster"),
-                             F.lit(float(vec.select(F.sum(sum(F.col(z) ** 2 for z in Z3))).first()[0] or 0.0)).alias("sse"))
+    pts = points.persist()
+    state = {f: {"model": m, "k": k, "centres": cs, "prev": None, "sse": None, "rounds": 0, "done": False}
+             for f, (m, k, cs) in fits.items()}
+    if start_labels is not None:
+        models = {st["model"] for st in state.values() if st["centres"] is None}
+        got = pts.filter(F.col("model").isin(list(models))).groupBy("model", start_labels).agg(
+            *[F.avg(z).alias(z) for z in Z3]).collect()
+        means: dict[str, dict[int, list[float]]] = {}
+        for r in got:
+            means.setdefault(r["model"], {})[r[start_labels]] = [r["z1"], r["z2"], r["z3"]]
+        for st in state.values():
+            if st["centres"] is None:
+                st["centres"] = [means.get(st["model"], {}).get(i) for i in range(st["k"])]
+                st["start"] = True
+    var = {r["model"]: r["v"] for r in pts.groupBy("model").agg(
+        (sum(F.var_pop(z) for z in Z3) / 3.0).alias("v")).collect()}
+    first = start_labels is not None
+    for rnd in range(max_rounds):
+        live = {f: st for f, st in state.items() if not st["done"]}
+        if not live:
+            break
+        table = _fit_table(spark, {f: (st["model"], st["k"], st["centres"]) for f, st in live.items()},
+                           {f: st["prev"] for f, st in live.items() if st["prev"] is not None})
+        rows = pts.join(F.broadcast(table), "model").withColumn("_a", _nearest_of("centres"))
+        if first:
+            before = F.col(start_labels)
         else:
-            cost, model = kmeans_fit(vec, k, seeds)
-            order = sorted(range(k), key=lambda i: tuple(model.clusterCenters()[i]))
-            remap = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-            lab = model.transform(vec).select(
-                "publisher", F.lit(m.name).alias("model"), remap[F.col("cluster")].cast("int").alias("cluster"),
-                F.lit(float(cost)).alias("sse"))
-        out = lab if out is None else out.unionByName(lab)
-    return out
+            before = _nearest_of("prev")["i"]
+        rows = rows.withColumn("_moved", F.coalesce(F.col("_a.i") != before, F.lit(True)))
+        got = rows.groupBy("fit", F.col("_a.i").alias("c")).agg(
+            *[F.sum(z).alias(z) for z in Z3], F.count(F.lit(1)).alias("n"), F.sum("_a.d").alias("d"),
+            F.count_if("_moved").alias("moved")).collect()
+        first = False
+        agg: dict[int, list] = {}
+        for r in got:
+            agg.setdefault(r["fit"], []).append(r)
+        for f, st in live.items():
+            rs = agg.get(f, [])
+            new = [list(c) if c is not None else None for c in st["centres"]]
+            for r in rs:
+                new[r["c"]] = [r["z1"] / r["n"], r["z2"] / r["n"], r["z3"] / r["n"]]
+            moved = sum(r["moved"] for r in rs)
+            shift = sum(sum((a - b) ** 2 for a, b in zip(x, y)) for x, y in zip(new, st["centres"])
+                        if x is not None and y is not None)
+            st["sse"] = sum(r["d"] for r in rs)
+            st["rounds"] = rnd + 1
+            st["prev"], st["centres"] = st["centres"], new
+            if stop == "moves":
+                st["done"] = moved == 0 and rnd > 0 or (moved == 0 and start_labels is not None)
+            else:
+                st["done"] = shift <= tol * max(var.get(st["model"], 0.0) or 0.0, 1e-300)
+    # Final cost against the final centres.
+    table = _fit_table(spark, {f: (st["model"], st["k"], st["centres"]) for f, st in state.items()})
+    cost = pts.join(F.broadcast(table), "model").groupBy("fit").agg(F.sum(_nearest_of("centres")["d"]).alias("d")).collect()
+    for r in cost:
+        state[r["fit"]]["sse"] = float(r["d"] or 0.0)
+    return state
+
+
+def labels_for(points: DataFrame, state: dict[int, dict], fit_of_model: dict[str, int]) -> DataFrame:
+    """(publisher, model, cluster, sse) under the final centres of one fit per model.
+    Clusters are renumbered by sorted centre."""
+    spark = points.sparkSession
+    rows = []
+    for m, f in fit_of_model.items():
+        cs = state[f]["centres"]
+        order = sorted((i for i, c in enumerate(cs) if c is not None), key=lambda i: tuple(cs[i]))
+        renum = {old: new for new, old in enumerate(order)}
+        rows.append((m, f, state[f]["k"], [list(c) if c is not None else None for c in cs],
+                     [renum.get(i, -1) for i in range(len(cs))], float(state[f]["sse"])))
+    table = spark.createDataFrame(rows, _FIT_SCHEMA.replace(", prev array<array<double>>", "")
+                                  + ", renum array<int>, sse double")
+    joined = points.join(F.broadcast(table), "model")
+    return joined.select("publisher", "model", F.element_at("renum", _nearest_of("centres")["i"] + 1).alias("cluster"),
+                         "sse")
+
+
+def kmeans_segments(points: DataFrame, models=presets.MODELS, seed: int = 42, restarts: int = 10,
+                    max_rounds: int = 300) -> DataFrame:
+    """(publisher, model, cluster, sse): per model, k-means on z1..z3 with ``restarts``
+    k-means++ seedings, keeping the fit with the lowest squared error."""
+    pts = points.select("model", "publisher", *Z3)
+    fits, f = {}, 0
+    for m in models:
+        for r in range(restarts):
+            fits[f] = (m.name, m.k, seed + r)
+            f += 1
+    best = _best_fits(pts, fits, max_rounds)
+    return labels_for(pts, best[0], {m: fit for (m, _), fit in best[1].items()})
+
+
+def _best_fits(pts: DataFrame, fits: dict[int, tuple[str, int, int]], max_rounds: int):
+    n = {r["model"]: r["count"] for r in pts.groupBy("model").count().collect()}
+    usable = {f: (m, min(k, n.get(m, 0)), sd) for f, (m, k, sd) in fits.items() if n.get(m, 0) > 0}
+    init = kmeanspp_init(pts, usable)
+    state = lloyd(pts, {f: (m, k, init[f]) for f, (m, k, _) in usable.items()}, max_rounds=max_rounds)
+    best: dict[tuple[str, int], int] = {}
+    for f, (m, k, _) in usable.items():
+        key = (m, fits[f][1])
+        if key not in best or state[f]["sse"] < state[best[key]]["sse"]:
+            best[key] = f
+    return state, best
 
 
 def elbow_table(points: DataFrame, models=presets.MODELS, k_max: int = 10, seed: int = 42,
-                restarts: int = 10) -> DataFrame:
-    """(model, k, sse) for k = 1..k_max. k = 1 is the total squared norm of the
-    standardized points; larger k take the best of ``restarts`` MLlib fits."""
-    spark = points.sparkSession
-    rows = []
-    seeds = [seed + i for i in range(restarts)]
+                restarts: int = 10, max_rounds: int = 300) -> DataFrame:
+    """(model, k, sse) for k = 1..k_max: the lowest squared error over ``restarts``
+    k-means++ seedings; k = 1 is the squared distance to the mean. All fits run
+    together, one Spark job per round."""
+    pts = points.select("model", "publisher", *Z3)
+    fits, f = {}, 0
     for m in models:
-        vec = _vectors(points.filter(F.col("model") == m.name).select("publisher", *Z3)).persist()
-        stats = vec.select(F.count(F.lit(1)).alias("n"), F.sum(sum(F.col(z) ** 2 for z in Z3)).alias("ss")).first()
-        n = stats["n"]
-        rows.append((m.name, 1, float(stats["ss"] or 0.0)))
-        for k in range(2, k_max + 1):
-            if k > n:
-                break
-            cost, _ = kmeans_fit(vec, k, seeds)
-            rows.append((m.name, k, float(cost)))
-        vec.unpersist()
-    return spark.createDataFrame(rows, "model string, k int, sse double")
+        for k in range(1, k_max + 1):
+            for r in range(restarts if k > 1 else 1):
+                fits[f] = (m.name, k, seed + r)
+                f += 1
+    state, best = _best_fits(pts, fits, max_rounds)
+    rows = [(m, k, float(state[fit]["sse"])) for (m, k), fit in sorted(best.items())]
+    return points.sparkSession.createDataFrame(rows, "model string, k int, sse double")
+
+
+def refine_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Lloyd reassignment per model from the labels in ``cluster`` until no point
+    moves (or ``max_rounds``); ties go to the smaller cluster number and an empty
+    cluster keeps its last centre. Returns (publisher, model, cluster, sse)."""
+    pts = points.select("model", "publisher", *Z3, F.col("cluster").alias("_start"))
+    ks = {r["model"]: r["k"] for r in points.select("model", "k").distinct().collect()}
+    fits = {i: (m, k, None) for i, (m, k) in enumerate(sorted(ks.items()))}
+    state = lloyd(pts, fits, max_rounds=max_rounds, start_labels="_start", stop="moves")
+    spark = points.sparkSession
+    rows = [(st["model"], f, st["k"], [list(c) if c is not None else None for c in st["centres"]],
+             float(st["sse"])) for f, st in state.items()]
+    table = spark.createDataFrame(rows, "model string, fit int, k int, centres array<array<double>>, sse double")
+    joined = pts.join(F.broadcast(table), "model")
+    return joined.select("publisher", "model", _nearest_of("centres")["i"].cast("int").alias("cluster"), "sse")
