@@ -125,6 +125,10 @@ class Refresh:
                                          t["reviews_clean"], t["categories_clean"])
         if name == "combined_clean":
             return C.enrich_app_catalog(self.table("combined"))
+        if name == "publishers":
+            return C.rollup_publisher_features(C.with_growth(self.table("combined_clean")))
+        if name == "segments":
+            return kmeans_points(self.table("publishers"))
         raise KeyError(name)
 
 
@@ -142,7 +146,9 @@ def catalog_with_growth(spark: SparkSession, data_dir: str, as_of: str = presets
 
 def publishers(spark: SparkSession, data_dir: str, as_of: str = presets.AS_OF_DATE) -> DataFrame:
     """The publisher table: the twelve rolled-up model features per publisher."""
-    return C.rollup_publisher_features(catalog_with_growth(spark, data_dir, as_of))
+    if as_of != presets.AS_OF_DATE:
+        return C.rollup_publisher_features(catalog_with_growth(spark, data_dir, as_of))
+    return Refresh(spark, data_dir).table("publishers")
 
 
 def standin_points(rollup: DataFrame, models=presets.MODELS) -> DataFrame:

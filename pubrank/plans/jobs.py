@@ -277,50 +277,55 @@ def elbow_sse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.elbow_table(pts)
 
 
-def consensus_publisher_ranking(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """k-means consensus: writes the cluster summaries, the silhouettes and the full
-    ranking under the run folder, and returns the top-100 ranking."""
-    folder = run_folder(spark, "consensus_ranking", data_dir, run_id)
-    rollup = stage(spark, folder, "publishers", lambda: I.publishers(spark, data_dir))
-    labelled = stage(spark, folder, "segments", lambda: I.kmeans_points(rollup))
-    summary = stage(spark, folder, "cluster_summary", lambda: S.score_clusters(labelled))
-    stage(spark, folder, "silhouettes", lambda: S.approx_silhouette(labelled))
+def consensus_publisher_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means consensus: writes the publisher table, the segment labels, the cluster
+    summaries, the silhouettes and the full ranking as stages, and returns the top-100
+    ranking."""
+    refresh = I.Refresh(spark, data_dir)
+    labelled = refresh.table("segments")
+    summary = stage(spark, refresh.folder, "cluster_summary", lambda: S.score_clusters(labelled))
+    stage(spark, refresh.folder, "silhouettes", lambda: S.approx_silhouette(labelled))
     votes = S.consensus_votes(S.flag_best_clusters(labelled, summary))
-    ranked = stage(spark, folder, "ranking", lambda: S.rank_publishers(votes, None))
+    ranked = stage(spark, refresh.folder, "ranking", lambda: S.rank_publishers(votes, None))
     return ranked.filter(F.col("publisher_id") <= presets.RANKING_SIZE)
 
 
-def publisher_portfolio(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def _kmeans_votes(refresh: "I.Refresh") -> DataFrame:
+    labelled = refresh.table("segments")
+    return S.consensus_votes(S.flag_best_clusters(labelled, S.score_clusters(labelled)))
+
+
+def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio weights from the k-means consensus votes; writes the weights, the
     statistics (one JSON object) and the scenarios, and returns the weights."""
     from ..sources.tables import write_stats
-    folder = run_folder(spark, "portfolio", data_dir, run_id)
-    cat = I.catalog_with_growth(spark, data_dir)
-    rollup = stage(spark, folder, "publishers", lambda: C.rollup_publisher_features(cat))
-    labelled = stage(spark, folder, "segments", lambda: I.kmeans_points(rollup))
-    votes = S.consensus_votes(S.flag_best_clusters(labelled, S.score_clusters(labelled)))
-    weights = stage(spark, folder, "weights", lambda: P.allocate_weights(P.voted_assets(votes, cat, rollup)))
-    write_stats(spark, P.portfolio_stats(weights), f"{folder}/portfolio_stats")
-    stage(spark, folder, "scenarios", lambda: P.evaluate_scenarios(weights))
+    refresh = I.Refresh(spark, data_dir)
+    cat = C.with_growth(refresh.table("combined_clean"))
+    rollup = refresh.table("publishers")
+    weights = stage(spark, refresh.folder, "portfolio",
+                    lambda: P.allocate_weights(P.voted_assets(_kmeans_votes(refresh), cat, rollup)))
+    write_stats(spark, P.portfolio_stats(weights), f"{refresh.folder}/portfolio_stats")
+    stage(spark, refresh.folder, "portfolio_scenarios", lambda: P.evaluate_scenarios(weights))
     return weights
 
 
-def model_weight_sensitivity(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    folder = run_folder(spark, "sensitivity", data_dir, run_id)
-    rollup = stage(spark, folder, "publishers", lambda: I.publishers(spark, data_dir))
-    labelled = stage(spark, folder, "segments", lambda: I.kmeans_points(rollup))
+def model_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the best of 5,000 signed weightings for its best k-means segment;
+    writes the best-weights table."""
+    refresh = I.Refresh(spark, data_dir)
+    labelled = refresh.table("segments")
     summary = S.score_clusters(labelled)
-    return stage(spark, folder, "best_model_weights",
+    return stage(spark, refresh.folder, "best_model_weights",
                  lambda: P.weight_sensitivity(summary, S.best_clusters(summary), P.candidate_weights(spark)))
 
 
-def top_publisher_profile(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    folder = run_folder(spark, "profile", data_dir, run_id)
-    cat = I.catalog_with_growth(spark, data_dir)
-    rollup = stage(spark, folder, "publishers", lambda: C.rollup_publisher_features(cat))
-    labelled = stage(spark, folder, "segments", lambda: I.kmeans_points(rollup))
-    ranking = S.rank_publishers(S.consensus_votes(S.flag_best_clusters(labelled, S.score_clusters(labelled))))
-    return stage(spark, folder, "attributes", lambda: P.profile_top_publishers(ranking, _profile_rows(cat)))
+def top_publisher_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute profile of the top 20 of the k-means consensus ranking; writes the
+    attribute table."""
+    refresh = I.Refresh(spark, data_dir)
+    cat = C.with_growth(refresh.table("combined_clean"))
+    ranking = S.rank_publishers(_kmeans_votes(refresh))
+    return stage(spark, refresh.folder, "attributes", lambda: P.profile_top_publishers(ranking, _profile_rows(cat)))
 
 
 # ---------------------------------------------------------------- full refresh
