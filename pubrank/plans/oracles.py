@@ -1,7 +1,168 @@
 """SQL statements of what some jobs return, over the raw tables as views under their
 names. They restate a job's result independently of its Spark plan and serve as
-its test."""
+its test (DuckDB dialect)."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# First field of a listing record after re-splitting a record that arrived as one
+# cell: a quoted field runs to its closing quote (doubled quotes stand for one).
+_FIRST_CELL = """
+CASE WHEN len(cells) = 1 AND contains(cells[1], ',') THEN
+  CASE WHEN starts_with(cells[1], '"')
+       THEN replace(regexp_extract(cells[1], '^"((?:[^"]|"")*)"', 1), '""', '"')
+       ELSE regexp_extract(cells[1], '^([^,]*)', 1) END
+ELSE cells[1] END
+"""
+
+# A raw id text to its numeric id: trimmed, ASCII digits, optionally '.' and zeros.
+_PARSE_ID = """
+CASE WHEN regexp_matches(trim({x}, ' \t\n\r'), '^[0-9]+(\\.0+)?$')
+     THEN TRY_CAST(regexp_extract(trim({x}, ' \t\n\r'), '^([0-9]+)', 1) AS BIGINT) END
+"""
+
+
+def parse_id(x: str) -> str:
+    return _PARSE_ID.format(x=x)
+
+
+CLEAN_TAG_ROWS = """
+SELECT app_id, count(CASE WHEN tag IS NOT NULL AND tag <> '' THEN 1 END)::BIGINT AS tag_count
+FROM tag_rows WHERE app_id IS NOT NULL GROUP BY app_id
+"""
+
+CLEAN_PROMO_ROWS = """
+SELECT app_id,
+""" + ",\n".join(
+    f"  (CASE WHEN {c} IS NULL OR {c} = '' OR trim({c}) IN ('N', '\\N') THEN 0 "
+    f"ELSE len(string_split({c}, ',')) END)::INT AS {c}"
+    for c in ("header_image", "background", "screenshots", "movies")) + """
+FROM promo_rows
+"""
+
+TOP_TAGS = """
+SELECT (row_number() OVER (ORDER BY rows DESC, tag))::INT AS rank, tag, rows FROM (
+  SELECT tag, count(*)::BIGINT AS rows FROM tag_rows WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag
+) ORDER BY rows DESC, tag LIMIT 10
+"""
+
+TAG_PAIR_COOCCURRENCE_TOP = """
+WITH t AS (
+  SELECT DISTINCT app_id, tag FROM (
+    SELECT app_id, trim(regexp_replace(replace(tag, '\\', ''), '\\s+', ' ', 'g')) AS tag
+    FROM tag_rows WHERE app_id IS NOT NULL AND tag IS NOT NULL)
+  WHERE tag <> ''
+), p AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS apps
+  FROM t a JOIN t b ON a.app_id = b.app_id AND a.tag < b.tag GROUP BY 1, 2
+)
+SELECT (row_number() OVER (ORDER BY apps DESC, tag_a, tag_b))::INT AS rank, tag_a, tag_b, apps
+FROM p ORDER BY apps DESC, tag_a, tag_b LIMIT 50
+"""
+
+SPLIT_OWNER_RANGES = """
+SELECT app_id, owners_range,
+  CASE WHEN ok THEN TRY_CAST(regexp_replace(regexp_extract(t, '^([0-9]+(?:[,._ ][0-9]+)*)', 1), '[,._ ]', '', 'g') AS BIGINT) END AS owners_min,
+  CASE WHEN ok THEN TRY_CAST(regexp_replace(regexp_extract(t, '([0-9]+(?:[,._ ][0-9]+)*)$', 1), '[,._ ]', '', 'g') AS BIGINT) END AS owners_max
+FROM (
+  SELECT *, trim(owners_range) AS t,
+    coalesce(regexp_matches(trim(owners_range), '^[0-9]+(?:[,._ ][0-9]+)*\\s*\\.\\.\\s*[0-9]+(?:[,._ ][0-9]+)*$')
+             AND owners_range NOT IN ('\\N', '0', '(none)', 'none', 'None', '-', ''), false) AS ok
+  FROM insight_rows)
+"""
+
+DEVELOPER_PUBLISHER_MODE = """
+WITH k AS (
+  SELECT app_id,
+    CASE WHEN developer IN ('', '\\N', '0', '(none)', 'none', 'None', '-') THEN NULL ELSE developer END AS developer,
+    CASE WHEN publisher IN ('', '\\N', '0', '(none)', 'none', 'None', '-') THEN NULL ELSE publisher END AS publisher
+  FROM insight_rows WHERE app_id IS NOT NULL
+), kept AS (SELECT * FROM k WHERE developer IS NOT NULL OR publisher IS NOT NULL),
+pairs AS (
+  SELECT developer, publisher, count(*)::BIGINT AS rows FROM kept
+  WHERE developer IS NOT NULL AND publisher IS NOT NULL GROUP BY 1, 2
+), best AS (
+  SELECT developer, publisher, rows,
+    row_number() OVER (PARTITION BY developer ORDER BY rows DESC, publisher) AS r FROM pairs
+), missing AS (
+  SELECT developer, count(*)::BIGINT AS filled FROM kept
+  WHERE developer IS NOT NULL AND publisher IS NULL GROUP BY 1
+)
+SELECT b.developer, b.publisher, b.rows, coalesce(m.filled, 0)::BIGINT AS filled
+FROM best b LEFT JOIN missing m USING (developer) WHERE r = 1
+"""
+
+QUARANTINE_OVERLONG_ROWS = """
+SELECT 'category_rows' AS source, CAST(app_id AS VARCHAR) AS app_key, overflow
+FROM category_rows WHERE overflow IS NOT NULL
+UNION ALL
+SELECT 'description_rows' AS source, app_ref AS app_key, overflow
+FROM description_rows WHERE overflow IS NOT NULL
+"""
+
+UPSERT_LATEST_INSIGHTS = """
+SELECT app_id, batch_no, exported_at FROM (
+  SELECT app_id, batch_no, exported_at,
+    row_number() OVER (PARTITION BY app_id ORDER BY exported_at DESC, batch_no DESC) AS r
+  FROM insight_rows WHERE app_id IS NOT NULL) WHERE r = 1
+"""
+
+STREAM_PUBLISHER_APP_COUNTS = """
+SELECT publisher_key, count(DISTINCT app_id)::BIGINT AS apps FROM (
+  SELECT lower(regexp_replace(trim(publisher), '\\s+', ' ', 'g')) AS publisher_key, app_id
+  FROM insight_rows
+  WHERE app_id IS NOT NULL AND publisher IS NOT NULL
+    AND publisher NOT IN ('', '\\N', '0', '(none)', 'none', 'None', '-') AND trim(publisher) <> '')
+GROUP BY 1
+"""
+
+UPSERT_LATEST_APP_RECORDS = f"""
+SELECT app_id, record_no, batch_no, exported_at, cells FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY exported_at DESC, batch_no DESC, record_no DESC) AS r
+  FROM (SELECT {parse_id(_FIRST_CELL)} AS app_id, record_no, batch_no, exported_at, cells FROM app_records)
+  WHERE app_id IS NOT NULL) WHERE r = 1
+"""
+
+STREAM_DAILY_LISTING_COUNTS = f"""
+SELECT CAST(exported_at AS DATE) AS day, count(*)::BIGINT AS records, count(DISTINCT app_id)::BIGINT AS apps
+FROM (SELECT exported_at, {parse_id(_FIRST_CELL)} AS app_id FROM app_records) GROUP BY 1
+"""
+
+NORMALIZE_CANDIDATE_WEIGHTS = """
+WITH f AS (
+  SELECT * FROM (VALUES
+    (1, 'model1', 1, 'revenue_proxy'), (1, 'model1', 2, 'owners_avg'), (1, 'model1', 3, 'price_in_eur'),
+    (2, 'model2', 1, 'positive_score'), (2, 'model2', 2, 'total'), (2, 'model2', 3, 'positive'),
+    (3, 'model3', 1, 'active_engagement_score'), (3, 'model3', 2, 'concurrent_users_yesterday'),
+    (3, 'model3', 3, 'owners_avg'),
+    (4, 'model4', 1, 'growth_potential'), (4, 'model4', 2, 'concurrent_users_yesterday'), (4, 'model4', 3, 'owners_avg'),
+    (5, 'model5', 1, 'num_developers'), (5, 'model5', 2, 'num_languages'), (5, 'model5', 3, 'num_games')
+  ) AS t(m, model, f, feature)
+), r AS (
+  SELECT model, c AS candidate, feature,
+    (((c * 48271 + f * 16807 + m * 69621) % 1000) + 1) * (CASE WHEN (c * 3 + f + m) % 4 = 0 THEN -1 ELSE 1 END) AS raw
+  FROM f, range(1, 5001) AS g(c)
+)
+SELECT model, candidate::INT AS candidate, feature,
+  raw / sum(abs(raw)) OVER (PARTITION BY model, candidate) AS weight
+FROM r
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_tag_rows": CLEAN_TAG_ROWS,
+    "clean_promo_rows": CLEAN_PROMO_ROWS,
+    "top_tags": TOP_TAGS,
+    "tag_pair_cooccurrence_top": TAG_PAIR_COOCCURRENCE_TOP,
+    "split_owner_ranges": SPLIT_OWNER_RANGES,
+    "developer_publisher_mode": DEVELOPER_PUBLISHER_MODE,
+    "quarantine_overlong_rows": QUARANTINE_OVERLONG_ROWS,
+    "stream_publisher_app_counts": STREAM_PUBLISHER_APP_COUNTS,
+    "upsert_latest_app_records": UPSERT_LATEST_APP_RECORDS,
+    "stream_daily_listing_counts": STREAM_DAILY_LISTING_COUNTS,
+    "normalize_candidate_weights": NORMALIZE_CANDIDATE_WEIGHTS,
+}
+
+# Only the key and the ordering columns of the newest insights row are fixed (rows that
+# tie on both may be kept either way), so this one is compared on those columns.
+PARTIAL_ORACLE_SQL: dict[str, tuple[str, tuple[str, ...]]] = {
+    "upsert_latest_insights": (UPSERT_LATEST_INSIGHTS, ("app_id", "batch_no", "exported_at")),
+}
