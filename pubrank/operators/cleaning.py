@@ -133,20 +133,24 @@ def clean_category_rows(raw: DataFrame, top_n: int = 10, match: str = "exact",
     rows = translate_categories(raw, synonyms)
     labels = top_labels(rows, "category", top_n)
     top = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
-    is_top = F.col("category").isin(labels) if labels else F.lit(False)
-    per_app = rows.groupBy("app_id").agg(
-        F.collect_set("category").alias("_labels"),
-        F.array_sort(F.collect_list(F.when(~is_top, F.col("category")))).alias("_others"),
-    )
+    # One row per (app, label) with its row count first: an app with very many rows
+    # then gathers only its distinct labels, and repeats are restored from the counts.
+    pairs = rows.groupBy("app_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    per_app = pairs.groupBy("app_id").agg(F.collect_list(F.struct("category", "n")).alias("_labels"))
+    is_top = (lambda x: F.array_contains(top, x["category"])) if labels else (lambda x: F.lit(False))
+    others = F.flatten(F.transform(
+        F.array_sort(F.filter("_labels", lambda x: ~is_top(x))),
+        lambda x: F.array_repeat(x["category"], x["n"].cast("int"))))
+
     def present(lab):
         if match == "substring":
-            return F.exists(F.col("_labels"), lambda x: F.instr(x, lab) > 0)
-        return F.array_contains(F.col("_labels"), lab)
+            return F.exists("_labels", lambda x: F.instr(x["category"], lab) > 0)
+        return F.exists("_labels", lambda x: x["category"] == lab)
 
     return per_app.select(
         "app_id",
         F.map_from_arrays(top, F.transform(top, lambda lab: present(lab).cast("int"))).alias("top_flags"),
-        join_list(F.col("_others")).alias("other_categories"),
+        join_list(others).alias("other_categories"),
     )
 
 
