@@ -11,6 +11,8 @@ the data.
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 
 import numpy as np
@@ -21,6 +23,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from .. import presets
 
+log = logging.getLogger("pubrank")
+
 F3 = ("f1", "f2", "f3")
 W3 = ("w1", "w2", "w3")
 Z3 = ("z1", "z2", "z3")
@@ -250,7 +254,29 @@ def approx_silhouette(points: DataFrame, anchors: int = 20000, block_size: int =
 # returns per (fit, cluster) coordinate sums and counts, at most sum(k) rows, to the
 # driver. Fits that have converged leave the fit table.
 
-_FIT_SCHEMA = "model string, fit int, k int, centres array<array<double>>, prev array<array<double>>"
+# Per model, the fits to run: id, k, current and previous centres, and (for the final
+# labelling) the cluster renumbering and the fit's squared error.
+_FITS_TYPE = ("map<string, array<struct<fit:int, k:int, centres:array<array<double>>, "
+              "prev:array<array<double>>, renum:array<int>, sse:double>>>")
+
+
+def _with_fits(pts: DataFrame, fits: dict[int, dict]) -> DataFrame:
+    """Each point once per fit of its model, with that fit's fields as columns.
+
+    The fit table travels as one JSON literal that the optimizer folds to a constant
+    map, so a round needs no join and no broadcast job; its size is bounded by the
+    number of fits and k, never by the data.
+    """
+    by_model: dict[str, list] = {}
+    for f, spec in fits.items():
+        by_model.setdefault(spec["model"], []).append({
+            "fit": int(f), "k": int(spec["k"]),
+            "centres": [None if c is None else [float(v) for v in c] for c in spec["centres"]],
+            "prev": None if spec.get("prev") is None else [None if c is None else [float(v) for v in c] for c in spec["prev"]],
+            "renum": spec.get("renum"), "sse": spec.get("sse"),
+        })
+    table = F.from_json(F.lit(json.dumps(by_model)), _FITS_TYPE)
+    return pts.select("*", F.explode(table[F.col("model")]).alias("_fit")).select(*pts.columns, "_fit.*")
 
 
 def _nearest_of(centres: str) -> Column:
@@ -262,13 +288,6 @@ def _nearest_of(centres: str) -> Column:
     return F.array_min(F.filter(cands, lambda x: x["d"].isNotNull()))
 
 
-def _fit_table(spark, fits: dict, prev: dict | None = None) -> DataFrame:
-    rows = [(m, f, k, [list(c) if c is not None else None for c in cs],
-             None if prev is None or f not in prev else [list(c) if c is not None else None for c in prev[f]])
-            for f, (m, k, cs) in fits.items()]
-    return spark.createDataFrame(rows, _FIT_SCHEMA)
-
-
 def _uniform(seed_col: Column, *parts: Column) -> Column:
     """A uniform number in (0, 1) from a hash of the parts (repartitioning cannot change it)."""
     h = F.pmod(F.xxhash64(seed_col, *parts), F.lit(1 << 52)).cast("double")
@@ -292,8 +311,7 @@ def kmeanspp_init(points: DataFrame, fits: dict[int, tuple[str, int, int]]) -> d
         if not need:
             break
         seeds = F.create_map(*[x for f, (_, _, sd) in fits.items() for x in (F.lit(f), F.lit(sd))])
-        table = _fit_table(spark, {f: (m, k, cs or [None]) for f, (m, k, cs) in need.items()})
-        rows = points.join(F.broadcast(table), "model")
+        rows = _with_fits(points, {f: {"model": m, "k": k, "centres": cs or [None]} for f, (m, k, cs) in need.items()})
         d2 = F.coalesce(_nearest_of("centres")["d"], F.lit(1.0))
         u = _uniform(seeds[F.col("fit")], F.col("fit"), F.lit(j), F.col("publisher"))
         key = F.when(d2 > 0, -F.log(u) / d2)
@@ -343,9 +361,7 @@ def lloyd(points: DataFrame, fits: dict[int, tuple[str, int, list]], max_rounds:
         live = {f: st for f, st in state.items() if not st["done"]}
         if not live:
             break
-        table = _fit_table(spark, {f: (st["model"], st["k"], st["centres"]) for f, st in live.items()},
-                           {f: st["prev"] for f, st in live.items() if st["prev"] is not None})
-        rows = pts.join(F.broadcast(table), "model").withColumn("_a", _nearest_of("centres"))
+        rows = _with_fits(pts, live).withColumn("_a", _nearest_of("centres"))
         if first:
             before = F.col(start_labels)
         else:
@@ -355,6 +371,7 @@ def lloyd(points: DataFrame, fits: dict[int, tuple[str, int, list]], max_rounds:
             *[F.sum(z).alias(z) for z in Z3], F.count(F.lit(1)).alias("n"), F.sum("_a.d").alias("d"),
             F.count_if("_moved").alias("moved")).collect()
         first = False
+        log.info("lloyd round %d: %d live fits", rnd + 1, len(live))
         agg: dict[int, list] = {}
         for r in got:
             agg.setdefault(r["fit"], []).append(r)
@@ -374,8 +391,7 @@ def lloyd(points: DataFrame, fits: dict[int, tuple[str, int, list]], max_rounds:
             else:
                 st["done"] = shift <= tol * max(var.get(st["model"], 0.0) or 0.0, 1e-300)
     # Final cost against the final centres.
-    table = _fit_table(spark, {f: (st["model"], st["k"], st["centres"]) for f, st in state.items()})
-    cost = pts.join(F.broadcast(table), "model").groupBy("fit").agg(F.sum(_nearest_of("centres")["d"]).alias("d")).collect()
+    cost = _with_fits(pts, state).groupBy("fit").agg(F.sum(_nearest_of("centres")["d"]).alias("d")).collect()
     for r in cost:
         state[r["fit"]]["sse"] = float(r["d"] or 0.0)
     return state
@@ -384,19 +400,16 @@ def lloyd(points: DataFrame, fits: dict[int, tuple[str, int, list]], max_rounds:
 def labels_for(points: DataFrame, state: dict[int, dict], fit_of_model: dict[str, int]) -> DataFrame:
     """(publisher, model, cluster, sse) under the final centres of one fit per model.
     Clusters are renumbered by sorted centre."""
-    spark = points.sparkSession
-    rows = []
+    chosen = {}
     for m, f in fit_of_model.items():
         cs = state[f]["centres"]
         order = sorted((i for i, c in enumerate(cs) if c is not None), key=lambda i: tuple(cs[i]))
         renum = {old: new for new, old in enumerate(order)}
-        rows.append((m, f, state[f]["k"], [list(c) if c is not None else None for c in cs],
-                     [renum.get(i, -1) for i in range(len(cs))], float(state[f]["sse"])))
-    table = spark.createDataFrame(rows, _FIT_SCHEMA.replace(", prev array<array<double>>", "")
-                                  + ", renum array<int>, sse double")
-    joined = points.join(F.broadcast(table), "model")
-    return joined.select("publisher", "model", F.element_at("renum", _nearest_of("centres")["i"] + 1).alias("cluster"),
-                         "sse")
+        chosen[f] = {"model": m, "k": state[f]["k"], "centres": cs, "renum": [renum.get(i, -1) for i in range(len(cs))],
+                     "sse": float(state[f]["sse"])}
+    rows = _with_fits(points, chosen)
+    return rows.select("publisher", "model", F.element_at("renum", _nearest_of("centres")["i"] + 1).alias("cluster"),
+                       "sse")
 
 
 def kmeans_segments(points: DataFrame, models=presets.MODELS, seed: int = 42, restarts: int = 10,
@@ -451,9 +464,7 @@ def refine_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:
     ks = {r["model"]: r["k"] for r in points.select("model", "k").distinct().collect()}
     fits = {i: (m, k, None) for i, (m, k) in enumerate(sorted(ks.items()))}
     state = lloyd(pts, fits, max_rounds=max_rounds, start_labels="_start", stop="moves")
-    spark = points.sparkSession
-    rows = [(st["model"], f, st["k"], [list(c) if c is not None else None for c in st["centres"]],
-             float(st["sse"])) for f, st in state.items()]
-    table = spark.createDataFrame(rows, "model string, fit int, k int, centres array<array<double>>, sse double")
-    joined = pts.join(F.broadcast(table), "model")
-    return joined.select("publisher", "model", _nearest_of("centres")["i"].cast("int").alias("cluster"), "sse")
+    final = {f: {"model": st["model"], "k": st["k"], "centres": st["centres"], "sse": float(st["sse"])}
+             for f, st in state.items()}
+    return _with_fits(pts, final).select(
+        "publisher", "model", _nearest_of("centres")["i"].cast("int").alias("cluster"), "sse")

@@ -225,11 +225,17 @@ def kmeans_from_standin_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standin_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = I.catalog_with_growth(spark, data_dir)
-    rollup = C.rollup_publisher_features(cat)
-    votes = I.votes_of(I.standin_flags(rollup))
-    assets = P.voted_assets(votes, cat, rollup)
-    return P.allocate_weights(assets)
+    """Weights over the stand-in votes, written once as a stage of the refresh and
+    shared by the weight, statistics and scenario jobs."""
+    refresh = I.Refresh(spark, data_dir)
+
+    def build() -> DataFrame:
+        cat = C.with_growth(refresh.table("combined_clean"))
+        rollup = refresh.table("publishers")
+        votes = I.votes_of(I.standin_flags(rollup))
+        return P.allocate_weights(P.voted_assets(votes, cat, rollup))
+
+    return stage(spark, refresh.folder, "standin_portfolio", build)
 
 
 def portfolio_from_standin_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,6 +352,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str, run_id: str | None = Non
     for name in I.CLEAN_STAGES:
         refresh.table(name)
     refresh.table("quarantine")
+    stage(spark, refresh.folder, "unreadable_ids", lambda: R.unreadable_id_rows(I.raw_tables(spark, data_dir)))
     stage(spark, refresh.folder, "cleaning_audit", lambda: cleaning_audit_of(I.raw_tables(spark, data_dir)))
     refresh.table("combined")
     return refresh.table("combined_clean").select(*C.CATALOG_COLUMNS)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import input_fingerprint, is_complete, work_dir, write_table
+from ..sources.tables import commit_table, input_fingerprint, is_complete, work_dir
 
 log = logging.getLogger("pubrank")
 
@@ -31,11 +31,12 @@ def run_folder(spark: SparkSession, job: str, data_dir: str, run_id: str | None
 
 def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the stage ``name`` under ``folder``, computing and writing it only when no
-    complete copy exists."""
+    complete copy exists. The write is committed by renaming a fresh folder into
+    place, so a reader never sees a half-written stage."""
     path = f"{folder}/{name}"
-    if not is_complete(spark, path):
-        write_table(build(), path)
-        log.info("stage %s written to %s", name, path)
-    else:
+    if is_complete(spark, path):
         log.info("stage %s already complete at %s", name, path)
-    return spark.read.parquet(path)
+        return spark.read.parquet(path)
+    held = commit_table(spark, build(), path)
+    log.info("stage %s written to %s", name, held)
+    return spark.read.parquet(held)

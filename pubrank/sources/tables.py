@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,9 +99,40 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     w.save(path)
 
 
-def write_stats(spark: SparkSession, stats: DataFrame, path: str) -> None:
-    """Write a one-row statistics DataFrame as one JSON object in one file."""
-    stats.coalesce(1).write.mode("overwrite").json(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def commit_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
+                 single_file: bool = False) -> str:
+    """Write ``df`` to a fresh sibling folder and rename it to ``path``.
+
+    Readers never see a half-written table, and nothing already at ``path`` is
+    touched: when another writer committed first, this call's own folder is removed
+    and the committed table stands. Returns the folder that holds the table.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    tmp = f"{parent}/_writing-{name}-{uuid.uuid4().hex[:12]}"
+    write_table(df.coalesce(1) if single_file else df, tmp, fmt)
+    src, fs = _fs(spark, tmp)
+    dst, _ = _fs(spark, path)
+    # A rename onto an existing folder would nest the folder inside it, so only rename
+    # when the target is absent.
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return path
+    if is_complete(spark, path):
+        fs.delete(src, True)
+        return path
+    return tmp
+
+
+def write_stats(spark: SparkSession, stats: DataFrame, path: str) -> str:
+    """Write a one-row statistics DataFrame as one JSON object in one file (once)."""
+    if is_complete(spark, path):
+        return path
+    return commit_table(spark, stats, path, fmt="json", single_file=True)
 
 
 def write_text_once(path: str, payload: dict) -> None:
