@@ -305,7 +305,7 @@ def kmeanspp_init(points: DataFrame, fits: dict[int, tuple[str, int, int]]) -> d
     """
     spark = points.sparkSession
     chosen: dict[int, list[list[float]]] = {f: [] for f in fits}
-    k_max = max(k for _, k, _ in fits.values())
+    k_max = max((k for _, k, _ in fits.values()), default=0)
     for j in range(k_max):
         need = {f: (m, k, chosen[f]) for f, (m, k, _) in fits.items() if k > j}
         if not need:
