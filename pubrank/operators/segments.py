@@ -191,7 +191,7 @@ def _block_distance_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def silhouette(points: DataFrame, block_size: int = 2048, anchor_fraction: float | None = None,
+def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float | None = None,
                seed: int = 42) -> DataFrame:
     """(model, silhouette): mean silhouette of the labelled points (z1..z3, cluster).
 
@@ -236,7 +236,7 @@ def silhouette(points: DataFrame, block_size: int = 2048, anchor_fraction: float
         "model", F.when(F.col("n_clusters") > 1, F.col("silhouette")).alias("silhouette"))
 
 
-def approx_silhouette(points: DataFrame, anchors: int = 20000, block_size: int = 2048, seed: int = 42) -> DataFrame:
+def approx_silhouette(points: DataFrame, anchors: int = 20000, block_size: int = 1024, seed: int = 42) -> DataFrame:
     """Silhouette from about ``anchors`` hash-chosen anchor points per model, each scored
     against all points; exact when a model has no more points than that."""
     n_max = points.groupBy("model").count().agg(F.max("count")).first()[0] or 0

@@ -334,6 +334,34 @@ def top_publisher_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(spark, refresh.folder, "attributes", lambda: P.profile_top_publishers(ranking, _profile_rows(cat)))
 
 
+def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and k-means segment: member publishers, the mean unscaled features,
+    the weighted min-max score and whether it is the model's best segment."""
+    labelled = I.Refresh(spark, data_dir).table("segments")
+    summary = S.score_clusters(labelled)
+    members = labelled.groupBy("model", "cluster").agg(F.count(F.lit(1)).alias("publishers"))
+    best = S.best_clusters(summary)
+    return summary.join(members, ["model", "cluster"]).join(best, "model").select(
+        "model", "cluster", "publishers", "f1_mean", "f2_mean", "f3_mean", "score",
+        (F.col("cluster") == F.col("best_cluster")).alias("is_best"))
+
+
+def duplicate_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parsed app id: listing records, distinct cell contents, records that repeat
+    an earlier identical record, and the batches the app arrived in."""
+    rep = K.repair_wrapped_records(I.raw(spark, data_dir, "app_records"))
+    rows = rep.select(parse_app_id(F.get(F.col("cells"), 0)).alias("app_id"), "batch_no",
+                      F.xxhash64(F.col("cells")).alias("_h"), F.col("cells"))
+    # Identical records share a hash; the cells themselves decide equality within it.
+    per_content = rows.filter(F.col("app_id").isNotNull()).groupBy("app_id", "_h", "cells").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("batch_no").alias("b"))
+    return per_content.groupBy("app_id").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_records"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("b")))).alias("batches"))
+
+
 # ---------------------------------------------------------------- full refresh
 
 

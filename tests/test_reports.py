@@ -144,3 +144,37 @@ def test_cleaning_audit_and_late_rows(spark, data_root):
         assert r["rows"] == len(v)
         assert r["late_rows"] == (int((v.exported_at < prior).sum()) if pd.notna(prior) else 0)
         assert r["resent_rows"] == int(v.app_id.map(first).lt(b).sum())
+
+
+def test_duplicate_listing_report(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    rep = jobs.repair_wrapped_records(spark, path).toPandas()
+    raw = pd.read_parquet(os.path.join(path, "app_records.parquet"))[["record_no", "batch_no"]]
+    rep = rep.merge(raw, on="record_no")
+
+    def pid(x):
+        t = (x or "").strip()
+        import re
+        return int(t.split(".")[0]) if re.fullmatch(r"[0-9]+(\.0+)?", t) else None
+
+    rep["app_id"] = rep.cells.map(lambda c: pid(c[0]) if len(c) else None)
+    rep = rep[rep.app_id.notna()]
+    rep["key"] = rep.cells.map(tuple)
+    got = {r["app_id"]: r for r in jobs.duplicate_listing_report(spark, path).collect()}
+    assert set(got) == set(rep.app_id.astype(int))
+    for a, v in rep.groupby("app_id"):
+        r = got[int(a)]
+        assert r["records"] == len(v) and r["distinct_records"] == v.key.nunique()
+        assert r["repeated_records"] == len(v) - v.key.nunique()
+        assert r["batches"] == sorted(v.batch_no.unique().tolist())
+
+
+def test_segment_profile_is_consistent(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    prof = jobs.kmeans_segment_profile(spark, path).toPandas()
+    pubs = jobs.rollup_publisher_features(spark, path).count()
+    for m, v in prof.groupby("model"):
+        assert v.publishers.sum() == pubs
+        assert v.is_best.sum() == 1
+        k = next(s.k for s in presets.MODELS if s.name == m)
+        assert len(v) <= k
