@@ -30,8 +30,6 @@ W3 = ("w1", "w2", "w3")
 Z3 = ("z1", "z2", "z3")
 
 
-def model_index(models=presets.MODELS) -> dict[str, int]:
-    return {m.name: i for i, m in enumerate(models, 1)}
 
 
 def model_points(rollup: DataFrame, models=presets.MODELS) -> DataFrame:

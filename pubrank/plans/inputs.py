@@ -6,10 +6,8 @@ from __future__ import annotations
 
 import hashlib
 import pathlib
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import presets
 from ..operators import catalog as C
@@ -30,30 +28,8 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: raw(spark, data_dir, n) for n in RAW_TABLES}
 
 
-@dataclass
-class Cleaned:
-    games: DataFrame
-    genres: DataFrame
-    categories: DataFrame
-    tags: DataFrame
-    descriptions: DataFrame
-    promo: DataFrame
-    reviews: DataFrame
-    insights: DataFrame
-
-
-def clean_all(raw_by_name: dict[str, DataFrame]) -> Cleaned:
-    """The eight cleaning jobs over the raw exports (lazy)."""
-    return Cleaned(
-        games=K.clean_app_records(raw_by_name["app_records"]),
-        genres=K.clean_genre_rows(raw_by_name["genre_rows"]),
-        categories=K.clean_category_rows(raw_by_name["category_rows"]),
-        tags=K.clean_tag_rows(raw_by_name["tag_rows"]),
-        descriptions=K.clean_description_rows(raw_by_name["description_rows"]),
-        promo=K.clean_promo_rows(raw_by_name["promo_rows"]),
-        reviews=K.clean_review_rows(raw_by_name["review_rows"]),
-        insights=K.clean_insight_rows(raw_by_name["insight_rows"]),
-    )
+
+
 
 
 # Stage table names of the refresh and the cleaning job each one holds.
@@ -176,10 +152,3 @@ def kmeans_points(rollup: DataFrame, models=presets.MODELS, seed: int = 42, rest
 def votes_of(flags: DataFrame, models=presets.MODELS) -> DataFrame:
     return S.consensus_votes(flags, models)
 
-
-def distinct_counts(cat: DataFrame) -> DataFrame:
-    return C.publisher_counts(cat)
-
-
-def first_cell_ids(df: DataFrame):
-    return F.get(F.col("cells"), 0)

@@ -20,7 +20,7 @@ from ..operators import portfolio as P
 from ..operators import reports as R
 from ..operators import segments as S
 from . import inputs as I
-from .stages import run_folder, stage
+from .stages import stage
 
 
 def _cleaning_stage(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,8 +9,6 @@ complete stage, anything else is an interrupted write and is redone.
 from __future__ import annotations
 
 import hashlib
-import json
-import os
 import tempfile
 import uuid
 
@@ -77,10 +75,6 @@ def input_fingerprint(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path if "://" not in path else None
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -134,14 +128,3 @@ def write_stats(spark: SparkSession, stats: DataFrame, path: str) -> str:
         return path
     return commit_table(spark, stats, path, fmt="json", single_file=True)
 
-
-def write_text_once(path: str, payload: dict) -> None:
-    """Write a small JSON manifest next to stage tables (local or mounted folders only)."""
-    local = _local(path)
-    if local is None:
-        return
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    tmp = local + ".tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(payload, fh, sort_keys=True)
-    os.replace(tmp, local)
