@@ -102,3 +102,43 @@ def test_weight_search(spark, chain):
         win = int(np.flatnonzero(scores == scores.max())[0])
         assert got[m.name]["candidate"] == win + 1
         assert math.isclose(got[m.name]["score"], float(scores[win]), abs_tol=1e-12)
+
+
+def test_silhouettes_match_pairwise_numpy(spark, chain):
+    path, roll, _, _ = chain
+    exact = {r["model"]: r["silhouette"] for r in jobs.silhouette_standin(spark, path).collect()}
+    approx = {r["model"]: r["silhouette"] for r in jobs.approx_silhouette_standin(spark, path).collect()}
+    for i, m in enumerate(presets.MODELS, 1):
+        x = np.column_stack([zscore(roll[f]).to_numpy() for f in m.features])
+        lab = ((roll.num_games.astype(int) + i) % m.k).to_numpy()
+        d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+        s = []
+        for p in range(len(x)):
+            own = lab == lab[p]
+            if own.sum() <= 1:
+                s.append(0.0)
+                continue
+            a = d[p, own].sum() / (own.sum() - 1)
+            b = min(d[p, lab == c].mean() for c in set(lab) if c != lab[p])
+            s.append(0.0 if a == b == 0 else (b - a) / max(a, b))
+        want = float(np.mean(s)) if len(set(lab)) > 1 else None
+        assert (exact[m.name] is None) == (want is None)
+        if want is not None:
+            assert abs(exact[m.name] - want) < 1e-9
+            assert abs(approx[m.name] - want) <= 0.02
+
+
+def test_refine_from_standins_converges(spark, chain):
+    path, roll, _, _ = chain
+    out = jobs.kmeans_from_standin_start(spark, path).toPandas()
+    for i, m in enumerate(presets.MODELS, 1):
+        x = np.column_stack([zscore(roll[f]).to_numpy() for f in m.features])
+        v = out[out.model == m.name].set_index("publisher").loc[roll.index]
+        lab = v.cluster.to_numpy()
+        centres = {c: x[lab == c].mean(axis=0) for c in set(lab)}
+        sse = sum(((x[lab == c] - centres[c]) ** 2).sum() for c in centres)
+        assert abs(v.sse.iloc[0] - sse) < 1e-6 * max(1.0, sse)
+        # On convergence every point is nearest its own centre.
+        for p in range(len(x)):
+            dist = {c: ((x[p] - centres[c]) ** 2).sum() for c in centres}
+            assert dist[lab[p]] <= min(dist.values()) + 1e-9
