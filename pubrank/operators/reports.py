@@ -141,19 +141,32 @@ def top_tags(tags: DataFrame, n: int = 10) -> DataFrame:
                       "tag", "rows")
 
 
-def tag_pair_cooccurrence(tags: DataFrame, n: int = 50) -> DataFrame:
-    """(rank, tag_a, tag_b, apps): the n tag pairs shared by most apps.
-
-    Pairs are formed per app from its distinct normalized tags. A very common tag
-    (one tag alone is a tenth of all rows) does not concentrate work: pairs are keyed
-    by (tag_a, tag_b), counted with map-side partial aggregation.
+def _pair_counts(app_tags: DataFrame) -> DataFrame:
+    """(tag_a, tag_b, apps) over (app_id, tag) rows, tag_a < tag_b."""
+    per_app = app_tags.groupBy("app_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    pairs = per_app.select(F.posexplode("tags").alias("i", "tag_a"), "tags").select(
+        "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("apps"))
+
+
+def tag_pair_cooccurrence(tags: DataFrame, n: int = 50, probe_tags: int = 200) -> DataFrame:
+    """(rank, tag_a, tag_b, apps): the n tag pairs shared by most apps, exactly.
+
+    A pair cannot be on more apps than its rarer tag. The pairs among the
+    ``probe_tags`` most frequent tags give a lower bound L on the n-th best count, so
+    only tags on at least L apps can be in the answer; pairs are then formed per app
+    from those tags alone. Both passes count pairs keyed by (tag_a, tag_b) with
+    map-side partial aggregation, so a very common tag concentrates no work.
     """
     distinct = tags.filter(F.col("app_id").isNotNull()).select("app_id", normalized_tag().alias("tag")).filter(
-        F.col("tag").isNotNull()).distinct()
-    per_app = distinct.groupBy("app_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    pairs = per_app.select("app_id", F.posexplode("tags").alias("i", "tag_a"), "tags").select(
-        "app_id", "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
-    counted = pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("apps"))
+        F.col("tag").isNotNull()).distinct().persist()
+    freq = distinct.groupBy("tag").agg(F.count(F.lit(1)).alias("f"))
+    probe = freq.orderBy(F.desc("f"), F.asc("tag")).limit(probe_tags).select("tag")
+    probe_pairs = _pair_counts(distinct.join(F.broadcast(probe), "tag"))
+    nth = probe_pairs.orderBy(F.desc("apps")).limit(n).agg(F.count(F.lit(1)).alias("k"), F.min("apps").alias("low")).first()
+    bound = nth["low"] if nth["k"] == n else 0
+    eligible = freq.filter(F.col("f") >= bound).select("tag")
+    counted = _pair_counts(distinct.join(eligible, "tag", "left_semi"))
     order = [F.desc("apps"), F.asc("tag_a"), F.asc("tag_b")]
     top = counted.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "tag_a", "tag_b", "apps")

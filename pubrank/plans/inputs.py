@@ -4,6 +4,7 @@ DataFrame over the raw exports in ``data_dir``."""
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import pathlib
 
@@ -45,8 +46,10 @@ CLEAN_STAGES = {
 }
 
 
+@functools.lru_cache(maxsize=1)
 def _code_version() -> str:
-    """Digest of this package's source, so stage tables of older code are not reused."""
+    """Digest of this package's source (taken once per process), so stage tables of
+    older code are not reused."""
     root = pathlib.Path(__file__).resolve().parent.parent
     h = hashlib.sha1()
     for f in sorted(root.rglob("*.py")):

@@ -178,3 +178,25 @@ def test_segment_profile_is_consistent(spark, data_root):
         assert v.is_best.sum() == 1
         k = next(s.k for s in presets.MODELS if s.name == m)
         assert len(v) <= k
+
+
+@pytest.mark.parametrize("n,probe", [(3, 2), (10, 5), (50, 1)])
+def test_tag_pairs_exact_under_pruning(spark, data_root, n, probe):
+    from itertools import combinations
+
+    from pubrank.operators.reports import tag_pair_cooccurrence
+
+    path = os.path.join(data_root, "sf0.01")
+    raw = pd.read_parquet(os.path.join(path, "tag_rows.parquet"))
+    raw = raw[raw.app_id.notna() & raw.tag.notna()]
+    norm = raw.tag.str.replace("\\", "", regex=False).str.strip().str.replace(r"\s+", " ", regex=True)
+    sets = pd.DataFrame({"app_id": raw.app_id, "tag": norm})
+    sets = sets[sets.tag != ""].drop_duplicates()
+    counts: dict[tuple, int] = {}
+    for _, v in sets.groupby("app_id"):
+        for a, b in combinations(sorted(v.tag, key=lambda t: t.encode()), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0].encode(), kv[0][1].encode()))[:n]
+    got = tag_pair_cooccurrence(spark.read.parquet(os.path.join(path, "tag_rows.parquet")), n, probe)
+    assert [(r["tag_a"], r["tag_b"], r["apps"]) for r in got.orderBy("rank").collect()] == [
+        (a, b, c) for (a, b), c in want]
