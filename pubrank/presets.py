@@ -124,8 +124,6 @@ COMPANY_SUFFIXES = (
 )
 UNKNOWN_COMPANY = "Unknown"
 
-# English month abbreviations for release dates such as "Mar 5, 2019".
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
 @dataclass(frozen=True)
