@@ -200,7 +200,6 @@ def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float
     With ``anchor_fraction`` only a hash-chosen share of points are anchors, each still
     scored against every point.
     """
-    spark = points.sparkSession
     pts = points.select("model", "publisher", "cluster", *Z3)
     n_max = pts.groupBy("model").count().agg(F.max("count")).first()[0] or 0
     blocks = max(1, math.ceil(n_max / block_size))
@@ -292,6 +291,18 @@ def _uniform(seed_col: Column, *parts: Column) -> Column:
     return (h + F.lit(0.5)) / float(1 << 52)
 
 
+def compact_points(points: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Cache the points in about one partition per ``rows_per_partition`` rows.
+
+    Every k-means round is one small job over these points; sizing the partitions
+    by row count keeps a round to a few tasks on small inputs and spreads large
+    inputs over the cluster.
+    """
+    n = points.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    return points.repartition(parts).persist()
+
+
 def kmeanspp_init(points: DataFrame, fits: dict[int, tuple[str, int, int]]) -> dict[int, list[list[float]]]:
     """k-means++ seeding of every fit at once: fit -> list of k centres.
 
@@ -301,7 +312,6 @@ def kmeanspp_init(points: DataFrame, fits: dict[int, tuple[str, int, int]]) -> d
     point with the smallest key wins, which samples points with probability
     proportional to D^2. Each pass is one grouped aggregate with one row per fit.
     """
-    spark = points.sparkSession
     chosen: dict[int, list[list[float]]] = {f: [] for f in fits}
     k_max = max((k for _, k, _ in fits.values()), default=0)
     for j in range(k_max):
@@ -337,8 +347,7 @@ def lloyd(points: DataFrame, fits: dict[int, tuple[str, int, list]], max_rounds:
     ``tol`` times the mean per-feature variance (as scikit-learn does). An empty
     cluster keeps its last centre.
     """
-    spark = points.sparkSession
-    pts = points.persist()
+    pts = points
     state = {f: {"model": m, "k": k, "centres": cs, "prev": None, "sse": None, "rounds": 0, "done": False}
              for f, (m, k, cs) in fits.items()}
     if start_labels is not None:
@@ -424,7 +433,8 @@ def kmeans_segments(points: DataFrame, models=presets.MODELS, seed: int = 42, re
     return labels_for(pts, best[0], {m: fit for (m, _), fit in best[1].items()})
 
 
-def _best_fits(pts: DataFrame, fits: dict[int, tuple[str, int, int]], max_rounds: int):
+def _best_fits(points: DataFrame, fits: dict[int, tuple[str, int, int]], max_rounds: int):
+    pts = compact_points(points)
     n = {r["model"]: r["count"] for r in pts.groupBy("model").count().collect()}
     usable = {f: (m, min(k, n.get(m, 0)), sd) for f, (m, k, sd) in fits.items() if n.get(m, 0) > 0}
     init = kmeanspp_init(pts, usable)
@@ -458,8 +468,9 @@ def refine_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Lloyd reassignment per model from the labels in ``cluster`` until no point
     moves (or ``max_rounds``); ties go to the smaller cluster number and an empty
     cluster keeps its last centre. Returns (publisher, model, cluster, sse)."""
-    pts = points.select("model", "publisher", *Z3, F.col("cluster").alias("_start"))
-    ks = {r["model"]: r["k"] for r in points.select("model", "k").distinct().collect()}
+    pts = compact_points(points.select("model", "publisher", *Z3, F.col("cluster").alias("_start"), "k"))
+    ks = {r["model"]: r["k"] for r in pts.select("model", "k").distinct().collect()}
+    pts = pts.drop("k")
     fits = {i: (m, k, None) for i, (m, k) in enumerate(sorted(ks.items()))}
     state = lloyd(pts, fits, max_rounds=max_rounds, start_labels="_start", stop="moves")
     final = {f: {"model": st["model"], "k": st["k"], "centres": st["centres"], "sse": float(st["sse"])}
