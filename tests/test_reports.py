@@ -200,3 +200,77 @@ def test_tag_pairs_exact_under_pruning(spark, data_root, n, probe):
     got = tag_pair_cooccurrence(spark.read.parquet(os.path.join(path, "tag_rows.parquet")), n, probe)
     assert [(r["tag_a"], r["tag_b"], r["apps"]) for r in got.orderBy("rank").collect()] == [
         (a, b, c) for (a, b), c in want]
+
+
+def test_profile_of_top_publishers(spark, data_root, cat):
+    path, pdf = cat
+    ranking = jobs.rank_publishers_standin(spark, path).toPandas()
+    top = ranking[ranking.publisher_id <= 20]
+    full = jobs.enrich_app_catalog(spark, path).toPandas()
+    kpis = jobs.publisher_risk_kpis(spark, path).toPandas().set_index("publisher")
+    got = {r["publisher_id"]: r for r in jobs.profile_standin_top_publishers(spark, path).collect()}
+    for _, t in top.iterrows():
+        rows = full[full.publisher.str.strip() == t.publisher.strip()]
+        if rows.empty:
+            assert t.publisher_id not in got
+            continue
+        r = got[t.publisher_id]
+        for k in ("recommendations", "price_in_eur", "owners_avg", "revenue_proxy", "positive", "total"):
+            want = rows[k].astype(float).fillna(0).mean()
+            assert abs(r[k] - want) <= 0.0051, (k, r[k], want)
+        assert r["num_developers"] == float(kpis.unique_developers[t.publisher])
+        genres = sorted({g for s in rows.genres for g in items(s)}, key=lambda g: g.encode())
+        assert r["genres_combined"] == (", ".join(genres) if genres else None)
+
+
+def test_publisher_genre_lists(spark, cat):
+    path, pdf = cat
+    got = {r["publisher"]: r["genres"] for r in jobs.collect_publisher_genres(spark, path).collect()}
+    for p, v in pdf.groupby("publisher"):
+        assert got[p] == sorted({g for s in v.genres for g in items(s)}, key=lambda g: g.encode())
+
+
+def test_null_and_marker_profiles(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    comb = jobs.combine_app_sources(spark, path)
+    prof = {r["column_name"]: r for r in jobs.catalog_null_profile(spark, path).collect()}
+    pdf = comb.toPandas()
+    assert set(prof) == set(comb.columns)
+    for c in comb.columns:
+        nn = int(pdf[c].notna().sum())
+        assert prof[c]["non_null"] == nn
+        assert close(prof[c]["null_pct"], 100.0 * (len(pdf) - nn) / len(pdf))
+    markers = set(presets.RAW_PLACEHOLDERS)
+    got = {(r["table_name"], r["column_name"]): r for r in jobs.raw_marker_profile(spark, path).collect()}
+    for t in ("genre_rows", "insight_rows", "description_rows"):
+        df = pd.read_parquet(os.path.join(path, f"{t}.parquet"))
+        for c in df.columns:
+            if df[c].dtype != object or c == "cells":
+                continue
+            r = got[(t, c)]
+            s = df[c]
+            assert r["rows"] == len(df) and r["nulls"] == int(s.isna().sum())
+            assert r["blanks"] == int(s.dropna().map(lambda x: x.strip() == "").sum())
+            assert r["markers"] == int(s.dropna().isin(markers).sum())
+
+
+def test_parsed_ids_and_distinct_tags(spark, data_root, cat):
+    path = os.path.join(data_root, "sf0.01")
+    got = {r["raw_id"]: r["app_id"] for r in jobs.parse_app_ids(spark, path).collect()}
+    genres = pd.read_parquet(os.path.join(path, "genre_rows.parquet"))
+    for ref in genres.app_ref.dropna().unique():
+        t = ref.strip()
+        import re
+        want = int(t.split(".")[0]) if re.fullmatch(r"[0-9]+(\.0+)?", t) else None
+        assert got[ref] == want
+    _, pdf = cat
+    tags = pd.read_parquet(os.path.join(path, "tag_rows.parquet"))
+    tags = tags[tags.app_id.notna() & tags.tag.notna()]
+    tags["norm"] = tags.tag.str.replace("\\", "", regex=False).str.strip().str.replace(r"\s+", " ", regex=True)
+    tags = tags[tags.norm != ""]
+    apps = pdf[["app_id", "publisher"]].dropna().drop_duplicates()
+    exact = tags.merge(apps, on="app_id").groupby("publisher").norm.nunique()
+    got = {r["publisher"]: r["distinct_tags"] for r in jobs.approx_distinct_tags_per_publisher(spark, path).collect()}
+    assert set(got) == set(exact.index)
+    for p, n in exact.items():
+        assert got[p] == n if n < 100 else abs(got[p] - n) <= 0.05 * n
