@@ -15,11 +15,8 @@ import json
 import logging
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, IntegerType
 
 from .. import presets
 
@@ -160,63 +157,46 @@ def rank_publishers(votes: DataFrame, n: int | None = presets.RANKING_SIZE) -> D
 
 # ---------------------------------------------------------------- silhouette
 
-_SIL_SCHEMA = StructType([
-    StructField("model", StringType()), StructField("publisher", StringType()),
-    StructField("own", IntegerType()), StructField("cluster", IntegerType()),
-    StructField("dist_sum", DoubleType()), StructField("cnt", LongType()),
-])
-
-
-def _block_distance_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One (model, anchor block, target block) group: per anchor and target cluster,
-    the sum of Euclidean distances and the number of targets."""
-    anchors = pdf[pdf["role"] == 0]
-    targets = pdf[pdf["role"] == 1]
-    if anchors.empty or targets.empty:
-        return pd.DataFrame({c.name: [] for c in _SIL_SCHEMA.fields})
-    a = anchors[list(Z3)].to_numpy(dtype=float)
-    t = targets[list(Z3)].to_numpy(dtype=float)
-    d = np.sqrt(((a[:, None, :] - t[None, :, :]) ** 2).sum(axis=2))
-    tc = targets["cluster"].to_numpy()
-    out = []
-    for c in np.unique(tc):
-        mask = tc == c
-        out.append(pd.DataFrame({
-            "model": anchors["model"].to_numpy(), "publisher": anchors["publisher"].to_numpy(),
-            "own": anchors["cluster"].to_numpy().astype("int32"), "cluster": np.int32(c),
-            "dist_sum": d[:, mask].sum(axis=1), "cnt": np.int64(mask.sum()),
-        }))
-    return pd.concat(out, ignore_index=True)
-
-
 def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float | None = None,
                seed: int = 42) -> DataFrame:
     """(model, silhouette): mean silhouette of the labelled points (z1..z3, cluster).
 
-    Exact when ``anchor_fraction`` is None: every point is an anchor. The pairwise
-    work is split into (anchor block, target block) groups of at most about
-    2 x ``block_size`` points, each reduced in one pandas batch to per-anchor distance
-    sums per cluster, so no group holds more than two blocks and no pair is ever a row.
-    With ``anchor_fraction`` only a hash-chosen share of points are anchors, each still
+    Exact when ``anchor_fraction`` is None: every point is an anchor. Points are
+    hashed into blocks of about ``block_size``; each block of targets is gathered
+    into one array (bounded by the block size), and every anchor meets every target
+    block once, reducing it to per-cluster distance sums with one array aggregate.
+    No pair of points is ever a row, and the work stays JVM-side. With
+    ``anchor_fraction`` only a hash-chosen share of points are anchors, each still
     scored against every point.
     """
     pts = points.select("model", "publisher", "cluster", *Z3)
-    n_max = pts.groupBy("model").count().agg(F.max("count")).first()[0] or 0
+    stats = pts.groupBy("model").count().agg(F.max("count").alias("n")).first()
+    n_max = stats["n"] or 0
+    k_max = (pts.agg(F.max("cluster")).first()[0] or 0) + 1
     blocks = max(1, math.ceil(n_max / block_size))
-    h = F.xxhash64(F.lit(seed), F.col("publisher"))
-    pts = pts.withColumn("_blk", F.pmod(h, F.lit(blocks)).cast("int"))
+    pts = pts.withColumn("_blk", F.pmod(F.xxhash64(F.lit(seed), F.col("publisher")), F.lit(blocks)).cast("int"))
     anchors = pts
     if anchor_fraction is not None and anchor_fraction < 1.0:
-        u = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("publisher")), F.lit(1 << 30)).cast("double") / float(1 << 30))
+        u = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("publisher")), F.lit(1 << 30)).cast("double") / float(1 << 30)
         anchors = pts.filter(u < anchor_fraction)
-    seq = F.sequence(F.lit(0), F.lit(blocks - 1))
-    a = anchors.select("model", "publisher", "cluster", *Z3, F.col("_blk").alias("ablk"),
-                       F.explode(seq).alias("tblk"), F.lit(0).alias("role"))
-    t = pts.select("model", "publisher", "cluster", *Z3, F.explode(seq).alias("ablk"),
-                   F.col("_blk").alias("tblk"), F.lit(1).alias("role"))
-    sums = a.unionByName(t).groupBy("model", "ablk", "tblk").applyInPandas(_block_distance_sums, _SIL_SCHEMA)
-    per = sums.groupBy("model", "publisher", "own", "cluster").agg(
-        F.sum("dist_sum").alias("dist_sum"), F.sum("cnt").alias("cnt"))
+    targets = pts.groupBy("model", F.col("_blk").alias("tblk")).agg(
+        F.collect_list(F.struct("cluster", *Z3)).alias("targets"))
+    met = anchors.select("model", "publisher", F.col("cluster").alias("own"), *Z3,
+                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tblk")).join(
+        targets, ["model", "tblk"])
+
+    def add(acc, t):
+        d = F.sqrt((t["z1"] - F.col("z1")) ** 2 + (t["z2"] - F.col("z2")) ** 2 + (t["z3"] - F.col("z3")) ** 2)
+        return F.struct(
+            F.transform(acc["s"], lambda v, i: v + F.when(t["cluster"] == i, d).otherwise(F.lit(0.0))).alias("s"),
+            F.transform(acc["c"], lambda v, i: v + F.when(t["cluster"] == i, F.lit(1)).otherwise(F.lit(0))).alias("c"))
+
+    zero = F.struct(F.array_repeat(F.lit(0.0), k_max).alias("s"), F.array_repeat(F.lit(0), k_max).alias("c"))
+    per_block = met.select("model", "publisher", "own", F.aggregate("targets", zero, add).alias("acc"))
+    per = per_block.select("model", "publisher", "own", F.posexplode(F.arrays_zip(
+        F.col("acc.s").alias("dist_sum"), F.col("acc.c").alias("cnt"))).alias("cluster", "v")).groupBy(
+        "model", "publisher", "own", "cluster").agg(F.sum("v.dist_sum").alias("dist_sum"), F.sum("v.cnt").alias("cnt"))
+    per = per.filter(F.col("cnt") > 0)
     own_n = F.col("cnt") - 1
     per_anchor = per.groupBy("model", "publisher").agg(
         F.max(F.when(F.col("cluster") == F.col("own"), F.col("cnt"))).alias("own_cnt"),
