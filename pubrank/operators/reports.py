@@ -85,6 +85,49 @@ def late_arrival_audit(batches: dict[str, tuple[DataFrame, object]]) -> DataFram
     return out
 
 
+def audit_table(name: str, raw: DataFrame) -> DataFrame:
+    """One row (table_name, rows_read, rows_kept, bad_id_rows) for one raw export:
+    rows read (reviews without the header record), rows its cleaning job keeps
+    before any grouping, and rows whose app id is missing or unreadable."""
+    from .cleaning import clean_insight_rows, review_records_with_status
+
+    def summary(df, kept, bad):
+        return df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(kept).alias("rows_kept"),
+                      F.count_if(bad).alias("bad_id_rows")).select(F.lit(name).alias("table_name"), "*")
+
+    if name == "app_records":
+        app = parse_app_id(F.get(F.col("cells"), 0))
+        return summary(repair_wrapped_records(raw), app.isNotNull(), app.isNull())
+    if name == "genre_rows":
+        app = parse_app_id("app_ref")
+        kept = app.isNotNull() & F.col("genre").isNotNull() & ~strip_ws("genre").isin(list(presets.GENRE_MARKERS))
+        return summary(raw, kept, app.isNull())
+    if name == "category_rows":
+        kept = F.col("overflow").isNull() & F.col("app_id").isNotNull() & F.col("category").isNotNull()
+        return summary(raw, kept, F.col("app_id").isNull())
+    if name == "description_rows":
+        app = parse_app_id("app_ref")
+        return summary(raw, F.col("overflow").isNull() & app.isNotNull(), app.isNull())
+    if name in ("tag_rows", "promo_rows"):
+        kept = F.col("app_id").isNotNull() if name == "tag_rows" else F.lit(True)
+        return summary(raw, kept, F.col("app_id").isNull())
+    if name == "review_rows":
+        status = F.col("status")
+        return summary(review_records_with_status(raw), status == "kept", status == "bad_id")
+    if name == "insight_rows":
+        # Rows read and bad ids come from the raw rows, kept rows from the cleaned
+        # ones; the two one-row counts are added up by table name.
+        read = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.lit(0).cast("bigint").alias("rows_kept"),
+                       F.count_if(F.col("app_id").isNull()).alias("bad_id_rows"))
+        kept = clean_insight_rows(raw).agg(F.lit(0).cast("bigint").alias("rows_read"),
+                                           F.count(F.lit(1)).alias("rows_kept"),
+                                           F.lit(0).cast("bigint").alias("bad_id_rows"))
+        return read.unionByName(kept).agg(*[F.sum(c).cast("bigint").alias(c)
+                                            for c in ("rows_read", "rows_kept", "bad_id_rows")]).select(
+            F.lit(name).alias("table_name"), "*")
+    raise KeyError(name)
+
+
 def parse_app_ids(raw_ids: DataFrame) -> DataFrame:
     """(raw_id, app_id) for every distinct raw id text."""
     return raw_ids.filter(F.col("raw_id").isNotNull()).distinct().select(

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import logging
 import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import presets
 from ..operators import catalog as C
 from ..operators import cleaning as K
+from ..operators import reports as R
 from ..operators import segments as S
 from ..sources.tables import read_raw, table_path
 from .stages import run_folder, stage
 
+log = logging.getLogger("pubrank")
+
 RAW_TABLES = ("app_records", "genre_rows", "category_rows", "tag_rows", "description_rows", "promo_rows",
               "review_rows", "insight_rows")
 
@@ -88,7 +92,16 @@ class Refresh:
         self.folder = run_folder(spark, "catalog_refresh", data_dir, run_id or input_version(spark, data_dir))
 
     def table(self, name: str) -> DataFrame:
-        return stage(self.spark, self.folder, name, lambda: self._build(name))
+        out = stage(self.spark, self.folder, name, lambda: self._build(name))
+        if name in CLEAN_STAGES:
+            # Each cleaned table is written with its counts: rows read, kept and
+            # dropped for an unreadable app id.
+            source = CLEAN_STAGES[name][0]
+            counts = stage(self.spark, self.folder, f"{name}_counts",
+                           lambda: R.audit_table(source, raw(self.spark, self.data_dir, source))).first()
+            log.info("%s: %d rows read, %d kept, %d with an unreadable app id", source,
+                     counts["rows_read"], counts["rows_kept"], counts["bad_id_rows"])
+        return out
 
     def _build(self, name: str) -> DataFrame:
         if name in CLEAN_STAGES:

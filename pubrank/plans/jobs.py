@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets
-from ..functions.text import parse_app_id, strip_ws
+from ..functions.text import parse_app_id
 from ..operators import catalog as C
 from ..operators import cleaning as K
 from ..operators import portfolio as P
@@ -395,41 +395,10 @@ def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit_of(raw: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows_read, rows_kept, bad_id_rows) per raw export."""
-    spark_rows = []
-
-    def summary(name, df, kept, bad):
-        return df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(kept).alias("rows_kept"),
-                      F.count_if(bad).alias("bad_id_rows")).select(F.lit(name).alias("table_name"), "*")
-
-    ar = K.repair_wrapped_records(raw["app_records"])
-    ar_id = parse_app_id(F.get(F.col("cells"), 0))
-    spark_rows.append(summary("app_records", ar, ar_id.isNotNull(), ar_id.isNull()))
-    g = raw["genre_rows"]
-    g_id = parse_app_id("app_ref")
-    g_kept = g_id.isNotNull() & F.col("genre").isNotNull() & ~strip_ws("genre").isin(list(presets.GENRE_MARKERS))
-    spark_rows.append(summary("genre_rows", g, g_kept, g_id.isNull()))
-    c = raw["category_rows"]
-    spark_rows.append(summary("category_rows", c, F.col("overflow").isNull() & F.col("app_id").isNotNull()
-                              & F.col("category").isNotNull(), F.col("app_id").isNull()))
-    t = raw["tag_rows"]
-    spark_rows.append(summary("tag_rows", t, F.col("app_id").isNotNull(), F.col("app_id").isNull()))
-    d = raw["description_rows"]
-    d_id = parse_app_id("app_ref")
-    spark_rows.append(summary("description_rows", d, F.col("overflow").isNull() & d_id.isNotNull(), d_id.isNull()))
-    p = raw["promo_rows"]
-    spark_rows.append(summary("promo_rows", p, F.lit(True), F.col("app_id").isNull()))
-    rv = K.review_records_with_status(raw["review_rows"])
-    spark_rows.append(rv.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("status") == "kept").alias("rows_kept"),
-                             F.count_if(F.col("status") == "bad_id").alias("bad_id_rows"))
-                      .select(F.lit("review_rows").alias("table_name"), "*"))
-    ins = raw["insight_rows"]
-    kept_ins = K.clean_insight_rows(ins).count()
-    spark_rows.append(ins.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("app_id").isNull()).alias("bad_id_rows"))
-                      .select(F.lit("insight_rows").alias("table_name"), "rows_read",
-                              F.lit(kept_ins).cast("bigint").alias("rows_kept"), "bad_id_rows"))
-    out = spark_rows[0]
-    for r in spark_rows[1:]:
-        out = out.unionByName(r)
+    out = None
+    for name, df in raw.items():
+        row = R.audit_table(name, df)
+        out = row if out is None else out.unionByName(row)
     return out
 
 
