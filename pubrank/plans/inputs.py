@@ -103,6 +103,13 @@ class Refresh:
                      counts["rows_read"], counts["rows_kept"], counts["bad_id_rows"])
         return out
 
+    def report(self, name: str) -> dict:
+        """Counts and figures of one cleaned table (computed from the raw export)."""
+        source = CLEAN_STAGES[name][0]
+        figures = R.cleaning_figures(source, raw(self.spark, self.data_dir, source))
+        log.info("%s figures: %s", source, figures)
+        return figures
+
     def _build(self, name: str) -> DataFrame:
         if name in CLEAN_STAGES:
             source, job = CLEAN_STAGES[name]

@@ -9,6 +9,8 @@ k-means labels, which makes every downstream number reproducible for validation.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ..operators import portfolio as P
 from ..operators import reports as R
 from ..operators import segments as S
 from . import inputs as I
+from ..sources.tables import is_complete, write_stats
 from .stages import stage
 
 
@@ -304,7 +307,6 @@ def _kmeans_votes(refresh: "I.Refresh") -> DataFrame:
 def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio weights from the k-means consensus votes; writes the weights, the
     statistics (one JSON object) and the scenarios, and returns the weights."""
-    from ..sources.tables import write_stats
     refresh = I.Refresh(spark, data_dir)
     cat = C.with_growth(refresh.table("combined_clean"))
     rollup = refresh.table("publishers")
@@ -379,6 +381,11 @@ def catalog_refresh(spark: SparkSession, data_dir: str, run_id: str | None = Non
     refresh = I.Refresh(spark, data_dir, run_id)
     for name in I.CLEAN_STAGES:
         refresh.table(name)
+        report = f"{refresh.folder}/{name}_figures"
+        if not is_complete(spark, report):
+            figures = refresh.report(name)
+            write_stats(spark, spark.createDataFrame([(json.dumps(figures, sort_keys=True),)], "figures string"),
+                        report)
     refresh.table("quarantine")
     stage(spark, refresh.folder, "unreadable_ids", lambda: R.unreadable_id_rows(I.raw_tables(spark, data_dir)))
     stage(spark, refresh.folder, "cleaning_audit", lambda: cleaning_audit_of(I.raw_tables(spark, data_dir)))
