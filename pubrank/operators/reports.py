@@ -128,38 +128,36 @@ def audit_table(name: str, raw: DataFrame) -> DataFrame:
     raise KeyError(name)
 
 
-def cleaning_figures(name: str, raw: DataFrame) -> dict:
-    """The figures a cleaning job reports beyond its counts: distinct genres and
-    dropped genre rows; over-long category and description rows set aside; review
-    columns detected with their types; insight rows dropped per rule and publishers
-    filled from the developer. Each figure is a one-row aggregate."""
+def cleaning_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame], counts: dict[str, dict]) -> dict:
+    """Per raw export: its counts (rows read, kept, with an unreadable id) and the
+    figures its cleaning job reports: distinct genres and dropped genre rows,
+    over-long category and description rows set aside, the review columns detected
+    with their types, and insight rows dropped per rule with the publishers filled
+    from the developer. Figures come from the written cleaned tables where they can,
+    so only light passes (one or two columns) go back to the raw exports."""
     from . import cleaning as K
 
     one = lambda df, *aggs: df.agg(*aggs).first().asDict()
-    if name == "genre_rows":
-        kept = K.kept_genre_rows(raw)
-        genres = kept.select(F.explode(K.canonical_genres("genre")).alias("g"))
-        read = one(raw, F.count(F.lit(1)).alias("n"))["n"]
-        kept_n = one(kept, F.count(F.lit(1)).alias("n"))["n"]
-        return {**one(genres, F.count_distinct("g").alias("distinct_genres")), "rows_dropped": read - kept_n}
-    if name in ("category_rows", "description_rows"):
-        return one(raw, F.count_if(F.col("overflow").isNotNull()).alias("overlong_rows_set_aside"))
-    if name == "review_rows":
-        typed = K.infer_review_column_types(K.conform_review_records(raw))
-        return {"columns": {c: t for c, t in typed.dtypes if c != "record_no"},
-                **one(typed, F.count(F.lit(1)).alias("rows_kept"))}
-    if name == "insight_rows":
-        marked = raw.withColumns({c: K.nullify(c, presets.INSIGHT_MARKERS) for c in presets.INSIGHT_TEXT_COLUMNS})
-        has_id = F.col("app_id").isNotNull()
-        has_name = F.col("developer").isNotNull() | F.col("publisher").isNotNull()
-        counts = one(marked, F.count_if(~has_id).alias("dropped_no_id"),
-                     F.count_if(has_id & ~has_name).alias("dropped_no_names"),
-                     F.count_if(has_id & has_name).alias("keyed"))
-        filled = one(K.developer_publisher_mode(K.insight_keyed_rows(raw)), F.sum("filled").alias("f"))["f"] or 0
-        kept = one(K.clean_insight_rows(raw), F.count(F.lit(1)).alias("n"))["n"]
-        return {"dropped_no_id": counts["dropped_no_id"], "dropped_no_names": counts["dropped_no_names"],
-                "publishers_filled": filled, "dropped_no_publisher": counts["keyed"] - kept}
-    return {}
+    out = {name: dict(c) for name, c in counts.items()}
+    for name, row in out.items():
+        row.pop("table_name", None)
+        row["rows_dropped"] = row["rows_read"] - row["rows_kept"]
+    genres = cleaned["genres_clean"].select(F.explode(split_list("genres")).alias("g"))
+    out["genre_rows"].update(one(genres, F.count_distinct("g").alias("distinct_genres")))
+    for name in ("category_rows", "description_rows"):
+        out[name].update(one(raw[name], F.count_if(F.col("overflow").isNotNull()).alias("overlong_rows_set_aside")))
+    out["review_rows"]["columns"] = {c: t for c, t in cleaned["reviews_clean"].dtypes if c not in ("record_no", "flag")}
+    ins = raw["insight_rows"].select(
+        "app_id", *[K.nullify(c, presets.INSIGHT_MARKERS).alias(c) for c in ("developer", "publisher")])
+    has_id = F.col("app_id").isNotNull()
+    has_name = F.col("developer").isNotNull() | F.col("publisher").isNotNull()
+    rules = one(ins, F.count_if(has_id & ~has_name).alias("dropped_no_names"),
+                F.count_if(has_id & has_name).alias("keyed"))
+    filled = one(K.developer_publisher_mode(ins.filter(has_id & has_name)), F.sum("filled").alias("f"))["f"] or 0
+    out["insight_rows"].update({
+        "dropped_no_id": out["insight_rows"]["bad_id_rows"], "dropped_no_names": rules["dropped_no_names"],
+        "publishers_filled": filled, "dropped_no_publisher": rules["keyed"] - out["insight_rows"]["rows_kept"]})
+    return out
 
 
 def parse_app_ids(raw_ids: DataFrame) -> DataFrame:

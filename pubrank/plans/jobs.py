@@ -10,6 +10,7 @@ k-means labels, which makes every downstream number reproducible for validation.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from . import inputs as I
 from ..sources.tables import is_complete, write_stats
 from .stages import stage
 
+log = logging.getLogger("pubrank")
+
 
 def _cleaning_stage(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A cleaned table, written once per input version as a stage of the refresh."""
@@ -379,16 +382,18 @@ def catalog_refresh(spark: SparkSession, data_dir: str, run_id: str | None = Non
     from ..sources.tables import validate_inputs
     validate_inputs(spark, data_dir)
     refresh = I.Refresh(spark, data_dir, run_id)
-    for name in I.CLEAN_STAGES:
-        refresh.table(name)
-        report = f"{refresh.folder}/{name}_figures"
-        if not is_complete(spark, report):
-            figures = refresh.report(name)
-            write_stats(spark, spark.createDataFrame([(json.dumps(figures, sort_keys=True),)], "figures string"),
-                        report)
+    raw = I.raw_tables(spark, data_dir)
+    cleaned = {name: refresh.table(name) for name in I.CLEAN_STAGES}
     refresh.table("quarantine")
-    stage(spark, refresh.folder, "unreadable_ids", lambda: R.unreadable_id_rows(I.raw_tables(spark, data_dir)))
-    stage(spark, refresh.folder, "cleaning_audit", lambda: cleaning_audit_of(I.raw_tables(spark, data_dir)))
+    stage(spark, refresh.folder, "unreadable_ids", lambda: R.unreadable_id_rows(raw))
+    audit = stage(spark, refresh.folder, "cleaning_audit", lambda: cleaning_audit_of(raw))
+    report = f"{refresh.folder}/cleaning_report"
+    if not is_complete(spark, report):
+        counts = {r["table_name"]: r.asDict() for r in audit.collect()}
+        figures = R.cleaning_report(raw, cleaned, counts)
+        for name, row in sorted(figures.items()):
+            log.info("%s: %s", name, row)
+        write_stats(spark, spark.createDataFrame([(json.dumps(figures, sort_keys=True),)], "report string"), report)
     refresh.table("combined")
     return refresh.table("combined_clean").select(*C.CATALOG_COLUMNS)
 
