@@ -179,22 +179,31 @@ def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float
     if anchor_fraction is not None and anchor_fraction < 1.0:
         u = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("publisher")), F.lit(1 << 30)).cast("double") / float(1 << 30)
         anchors = pts.filter(u < anchor_fraction)
+    # Each target block is one array sorted by cluster, with the start and length of
+    # every cluster's run, so an anchor sums each cluster's distances over one slice.
     targets = pts.groupBy("model", F.col("_blk").alias("tblk")).agg(
-        F.collect_list(F.struct("cluster", *Z3)).alias("targets"))
+        F.array_sort(F.collect_list(F.struct("cluster", *Z3))).alias("targets"))
+    def members(c: int, below: bool) -> Column:
+        if below:
+            return F.size(F.filter("targets", lambda t: t["cluster"] < c))
+        return F.size(F.filter("targets", lambda t: t["cluster"] == c))
+
+    targets = targets.select(
+        "model", "tblk", "targets",
+        F.array(*[members(c, True) + 1 for c in range(k_max)]).alias("start"),
+        F.array(*[members(c, False) for c in range(k_max)]).alias("cnt"))
     met = anchors.select("model", "publisher", F.col("cluster").alias("own"), *Z3,
                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tblk")).join(
         targets, ["model", "tblk"])
 
-    def add(acc, t):
-        d = F.sqrt((t["z1"] - F.col("z1")) ** 2 + (t["z2"] - F.col("z2")) ** 2 + (t["z3"] - F.col("z3")) ** 2)
-        return F.struct(
-            F.transform(acc["s"], lambda v, i: v + F.when(t["cluster"] == i, d).otherwise(F.lit(0.0))).alias("s"),
-            F.transform(acc["c"], lambda v, i: v + F.when(t["cluster"] == i, F.lit(1)).otherwise(F.lit(0))).alias("c"))
+    def dist_sum(c: int) -> Column:
+        run = F.slice("targets", F.col("start")[c], F.col("cnt")[c])
+        return F.aggregate(run, F.lit(0.0), lambda acc, t: acc + F.sqrt(
+            (t["z1"] - F.col("z1")) ** 2 + (t["z2"] - F.col("z2")) ** 2 + (t["z3"] - F.col("z3")) ** 2))
 
-    zero = F.struct(F.array_repeat(F.lit(0.0), k_max).alias("s"), F.array_repeat(F.lit(0), k_max).alias("c"))
-    per_block = met.select("model", "publisher", "own", F.aggregate("targets", zero, add).alias("acc"))
-    per = per_block.select("model", "publisher", "own", F.posexplode(F.arrays_zip(
-        F.col("acc.s").alias("dist_sum"), F.col("acc.c").alias("cnt"))).alias("cluster", "v")).groupBy(
+    per_block = met.select("model", "publisher", "own", F.arrays_zip(
+        F.array(*[dist_sum(c) for c in range(k_max)]).alias("dist_sum"), F.col("cnt").alias("cnt")).alias("acc"))
+    per = per_block.select("model", "publisher", "own", F.posexplode("acc").alias("cluster", "v")).groupBy(
         "model", "publisher", "own", "cluster").agg(F.sum("v.dist_sum").alias("dist_sum"), F.sum("v.cnt").alias("cnt"))
     per = per.filter(F.col("cnt") > 0)
     own_n = F.col("cnt") - 1
