@@ -4,6 +4,8 @@ its test (DuckDB dialect)."""
 
 from __future__ import annotations
 
+from .. import presets
+
 # First field of a listing record after re-splitting a record that arrived as one
 # cell: a quoted field runs to its closing quote (doubled quotes stand for one).
 _FIRST_CELL = """
@@ -147,6 +149,74 @@ SELECT model, candidate::INT AS candidate, feature,
 FROM r
 """
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+# Store-feature spellings and their English labels, from the same vocabulary the jobs use.
+_SYNONYMS = ", ".join(f"({_sql_text(sp)}, {_sql_text(en)})"
+                      for en, spellings in presets.CATEGORY_SYNONYMS for sp in spellings)
+
+TRANSLATE_CATEGORIES = f"""
+WITH syn(spelling, english) AS (VALUES {_SYNONYMS})
+SELECT c.app_id, coalesce(s.english, c.category) AS category
+FROM category_rows c LEFT JOIN syn s ON c.category = s.spelling
+WHERE c.overflow IS NULL AND c.app_id IS NOT NULL AND c.category IS NOT NULL
+"""
+
+CATEGORY_FEATURE_SHARE = f"""
+WITH t AS ({TRANSLATE_CATEGORIES}), p AS (SELECT DISTINCT app_id, category FROM t)
+SELECT category, count(*)::BIGINT AS apps, count(*) / (SELECT count(DISTINCT app_id) FROM p) AS share
+FROM p GROUP BY category
+"""
+
+_WS_TRIM = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _present(x: str) -> str:
+    t = _WS_TRIM.format(x=x)
+    return f"(CASE WHEN {x} IS NULL OR lower({t}) IN ('', 'n', '\\n') THEN 0 ELSE 1 END)::INT"
+
+
+CLEAN_DESCRIPTION_ROWS = f"""
+SELECT DISTINCT * FROM (
+  SELECT {parse_id("app_ref")} AS app_id, {_present("summary")} AS summary,
+         {_present("extensive")} AS extensive, {_present("about")} AS about
+  FROM description_rows WHERE overflow IS NULL)
+WHERE app_id IS NOT NULL
+"""
+
+PARSE_APP_IDS = f"""
+SELECT raw_id, {parse_id("raw_id")} AS app_id FROM (
+  SELECT DISTINCT raw_id FROM (
+    SELECT {_FIRST_CELL} AS raw_id FROM app_records
+    UNION ALL SELECT {_FIRST_CELL} AS raw_id FROM review_rows
+    UNION ALL SELECT app_ref FROM genre_rows
+    UNION ALL SELECT app_ref FROM description_rows)
+  WHERE raw_id IS NOT NULL)
+"""
+
+LATE_ARRIVAL_AUDIT = f"""
+WITH rows AS (
+  SELECT 'app_records' AS source, batch_no, exported_at, {parse_id(_FIRST_CELL)} AS app FROM app_records
+  UNION ALL SELECT 'insight_rows', batch_no, exported_at, app_id FROM insight_rows
+), per_batch AS (
+  SELECT source, batch_no, max(exported_at) AS mx FROM rows GROUP BY 1, 2
+), prior AS (
+  SELECT source, batch_no, max(mx) OVER (PARTITION BY source ORDER BY batch_no
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM per_batch
+), first_batch AS (
+  SELECT source, app, min(batch_no) AS first_no FROM rows WHERE app IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.source, r.batch_no, count(*)::BIGINT AS rows,
+  count(CASE WHEN r.exported_at < p.prior_max THEN 1 END)::BIGINT AS late_rows,
+  count(CASE WHEN f.first_no < r.batch_no THEN 1 END)::BIGINT AS resent_rows
+FROM rows r JOIN prior p ON r.source = p.source AND r.batch_no = p.batch_no
+LEFT JOIN first_batch f ON r.source = f.source AND r.app = f.app
+GROUP BY r.source, r.batch_no
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_tag_rows": CLEAN_TAG_ROWS,
     "clean_promo_rows": CLEAN_PROMO_ROWS,
@@ -159,6 +229,11 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_latest_app_records": UPSERT_LATEST_APP_RECORDS,
     "stream_daily_listing_counts": STREAM_DAILY_LISTING_COUNTS,
     "normalize_candidate_weights": NORMALIZE_CANDIDATE_WEIGHTS,
+    "translate_categories": TRANSLATE_CATEGORIES,
+    "category_feature_share": CATEGORY_FEATURE_SHARE,
+    "clean_description_rows": CLEAN_DESCRIPTION_ROWS,
+    "parse_app_ids": PARSE_APP_IDS,
+    "late_arrival_audit": LATE_ARRIVAL_AUDIT,
 }
 
 # Only the key and the ordering columns of the newest insights row are fixed (rows that
