@@ -217,6 +217,55 @@ LEFT JOIN first_batch f ON r.source = f.source AND r.app = f.app
 GROUP BY r.source, r.batch_no
 """
 
+_MARKERS = ", ".join(_sql_text(m) for m in presets.INSIGHT_MARKERS)
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_BAND = r"^([0-9]+(?:[,._ ][0-9]+)*)\s*\.\.\s*([0-9]+(?:[,._ ][0-9]+)*)$"
+
+
+def _unmarked(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_MARKERS}) THEN NULL ELSE {c} END AS {c}"
+
+
+def _hundredths(c: str) -> str:
+    t = _WS_TRIM.format(x=c)
+    return f"CASE WHEN regexp_matches({t}, '{_NUMBER}') THEN TRY_CAST({t} AS DOUBLE) / 100.0 END AS {c}"
+
+
+def _count(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '^[0-9]+$') THEN TRY_CAST({c} AS BIGINT) END AS {c}"
+
+
+def _band(i: int) -> str:
+    t = _WS_TRIM.format(x="owners_range")
+    return (f"CASE WHEN regexp_matches({t}, '{_BAND}') THEN TRY_CAST(regexp_replace(regexp_extract({t}, '{_BAND}', {i}),"
+            f" '[,._ ]', '', 'g') AS BIGINT) END")
+
+
+CLEAN_INSIGHT_ROWS = f"""
+WITH m AS (
+  SELECT app_id, {", ".join(_unmarked(c) for c in presets.INSIGHT_TEXT_COLUMNS)},
+    price, initial_price, discount, concurrent_users_yesterday, average_forever, average_2weeks,
+    median_forever, median_2weeks, batch_no, exported_at
+  FROM insight_rows
+), k AS (
+  SELECT * FROM m WHERE app_id IS NOT NULL AND (developer IS NOT NULL OR publisher IS NOT NULL)
+), pairs AS (
+  SELECT developer, publisher, count(*) AS n FROM k
+  WHERE developer IS NOT NULL AND publisher IS NOT NULL GROUP BY 1, 2
+), mode AS (
+  SELECT developer, publisher AS fill FROM (
+    SELECT *, row_number() OVER (PARTITION BY developer ORDER BY n DESC, publisher) AS r FROM pairs) WHERE r = 1
+), f AS (
+  SELECT k.* REPLACE (coalesce(k.publisher, mode.fill) AS publisher) FROM k LEFT JOIN mode USING (developer)
+)
+SELECT app_id, developer, publisher, {_band(1)} AS owners_min, {_band(2)} AS owners_max,
+  {_hundredths("price")}, {_hundredths("initial_price")}, {_hundredths("discount")},
+  {_count("concurrent_users_yesterday")}, languages, genres,
+  {", ".join(_count(c) for c in ("average_forever", "average_2weeks", "median_forever", "median_2weeks"))},
+  batch_no, exported_at
+FROM f WHERE publisher IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_tag_rows": CLEAN_TAG_ROWS,
     "clean_promo_rows": CLEAN_PROMO_ROWS,
@@ -234,6 +283,7 @@ ORACLE_SQL: dict[str, str] = {
     "clean_description_rows": CLEAN_DESCRIPTION_ROWS,
     "parse_app_ids": PARSE_APP_IDS,
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
+    "clean_insight_rows": CLEAN_INSIGHT_ROWS,
 }
 
 # Only the key and the ordering columns of the newest insights row are fixed (rows that
