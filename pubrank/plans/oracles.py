@@ -266,6 +266,26 @@ SELECT app_id, developer, publisher, {_band(1)} AS owners_min, {_band(2)} AS own
 FROM f WHERE publisher IS NOT NULL
 """
 
+# The text columns of the raw exports, as they are landed.
+_TEXT_COLUMNS = {
+    "genre_rows": ("app_ref", "genre"),
+    "category_rows": ("category", "overflow"),
+    "tag_rows": ("tag",),
+    "description_rows": ("app_ref", "summary", "extensive", "about", "overflow"),
+    "promo_rows": ("header_image", "background", "screenshots", "movies"),
+    "insight_rows": ("developer", "publisher", "owners_range", "price", "initial_price", "discount",
+                     "concurrent_users_yesterday", "languages", "genres", "average_forever", "average_2weeks",
+                     "median_forever", "median_2weeks"),
+}
+_PLACEHOLDERS = ", ".join(_sql_text(m) for m in presets.RAW_PLACEHOLDERS)
+
+RAW_MARKER_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS rows, "
+    f"(count(*) - count({c}))::BIGINT AS nulls, "
+    f"count(CASE WHEN {_WS_TRIM.format(x=c)} = '' THEN 1 END)::BIGINT AS blanks, "
+    f"count(CASE WHEN {c} IN ({_PLACEHOLDERS}) THEN 1 END)::BIGINT AS markers FROM {t}"
+    for t, cols in _TEXT_COLUMNS.items() for c in cols)
+
 ORACLE_SQL: dict[str, str] = {
     "clean_tag_rows": CLEAN_TAG_ROWS,
     "clean_promo_rows": CLEAN_PROMO_ROWS,
@@ -284,6 +304,7 @@ ORACLE_SQL: dict[str, str] = {
     "parse_app_ids": PARSE_APP_IDS,
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
     "clean_insight_rows": CLEAN_INSIGHT_ROWS,
+    "raw_marker_profile": RAW_MARKER_PROFILE,
 }
 
 # Only the key and the ordering columns of the newest insights row are fixed (rows that
