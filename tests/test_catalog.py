@@ -1,4 +1,7 @@
-"""Catalog jobs: currency, list merging, company names, KPIs and growth."""
+"""Catalog jobs: currency, list merging, company names, KPIs and growth.
+
+Company names and values are made up for the tests.
+"""
 
 from __future__ import annotations
 

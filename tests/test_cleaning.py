@@ -1,4 +1,8 @@
-"""Cleaning jobs on small hand-made rows covering each rule."""
+"""Cleaning jobs on small hand-made rows covering each rule.
+
+Every row here is made up for the tests, including the deliberately damaged records,
+markup and placeholder values.
+"""
 
 from __future__ import annotations
 
