@@ -305,6 +305,8 @@ ORACLE_SQL: dict[str, str] = {
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
     "clean_insight_rows": CLEAN_INSIGHT_ROWS,
     "raw_marker_profile": RAW_MARKER_PROFILE,
+    # The streamed counts end equal to the batch counts over the whole table.
+    "stream_app_tag_counts": CLEAN_TAG_ROWS,
 }
 
 # Only the key and the ordering columns of the newest insights row are fixed (rows that
