@@ -67,7 +67,7 @@ def round_together(sizes: np.ndarray, shares: np.ndarray, random: np.random.Gene
 
 
 def _rounded(table: DataFrame, keys: list[str], seed: int) -> DataFrame:
-    def one_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def one_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         # Large documents first: the fraction that is left then tends to be a small one's.
         pdf = pdf.sort_values(["size", "doc_id", "nth"], ascending=[False, True, True], kind="stable")
         random = np.random.default_rng([seed, *(int(k) for k in key)])
