@@ -31,7 +31,7 @@ HEADER = struct.Struct("<8sQQQBx6x")
 SEQUENCE = struct.Struct("<QQB7x")
 SAMPLE = 512
 FILE_BYTES = 16_000_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 
 @dataclass
@@ -133,12 +133,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.pieces = Tokenizer.from_file(path), Tokenizer.from_file(path).model
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.parts: list[np.ndarray] = []
-        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known: dict[bytes, bytes] = {}  # the ids of a word as 32-bit integers
 
     def _encode(self, word: bytes) -> list[int]:
         # A word of ASCII letters is one piece of the model; all others take the whole way.
@@ -152,16 +147,15 @@ class WordEncoder:
     def encode(self, text: bytes) -> np.ndarray:
         # Case may only be lowered here where no special token is spelled out.
         words = (text if b"<|" in text else text.lower()).split()
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.forget()
+                self.known.clear()
                 new = set(words)
-            ids = [self._encode(w) for w in new]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.parts.extend(np.array(i, np.uint32) for i in ids)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        return np.concatenate([self.parts[i] for i in at.tolist()]) if len(at) else np.zeros(0, np.uint32)
+            for word in new:
+                ids = self._encode(word)
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 # A worker that stays alive keeps the words it knows.
