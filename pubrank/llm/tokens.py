@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from dataclasses import dataclass
@@ -33,6 +34,17 @@ SAMPLE = 512
 FILE_BYTES = 16_000_000
 CACHED_WORDS = 1_000_000
 
+LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+# Capitals whose lower case depends on the letters around them, or has several characters.
+UNLIKE_LOWER = re.compile("[\u03a3\u0130]")
+# Byte-level vocabularies spell bytes without a printable Latin-1 character as letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @dataclass
 class EliasFano:
@@ -135,14 +147,18 @@ class WordEncoder:
         self.tokenizer, self.pieces = Tokenizer.from_file(path), Tokenizer.from_file(path).model
         self.known: dict[bytes, bytes] = {}  # the ids of a word as 32-bit integers
 
-    def _encode(self, word: bytes) -> list[int]:
-        # A word of ASCII letters is one piece of the model; all others take the whole way.
-        if word.isalpha():
-            return [t.id for t in self.pieces.tokenize(word.lower().decode())]
-        stem, mark = word[:-1].lower(), word[-1:]
-        if mark in (b".", b",") and stem.isalpha():
-            return [t.id for t in self.pieces.tokenize(stem.decode())] + [t.id for t in self.pieces.tokenize(mark.decode())]
-        return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+    def _encode(self, word: bytes) -> bytes:
+        # Letters, then marks other than an apostrophe, are two pieces of the model. All else takes the whole way.
+        parts = LETTERS_AND_MARKS.fullmatch(word.decode("utf-8", "replace"))
+        if parts and parts[1].isalpha() and b"<|" not in word and not UNLIKE_LOWER.search(parts[1]):
+            letters = parts[1].lower()
+            if unicodedata.is_normalized("NFC", letters):
+                stem = self.known.get(letters.encode()) if parts[2] else None
+                return (stem or self._piece(letters)) + (self._piece(parts[2]) if parts[2] else b"")
+        return _packed(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
+
+    def _piece(self, piece: str) -> bytes:
+        return _packed([t.id for t in self.pieces.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))])
 
     def encode(self, text: bytes) -> np.ndarray:
         # Case may only be lowered here where no special token is spelled out.
@@ -153,8 +169,7 @@ class WordEncoder:
                 self.known.clear()
                 new = set(words)
             for word in new:
-                ids = self._encode(word)
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+                self.known[word] = self._encode(word)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
