@@ -13,7 +13,8 @@ _RUN_WS = r"(?U)[\s\x1c-\x1f]+"
 
 # One field of a comma-separated record: a quoted field (doubled quotes inside) or
 # anything up to the next comma. Look-arounds keep empty fields at both ends.
-_CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+# Possessive runs keep the match iterative, so a quoted field may be of any length.
+_CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)(?=,|$)'
 
 # Cased letters (upper, lower, title case): the runs that title-casing capitalises.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"

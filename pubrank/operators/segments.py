@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import presets
+from .numbering import numbered
 
 log = logging.getLogger("pubrank")
 
@@ -60,7 +61,7 @@ def standardize_publisher_features(rollup: DataFrame, features=presets.PUBLISHER
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features
     ])).alias("p")).select("publisher", "p.*")
     stats = long.groupBy("feature").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
-    return long.join(stats, "feature").select(
+    return long.join(F.broadcast(stats), "feature").select(
         "publisher", "feature",
         F.when(F.col("sd") > 0, (F.col("x") - F.col("mean")) / F.col("sd")).otherwise(F.lit(0.0)).alias("z"))
 
@@ -69,7 +70,7 @@ def standardized_points(points: DataFrame) -> DataFrame:
     """Add z1..z3: each model feature z-scored over all publishers (population deviation)."""
     stats = points.groupBy("model").agg(
         *[F.avg(f).alias(f"{f}_mean") for f in F3], *[F.stddev_pop(f).alias(f"{f}_sd") for f in F3])
-    joined = points.join(stats, "model")
+    joined = points.join(F.broadcast(stats), "model")
     return joined.withColumns({
         z: F.when(F.col(f"{f}_sd") > 0, (F.col(f) - F.col(f"{f}_mean")) / F.col(f"{f}_sd")).otherwise(F.lit(0.0))
         for f, z in zip(F3, Z3)
@@ -89,7 +90,7 @@ def weighted_minmax_scores(points: DataFrame) -> DataFrame:
     """(publisher, model, score) under each model's weights of min-max scaled features."""
     rng = points.groupBy("model").agg(*[F.min(f).alias(f"{f}_min") for f in F3],
                                       *[F.max(f).alias(f"{f}_max") for f in F3])
-    scored = points.join(rng, "model")
+    scored = points.join(F.broadcast(rng), "model")
     return scored.select("publisher", "model", minmax_score(
         list(F3), [f"{f}_min" for f in F3], [f"{f}_max" for f in F3], list(W3)).alias("score"))
 
@@ -123,7 +124,7 @@ def best_clusters(summary: DataFrame) -> DataFrame:
 def flag_best_clusters(labelled: DataFrame, summary: DataFrame) -> DataFrame:
     """(publisher, model, cluster, is_best) for every labelled publisher."""
     best = best_clusters(summary)
-    return labelled.join(best, "model", "left").select(
+    return labelled.join(F.broadcast(best), "model", "left").select(
         "publisher", "model", "cluster", F.coalesce(F.col("cluster") == F.col("best_cluster"), F.lit(False)).alias("is_best"))
 
 

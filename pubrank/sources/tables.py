@@ -9,6 +9,7 @@ complete stage, anything else is an interrupted write and is redone.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -35,6 +36,10 @@ class MissingColumnsError(ValueError):
     """A raw export lacks columns a job needs."""
 
 
+class MissingWorkFolderError(RuntimeError):
+    """A session on a cluster names no folder that all its machines share."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -58,11 +63,14 @@ def validate_inputs(spark: SparkSession, data_dir: str, names=None) -> None:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none (local runs, tests) is a fresh temporary folder
-    made and registered as the checkpoint folder.
+    Only when a session on a single machine names none (local runs, tests) is a fresh
+    temporary folder made and registered as the checkpoint folder. On a cluster that
+    would lose rows, as executors do not share their disks, so a job there fails.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise MissingWorkFolderError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="pubrank-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
