@@ -247,26 +247,17 @@ def tag_pair_cooccurrence(tags: DataFrame, n: int = 50, probe_tags: int = 200) -
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "tag_a", "tag_b", "apps")
 
 
-def approx_distinct_tags_per_publisher(tags: DataFrame, catalog: DataFrame, rsd: float = 0.01,
-                                       exact_below: int = 1000) -> DataFrame:
-    """(publisher, distinct_tags): HyperLogLog++ estimate of distinct normalized tags,
-    replaced by the exact count where the estimate is below ``exact_below``.
+def distinct_tags_per_publisher(tags: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(publisher, distinct_tags): number of different normalized tags, exact at every size.
 
     Catalog rows are first reduced to distinct (app_id, publisher) pairs, so repeated
-    listing rows do not multiply tag rows in the join. The exact pass only touches
-    publishers with few tags, so its distinct (publisher, tag) pairs stay small while
-    large publishers keep the fixed-size sketch.
-    """
+    listing rows do not multiply tag rows in the join. Each (publisher, tag) pair is then
+    one row before it is counted, whatever the number of apps behind it."""
     t = tags.filter(F.col("app_id").isNotNull()).select("app_id", normalized_tag().alias("tag")).filter(
         F.col("tag").isNotNull())
     apps = catalog.select("app_id", "publisher").filter(F.col("app_id").isNotNull()).distinct()
-    joined = t.join(apps, "app_id")
-    approx = joined.groupBy("publisher").agg(F.approx_count_distinct("tag", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") < exact_below).select("publisher")
-    exact = joined.join(small, "publisher", "left_semi").select("publisher", "tag").distinct().groupBy(
-        "publisher").agg(F.count(F.lit(1)).alias("exact"))
-    return approx.join(exact, "publisher", "left").select(
-        "publisher", F.coalesce("exact", "approx").cast("bigint").alias("distinct_tags"))
+    pairs = t.join(apps, "app_id").select("publisher", "tag").distinct()
+    return pairs.groupBy("publisher").agg(F.count(F.lit(1)).alias("distinct_tags"))
 
 
 # ---------------------------------------------------------------- catalog summaries

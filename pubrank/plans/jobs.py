@@ -464,7 +464,7 @@ def tag_pair_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_tags_per_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_distinct_tags_per_publisher(I.raw(spark, data_dir, "tag_rows"), I.catalog(spark, data_dir))
+    return R.distinct_tags_per_publisher(I.raw(spark, data_dir, "tag_rows"), I.catalog(spark, data_dir))
 
 
 def approx_owner_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
