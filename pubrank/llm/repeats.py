@@ -66,10 +66,11 @@ def _first_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
 
 def _by_range(bucket: int, ranges: int, keys: np.ndarray, *columns: np.ndarray) -> dict[str, list]:
     """Rows (bucket, range, packed columns) of ascending keys, cut into equal ranges of hashes."""
-    width = 2**64 // ranges + 1
-    cuts = np.searchsorted(keys, np.array([i * width for i in range(1, ranges)], np.uint64)) if ranges > 1 else []
-    edges = [0, *cuts, len(keys)]
-    spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    # Only ranges that hold a key are visited, so the cost does not grow with their number.
+    part = keys // np.uint64(2**64 // ranges + 1) if ranges > 1 else np.zeros(len(keys), np.uint64)
+    edges = np.flatnonzero(np.diff(part)) + 1
+    edges = [0, *edges.tolist(), len(keys)] if len(keys) else [0]
+    spans = [(int(part[a]), a, b) for a, b in zip(edges, edges[1:])]
     rows = {"bucket": [bucket] * len(spans), "part": [i for i, _, _ in spans]}
     for name, column in zip(("keys", "firsts"), (keys, *columns)):
         rows[name] = [column[a:b].tobytes() for _, a, b in spans]
