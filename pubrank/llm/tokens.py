@@ -135,6 +135,18 @@ def token_file(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, nulls:
     return out.getvalue()
 
 
+class _KnownWords(dict):
+    """Packed ids by word; a word is encoded when it is first looked up."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes whole texts with a tokenizer that splits at blanks and lowers case, word by word.
 
@@ -145,9 +157,15 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.pieces = Tokenizer.from_file(path), Tokenizer.from_file(path).model
-        self.known: dict[bytes, bytes] = {}  # the ids of a word as 32-bit integers
+        self.known = _KnownWords(self._encode)
 
     def _encode(self, word: bytes) -> bytes:
+        # Most words are ASCII letters, perhaps with a mark at the end, which is a piece of its own.
+        letters = word.rstrip(b".,;:!?")
+        if letters.isalpha():
+            if len(letters) < len(word):
+                return self.known[letters] + self.known[word[len(letters):]]
+            return _packed([t.id for t in self.pieces.tokenize(letters.lower().decode())])
         # Letters, then marks other than an apostrophe, are two pieces of the model. All else takes the whole way.
         parts = LETTERS_AND_MARKS.fullmatch(word.decode("utf-8", "replace"))
         if parts and parts[1].isalpha() and b"<|" not in word and not UNLIKE_LOWER.search(parts[1]):
@@ -163,13 +181,8 @@ class WordEncoder:
     def encode(self, text: bytes) -> np.ndarray:
         # Case may only be lowered here where no special token is spelled out.
         words = (text if b"<|" in text else text.lower()).split()
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = set(words)
-            for word in new:
-                self.known[word] = self._encode(word)
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
