@@ -14,7 +14,12 @@ from __future__ import annotations
 import json
 import logging
 import math
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,13 +238,9 @@ def approx_silhouette(points: DataFrame, anchors: int = 20000, block_size: int =
 
 # ---------------------------------------------------------------- k-means
 #
-# Lloyd's algorithm for many fits at once. A "fit" is one (model, k, restart) or one
-# model refined from given labels. Every round is a single Spark job over all fits:
-# the points are joined on model to a fit table holding each fit's current centres
-# (one row per fit, bounded by models x k values x restarts, never by the data), each
-# point picks its nearest centre with array arithmetic, and a grouped aggregate
-# returns per (fit, cluster) coordinate sums and counts, at most sum(k) rows, to the
-# driver. Fits that have converged leave the fit table.
+# MLlib fits the segments. Refining given labels follows a fixed update rule, so it has
+# its own rounds below: one Spark job per round over all models, which returns the sums
+# and counts of each cluster.
 
 # Per model, the fits to run: id, k, current and previous centres, and (for the final
 # labelling) the cluster renumbering and the fit's squared error.
@@ -275,12 +276,6 @@ def _nearest_of(centres: str) -> Column:
     return F.array_min(F.filter(cands, lambda x: x["d"].isNotNull()))
 
 
-def _uniform(seed_col: Column, *parts: Column) -> Column:
-    """A uniform number in (0, 1) from a hash of the parts (repartitioning cannot change it)."""
-    h = F.pmod(F.xxhash64(seed_col, *parts), F.lit(1 << 52)).cast("double")
-    return (h + F.lit(0.5)) / float(1 << 52)
-
-
 def compact_points(points: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     """Cache the points in about one partition per ``rows_per_partition`` rows.
 
@@ -293,103 +288,64 @@ def compact_points(points: DataFrame, rows_per_partition: int = 200_000) -> Data
     return points.repartition(parts).persist()
 
 
-def kmeanspp_init(points: DataFrame, fits: dict[int, tuple[str, int, int]]) -> dict[int, list[list[float]]]:
-    """k-means++ seeding of every fit at once: fit -> list of k centres.
+def best_centres(points: DataFrame, columns: Sequence[str], ks: Sequence[int], restarts: int = 10, seed: int = 42,
+                 max_rounds: int = 300, threads: int = 8) -> dict[int, tuple[float, list[list[float]]]]:
+    """k -> (squared error, centres) of the best of ``restarts`` MLlib k-means fits for each k.
 
-    ``fits`` maps a fit id to (model, k, seed). Pass j picks the j-th centre of every
-    fit that needs one: each point draws the key -ln(u) / D^2 (D the distance to the
-    nearest centre chosen so far, u a hash of seed, fit, pass and publisher) and the
-    point with the smallest key wins, which samples points with probability
-    proportional to D^2. Each pass is one grouped aggregate with one row per fit.
-    """
-    chosen: dict[int, list[list[float]]] = {f: [] for f in fits}
-    k_max = max((k for _, k, _ in fits.values()), default=0)
-    for j in range(k_max):
-        need = {f: (m, k, chosen[f]) for f, (m, k, _) in fits.items() if k > j}
-        if not need:
-            break
-        seeds = F.create_map(*[x for f, (_, _, sd) in fits.items() for x in (F.lit(f), F.lit(sd))])
-        rows = _with_fits(points, {f: {"model": m, "k": k, "centres": cs or [None]} for f, (m, k, cs) in need.items()})
-        d2 = F.coalesce(_nearest_of("centres")["d"], F.lit(1.0))
-        u = _uniform(seeds[F.col("fit")], F.col("fit"), F.lit(j), F.col("publisher"))
-        key = F.when(d2 > 0, -F.log(u) / d2)
-        got = rows.withColumn("_key", key).filter(F.col("_key").isNotNull()).groupBy("fit").agg(
-            F.min_by(F.array(*[F.col(z) for z in Z3]), F.struct(F.col("_key"), F.col("publisher"))).alias("c")).collect()
-        picked = {r["fit"]: list(r["c"]) for r in got}
-        for f in need:
-            if f in picked:
-                chosen[f].append(picked[f])
-            elif chosen[f]:
-                chosen[f].append(list(chosen[f][-1]))
-            else:
-                chosen[f].append([0.0, 0.0, 0.0])
-    return chosen
-
-
-def lloyd(points: DataFrame, fits: dict[int, tuple[str, int, list]], max_rounds: int = 300,
-          start_labels: str | None = None, stop: str = "centres", tol: float = 1e-4) -> dict[int, dict]:
-    """Run Lloyd rounds for every fit; return fit -> {centres, sse, rounds}.
-
-    ``fits`` maps a fit id to (model, k, initial centres). With ``start_labels`` (a
-    column of points holding start labels, used when a fit's centres are None) the
-    first centres are the means of those labels. ``stop="moves"`` ends a fit when no
-    point changes cluster; ``stop="centres"`` when the squared centre shift is at most
-    ``tol`` times the mean per-feature variance (as scikit-learn does). An empty
-    cluster keeps its last centre.
+    With no more distinct points than clusters every point is a centre. Up to ``threads``
+    fits run at a time, as each is a row of short jobs over the same cached points.
     """
-    pts = points
-    state = {f: {"model": m, "k": k, "centres": cs, "prev": None, "sse": None, "rounds": 0, "done": False}
-             for f, (m, k, cs) in fits.items()}
-    if start_labels is not None:
-        models = {st["model"] for st in state.values() if st["centres"] is None}
-        got = pts.filter(F.col("model").isin(list(models))).groupBy("model", start_labels).agg(
-            *[F.avg(z).alias(z) for z in Z3]).collect()
-        means: dict[str, dict[int, list[float]]] = {}
-        for r in got:
-            means.setdefault(r["model"], {})[r[start_labels]] = [r["z1"], r["z2"], r["z3"]]
-        for st in state.values():
-            if st["centres"] is None:
-                st["centres"] = [means.get(st["model"], {}).get(i) for i in range(st["k"])]
-                st["start"] = True
-    var = {r["model"]: r["v"] for r in pts.groupBy("model").agg(
-        (sum(F.var_pop(z) for z in Z3) / 3.0).alias("v")).collect()}
-    first = start_labels is not None
+    rows = compact_points(VectorAssembler(inputCols=list(columns), outputCol="features").transform(points.select(*columns)))
+    distinct = [list(r) for r in rows.select(*columns).distinct().limit(max(ks) + 1).collect()]
+
+    def fit(k: int, start: int) -> tuple[float, list[list[float]]]:
+        if len(distinct) <= k:
+            return 0.0, distinct
+        if k == 1:  # MLlib starts at two clusters
+            r = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in columns], *[F.var_pop(c) for c in columns]).first()
+            return r[0] * sum(r[1 + len(columns):]), [list(r[1:1 + len(columns)])]
+        model = KMeans(k=k, seed=start, maxIter=max_rounds, tol=1e-6).fit(rows)
+        return model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]
+
+    jobs = [(k, seed + r) for k in ks for r in range(restarts if 1 < k < len(distinct) else 1)]
+    with ThreadPool(threads) as pool:
+        fits = pool.starmap(inheritable_thread_target(points.sparkSession)(fit), jobs)
+    rows.unpersist()
+    best: dict[int, tuple[float, list[list[float]]]] = {}
+    for (k, _), found in zip(jobs, fits):
+        if k not in best or found[0] < best[k][0]:
+            best[k] = found
+    return best
+
+
+def lloyd(points: DataFrame, fits: dict[int, tuple[str, int]], start_labels: str, max_rounds: int = 100) -> dict[int, dict]:
+    """Reassign points from the labels in column ``start_labels`` until none moves.
+
+    ``fits`` maps a fit to (model, k); returns fit -> {model, k, centres, sse}. An empty
+    cluster keeps its last centre."""
+    means: dict[str, dict[int, list[float]]] = {}
+    for r in points.groupBy("model", start_labels).agg(*[F.avg(z).alias(z) for z in Z3]).collect():
+        means.setdefault(r["model"], {})[r[start_labels]] = [r[z] for z in Z3]
+    state = {f: {"model": m, "k": k, "centres": [means.get(m, {}).get(i) for i in range(k)], "prev": None, "sse": 0.0}
+             for f, (m, k) in fits.items()}
+    live = dict(state)
     for rnd in range(max_rounds):
-        live = {f: st for f, st in state.items() if not st["done"]}
         if not live:
             break
-        rows = _with_fits(pts, live).withColumn("_a", _nearest_of("centres"))
-        if first:
-            before = F.col(start_labels)
-        else:
-            before = _nearest_of("prev")["i"]
+        before = F.col(start_labels) if rnd == 0 else _nearest_of("prev")["i"]
+        rows = _with_fits(points, live).withColumn("_a", _nearest_of("centres"))
         rows = rows.withColumn("_moved", F.coalesce(F.col("_a.i") != before, F.lit(True)))
         got = rows.groupBy("fit", F.col("_a.i").alias("c")).agg(
-            *[F.sum(z).alias(z) for z in Z3], F.count(F.lit(1)).alias("n"), F.sum("_a.d").alias("d"),
-            F.count_if("_moved").alias("moved")).collect()
-        first = False
-        log.info("lloyd round %d: %d live fits", rnd + 1, len(live))
-        agg: dict[int, list] = {}
+            *[F.avg(z).alias(z) for z in Z3], F.count_if("_moved").alias("moved")).collect()
+        log.info("round %d: %d models still move", rnd + 1, len(live))
+        moved = dict.fromkeys(live, 0)
+        for st in live.values():
+            st["prev"], st["centres"] = st["centres"], list(st["centres"])
         for r in got:
-            agg.setdefault(r["fit"], []).append(r)
-        for f, st in live.items():
-            rs = agg.get(f, [])
-            new = [list(c) if c is not None else None for c in st["centres"]]
-            for r in rs:
-                new[r["c"]] = [r["z1"] / r["n"], r["z2"] / r["n"], r["z3"] / r["n"]]
-            moved = sum(r["moved"] for r in rs)
-            shift = sum(sum((a - b) ** 2 for a, b in zip(x, y)) for x, y in zip(new, st["centres"])
-                        if x is not None and y is not None)
-            st["sse"] = sum(r["d"] for r in rs)
-            st["rounds"] = rnd + 1
-            st["prev"], st["centres"] = st["centres"], new
-            if stop == "moves":
-                st["done"] = moved == 0 and rnd > 0 or (moved == 0 and start_labels is not None)
-            else:
-                st["done"] = shift <= tol * max(var.get(st["model"], 0.0) or 0.0, 1e-300)
-    # Final cost against the final centres.
-    cost = _with_fits(pts, state).groupBy("fit").agg(F.sum(_nearest_of("centres")["d"]).alias("d")).collect()
-    for r in cost:
+            live[r["fit"]]["centres"][r["c"]] = [r[z] for z in Z3]
+            moved[r["fit"]] += r["moved"]
+        live = {f: st for f, st in live.items() if moved[f]}
+    for r in _with_fits(points, state).groupBy("fit").agg(F.sum(_nearest_of("centres")["d"]).alias("d")).collect():
         state[r["fit"]]["sse"] = float(r["d"] or 0.0)
     return state
 
@@ -412,48 +368,63 @@ def labels_for(points: DataFrame, state: dict[int, dict], fit_of_model: dict[str
 def kmeans_segments(points: DataFrame, models=presets.MODELS, seed: int = 42, restarts: int = 10,
                     max_rounds: int = 300) -> DataFrame:
     """(publisher, model, cluster, sse): per model, k-means on z1..z3 with ``restarts``
-    k-means++ seedings, keeping the fit with the lowest squared error."""
-    pts = points.select("model", "publisher", *Z3)
-    fits, f = {}, 0
-    for m in models:
-        for r in range(restarts):
-            fits[f] = (m.name, m.k, seed + r)
-            f += 1
-    best = _best_fits(pts, fits, max_rounds)
-    return labels_for(pts, best[0], {m: fit for (m, _), fit in best[1].items()})
-
-
-def _best_fits(points: DataFrame, fits: dict[int, tuple[str, int, int]], max_rounds: int):
-    pts = compact_points(points)
-    n = {r["model"]: r["count"] for r in pts.groupBy("model").count().collect()}
-    usable = {f: (m, min(k, n.get(m, 0)), sd) for f, (m, k, sd) in fits.items() if n.get(m, 0) > 0}
-    init = kmeanspp_init(pts, usable)
-    state = lloyd(pts, {f: (m, k, init[f]) for f, (m, k, _) in usable.items()}, max_rounds=max_rounds)
-    best: dict[tuple[str, int], int] = {}
-    for f, (m, k, _) in usable.items():
-        key = (m, fits[f][1])
-        if key not in best or state[f]["sse"] < state[best[key]]["sse"]:
-            best[key] = f
-    return state, best
+    starts, keeping the fit with the lowest squared error."""
+    fits = {}
+    for i, m in enumerate(models):
+        cost, centres = best_centres(points.where(F.col("model") == m.name), Z3, [m.k], restarts, seed, max_rounds)[m.k]
+        fits[i] = {"model": m.name, "k": m.k, "centres": centres, "sse": cost}
+    return labels_for(points.select("model", "publisher", *Z3), fits, {m.name: i for i, m in enumerate(models)})
 
 
 def elbow_table(points: DataFrame, models=presets.MODELS, k_max: int = 10, seed: int = 42,
-                restarts: int = 10, max_rounds: int = 300) -> DataFrame:
-    """(model, k, sse) for k = 1..k_max: the lowest squared error over ``restarts``
-    k-means++ seedings; k = 1 is the squared distance to the mean. All fits run
-    together, one Spark job per round."""
-    pts = points.select("model", "publisher", *Z3)
-    fits, f = {}, 0
+                restarts: int = 3, max_rounds: int = 300) -> DataFrame:
+    """(model, k, sse) for k = 1..k_max: the lowest squared error over ``restarts`` starts;
+    k = 1 is the squared distance to the mean."""
+    rows = []
     for m in models:
-        for k in range(1, k_max + 1):
-            for r in range(restarts if k > 1 else 1):
-                fits[f] = (m.name, k, seed + r)
-                f += 1
-    state, best = _best_fits(pts, fits, max_rounds)
-    rows = [(m, k, float(state[fit]["sse"])) for (m, k), fit in sorted(best.items())]
+        best = best_centres(points.where(F.col("model") == m.name), Z3, range(1, k_max + 1), restarts, seed, max_rounds)
+        rows += [(m.name, k, float(cost)) for k, (cost, centres) in sorted(best.items()) if centres]
     return points.sparkSession.createDataFrame(rows, "model string, k int, sse double")
 
 
+AGGREGATES = {"sum": F.sum, "mean": F.avg, "median": F.median, "min": F.min, "max": F.max}
+
+
+def rollup_by_settings(catalog: DataFrame, features=presets.SEGMENT_FEATURES) -> DataFrame:
+    """One row per publisher with each (column, aggregate, weight) of ``features``; NULL counts as 0."""
+    return catalog.groupBy("publisher").agg(*[
+        AGGREGATES[how](F.coalesce(F.col(f).cast("double"), F.lit(0.0))).alias(f) for f, how, _ in features])
+
+
+def segment_by_settings(rollup: DataFrame, features=presets.SEGMENT_FEATURES, k: int = 4, best: int = 2,
+                        restarts: int = 10, seed: int = 42) -> DataFrame:
+    """``rollup`` with cluster, score and is_best: k-means on the z-scores of the features.
+
+    A cluster's score is the weighted sum of its mean features, min-max scaled over the
+    clusters; the ``best`` highest scores are marked, ties by the smaller cluster number."""
+    names = [f for f, _, _ in features]
+    stats = rollup.agg(*[F.avg(f) for f in names], *[F.stddev_pop(f) for f in names]).first()
+    scaled = [f"_z{i}" for i in range(len(names))]
+    points = rollup.withColumns({
+        z: (F.col(f) - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0)
+        for z, f, mean, sd in zip(scaled, names, stats, stats[len(names):])})
+    centres = sorted(best_centres(points, scaled, [k], restarts, seed)[k][1])
+    near = [F.struct(sum(((F.col(z) - F.lit(v)) ** 2 for z, v in zip(scaled, c)), F.lit(0.0)).alias("d"), F.lit(i).alias("i"))
+            for i, c in enumerate(centres)]
+    labelled = points.withColumn("cluster", F.array_min(F.array(*near))["i"] if near else F.lit(None).cast("int")).drop(*scaled)
+
+    means = [r.asDict() for r in labelled.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in names]).collect()]
+    scores = dict.fromkeys((r["cluster"] for r in means), 0.0)
+    for f, _, weight in features:
+        low, high = min((r[f] for r in means), default=0.0), max((r[f] for r in means), default=0.0)
+        for r in means:
+            scores[r["cluster"]] += weight * (r[f] - low) / (high - low) if high > low else 0.0
+    order = sorted(scores, key=lambda c: (-round(scores[c], 9), c))
+    table = rollup.sparkSession.createDataFrame([(c, float(scores[c]), c in order[:best]) for c in order],
+                                                "cluster int, score double, is_best boolean")
+    return labelled.join(F.broadcast(table), "cluster").select("publisher", *names, "cluster", "score", "is_best")
+
+
 def refine_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Lloyd reassignment per model from the labels in ``cluster`` until no point
     moves (or ``max_rounds``); ties go to the smaller cluster number and an empty
@@ -461,9 +432,6 @@ def refine_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:
     pts = compact_points(points.select("model", "publisher", *Z3, F.col("cluster").alias("_start"), "k"))
     ks = {r["model"]: r["k"] for r in pts.select("model", "k").distinct().collect()}
     pts = pts.drop("k")
-    fits = {i: (m, k, None) for i, (m, k) in enumerate(sorted(ks.items()))}
-    state = lloyd(pts, fits, max_rounds=max_rounds, start_labels="_start", stop="moves")
-    final = {f: {"model": st["model"], "k": st["k"], "centres": st["centres"], "sse": float(st["sse"])}
-             for f, st in state.items()}
+    final = {f: st | {"prev": None} for f, st in lloyd(pts, dict(enumerate(sorted(ks.items()))), "_start", max_rounds).items()}
     return _with_fits(pts, final).select(
         "publisher", "model", _nearest_of("centres")["i"].cast("int").alias("cluster"), "sse")

@@ -146,8 +146,8 @@ def standin_flags(rollup: DataFrame, models=presets.MODELS) -> DataFrame:
 
 
 def kmeans_points(rollup: DataFrame, models=presets.MODELS, seed: int = 42, restarts: int = 10) -> DataFrame:
-    """Model points labelled by the best of ``restarts`` MLlib k-means fits per model."""
-    pts = S.standardized_points(S.model_points(rollup, models)).persist()
+    """Model points labelled by the best of ``restarts`` k-means fits per model."""
+    pts = S.standardized_points(S.model_points(rollup, models))
     labels = S.kmeans_segments(pts, models, seed=seed, restarts=restarts)
     return pts.join(labels.select("publisher", "model", "cluster"), ["publisher", "model"])
 

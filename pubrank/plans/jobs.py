@@ -19,11 +19,12 @@ from .. import presets
 from ..functions.text import parse_app_id
 from ..operators import catalog as C
 from ..operators import cleaning as K
+from ..operators import history as H
 from ..operators import portfolio as P
 from ..operators import reports as R
 from ..operators import segments as S
 from . import inputs as I
-from ..sources.tables import is_complete, write_stats
+from ..sources.tables import input_fingerprint, is_complete, write_stats
 from .stages import stage
 
 log = logging.getLogger("pubrank")
@@ -280,12 +281,12 @@ def profile_standin_top_publishers(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def kmeans_publisher_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = S.standardized_points(S.model_points(I.publishers(spark, data_dir))).persist()
+    pts = S.standardized_points(S.model_points(I.publishers(spark, data_dir)))
     return S.kmeans_segments(pts)
 
 
 def elbow_sse_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = S.standardized_points(S.model_points(I.publishers(spark, data_dir))).persist()
+    pts = S.standardized_points(S.model_points(I.publishers(spark, data_dir)))
     return S.elbow_table(pts)
 
 
@@ -339,6 +340,15 @@ def top_publisher_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(spark, refresh.folder, "attributes", lambda: P.profile_top_publishers(ranking, _profile_rows(cat)))
 
 
+def segment_publishers_by_settings(spark: SparkSession, data_dir: str, features=presets.SEGMENT_FEATURES,
+                                   k: int = 4, best: int = 2) -> DataFrame:
+    """Segments under the caller's own features, aggregates and weights; the ``best`` segments count."""
+    refresh = I.Refresh(spark, data_dir)
+    rollup = stage(spark, refresh.folder, f"rollup_{input_fingerprint(repr(features))}",
+                   lambda: S.rollup_by_settings(refresh.table("combined_clean"), features))
+    return S.segment_by_settings(rollup, features, k, best)
+
+
 def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and k-means segment: member publishers, the mean unscaled features,
     the weighted min-max score and whether it is the model's best segment."""
@@ -351,6 +361,16 @@ def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("cluster") == F.col("best_cluster")).alias("is_best"))
 
 
+def app_price_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and owner band of every app over time; writes the history table."""
+    return stage(spark, I.Refresh(spark, data_dir).folder, "price_owner_history",
+                 lambda: H.price_owner_history(I.raw(spark, data_dir, "insight_rows")))
+
+
+def app_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.source_coverage(I.raw_tables(spark, data_dir), I.combined(spark, data_dir))
+
+
 def duplicate_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parsed app id: listing records, distinct cell contents, records that repeat
     an earlier identical record, and the batches the app arrived in."""

@@ -146,6 +146,9 @@ MODELS = (
     ModelSpec("model5", ("num_developers", "num_languages", "num_games"), (-0.4, -0.3, 0.3), 3, 0.10),
 )
 
+# (column, aggregate per publisher, score weight) of a segmentation by the user's own settings.
+SEGMENT_FEATURES = (("revenue_proxy", "sum", 0.5), ("owners_avg", "max", 0.4), ("price_in_eur", "median", -0.1))
+
 # The twelve per-publisher features rolled up from the catalog, in report order.
 PUBLISHER_FEATURES = (
     "revenue_proxy", "owners_avg", "price_in_eur", "positive_score", "total", "positive",
