@@ -32,7 +32,7 @@ HEADER = struct.Struct("<8sQQQBx6x")
 SEQUENCE = struct.Struct("<QQB7x")
 SAMPLE = 512
 FILE_BYTES = 16_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 # Capitals whose lower case depends on the letters around them, or has several characters.
@@ -186,10 +186,18 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
-# A worker that stays alive keeps the words it knows.
 _encoders: dict[str, WordEncoder] = {}
 
 
+def encoder_for(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps the words it knows from task to task.
+
+    Tasks must call this function: a closure that named ``_encoders`` would be sent with its own empty copy."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Encode every text, append ``end_id`` and write token files by ascending doc_id.
 
@@ -204,9 +212,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     rows = rows.sortWithinPartitions(F.asc_nulls_last("doc_id"), spread)
 
     def write(batches):
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
-        encoder = _encoders[tokenizer]
+        encoder = encoder_for(tokenizer)
         doc_ids, lengths, ids, nulls = [], [], [], 0
         end = np.array([end_id], np.uint32)
         for batch in batches:
