@@ -152,11 +152,11 @@ def consensus_votes(flags: DataFrame, models=presets.MODELS, weighted: bool = Tr
 def rank_publishers(votes: DataFrame, n: int | None = presets.RANKING_SIZE) -> DataFrame:
     """(publisher_id, publisher, votes, weighted_votes): 1-based position by weighted
     votes desc, votes desc, publisher asc. The ranking is cut to ``n`` rows before it
-    is numbered, so the numbering window sees at most ``n`` rows."""
+    is numbered; a full ranking (None) is numbered in parallel."""
     order = [F.desc("weighted_votes"), F.desc("votes"), F.asc("publisher")]
-    top = votes.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
+    if n is None:
+        return numbered(votes, order, "publisher_id").select("publisher_id", "publisher", "votes", "weighted_votes")
+    top = votes.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("publisher_id"), "publisher", "votes", "weighted_votes")
 

@@ -19,6 +19,8 @@ from .stages import run_folder, stage
 
 RAW_TABLES = ("app_records", "genre_rows", "category_rows", "tag_rows", "description_rows", "promo_rows",
               "review_rows", "insight_rows")
+# Exports that name the weekly batch of each row.
+BATCHED = ("app_records", "insight_rows")
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,10 +31,6 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: raw(spark, data_dir, n) for n in RAW_TABLES}
 
 
-
-
-
-
 # Stage table names of the refresh and the cleaning job each one holds.
 CLEAN_STAGES = {
     "games_clean": ("app_records", K.clean_app_records),
@@ -79,13 +77,20 @@ class Refresh:
     A stage is computed and written the first time it is asked for and read back
     afterwards; stages depend on written upstream stages, never on the raw plan.
     Without ``run_id`` the run folder is named after the input and code version, so
-    jobs over the same exports share the stages.
+    jobs over the same exports share the stages. With ``last_batch`` the listings and insights
+    of later export batches are left out, which gives the catalog as it stood then.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, run_id: str | None = None, last_batch: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = run_folder(spark, "catalog_refresh", data_dir, run_id or input_version(spark, data_dir))
+        self.last_batch = last_batch
+        run = run_id or input_version(spark, data_dir)
+        self.folder = run_folder(spark, "catalog_refresh", data_dir, run if last_batch is None else f"{run}-{last_batch}")
+
+    def raw(self, name: str) -> DataFrame:
+        df = raw(self.spark, self.data_dir, name)
+        return df if self.last_batch is None or name not in BATCHED else df.where(df.batch_no <= self.last_batch)
 
     def table(self, name: str) -> DataFrame:
         return stage(self.spark, self.folder, name, lambda: self._build(name))
@@ -93,7 +98,7 @@ class Refresh:
     def _build(self, name: str) -> DataFrame:
         if name in CLEAN_STAGES:
             source, job = CLEAN_STAGES[name]
-            return job(raw(self.spark, self.data_dir, source))
+            return job(self.raw(source))
         if name == "quarantine":
             return K.quarantine_overlong_rows(raw(self.spark, self.data_dir, "category_rows"),
                                               raw(self.spark, self.data_dir, "description_rows"))

@@ -19,12 +19,14 @@ from .. import presets
 from ..functions.text import parse_app_id
 from ..operators import catalog as C
 from ..operators import cleaning as K
+from ..operators import current as N
 from ..operators import history as H
 from ..operators import portfolio as P
 from ..operators import reports as R
 from ..operators import segments as S
 from . import inputs as I
-from ..sources.tables import input_fingerprint, is_complete, write_stats
+from ..sources.tables import input_fingerprint, is_complete, table_path, write_stats
+from ..streaming.jobs import upsert_latest_records
 from .stages import stage
 
 log = logging.getLogger("pubrank")
@@ -308,19 +310,40 @@ def _kmeans_votes(refresh: "I.Refresh") -> DataFrame:
     return S.consensus_votes(S.flag_best_clusters(labelled, S.score_clusters(labelled)))
 
 
+def _kmeans_portfolio(refresh: "I.Refresh") -> DataFrame:
+    cat = C.with_growth(refresh.table("combined_clean"))
+    rollup = refresh.table("publishers")
+    return stage(refresh.spark, refresh.folder, "portfolio",
+                 lambda: P.allocate_weights(P.voted_assets(_kmeans_votes(refresh), cat, rollup)))
+
+
 def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio weights from the k-means consensus votes; writes the weights, the
     statistics (one JSON object) and the scenarios, and returns the weights."""
     refresh = I.Refresh(spark, data_dir)
-    cat = C.with_growth(refresh.table("combined_clean"))
-    rollup = refresh.table("publishers")
-    weights = stage(spark, refresh.folder, "portfolio",
-                    lambda: P.allocate_weights(P.voted_assets(_kmeans_votes(refresh), cat, rollup)))
+    weights = _kmeans_portfolio(refresh)
     write_stats(spark, P.portfolio_stats(weights), f"{refresh.folder}/portfolio_stats")
     stage(spark, refresh.folder, "portfolio_scenarios", lambda: P.evaluate_scenarios(weights))
     return weights
 
 
+def publisher_weight_drift(spark: SparkSession, data_dir: str, before: int | None = None,
+                           after: int | None = None) -> DataFrame:
+    """Change of each publisher's portfolio weight from the catalog as of batch ``before`` to that
+    as of batch ``after``; by default from the last batch but one to all data. Without listings
+    up to ``before`` there is no earlier portfolio. Writes the drift table."""
+    batches = [I.raw(spark, data_dir, name).agg(F.max("batch_no")).first()[0] for name in I.BATCHED]
+    newest = max((b for b in batches if b is not None), default=0)
+    later = I.Refresh(spark, data_dir, last_batch=after)
+    earlier = I.Refresh(spark, data_dir, last_batch=(after or newest) - 1 if before is None else before)
+
+    def build() -> DataFrame:
+        known = all(not earlier.raw(name).isEmpty() for name in I.BATCHED)
+        return P.weight_drift(_kmeans_portfolio(earlier) if known else None, _kmeans_portfolio(later))
+
+    return stage(spark, later.folder, f"weight_drift_{earlier.last_batch}", build)
+
+
 def model_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the best of 5,000 signed weightings for its best k-means segment;
     writes the best-weights table."""
@@ -361,6 +384,24 @@ def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("cluster") == F.col("best_cluster")).alias("is_best"))
 
 
+def current_app_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One up-to-date row per app. New listing files are merged into the stored newest records
+    (a stopped run goes on where it was); the other exports give each app its newest row.
+    Writes the catalog table."""
+    refresh = I.Refresh(spark, data_dir)
+
+    def joined() -> DataFrame:
+        listings = K.clean_app_records(upsert_latest_records(spark, table_path(data_dir, "app_records")))
+        return N.join_newest(listings, *[refresh.table(f"{name}_clean") for name in ("genres", "insights", "reviews")])
+
+    apps = stage(spark, refresh.folder, "current_apps_as_typed", joined)
+    return stage(spark, refresh.folder, "current_apps", lambda: N.with_resolved_companies(apps))
+
+
+def genre_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.genre_market_shares(current_app_catalog(spark, data_dir))
+
+
 def app_price_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and owner band of every app over time; writes the history table."""
     return stage(spark, I.Refresh(spark, data_dir).folder, "price_owner_history",
