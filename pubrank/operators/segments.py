@@ -163,17 +163,14 @@ def rank_publishers(votes: DataFrame, n: int | None = presets.RANKING_SIZE) -> D
 
 # ---------------------------------------------------------------- silhouette
 
-def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float | None = None,
-               seed: int = 42) -> DataFrame:
-    """(model, silhouette): mean silhouette of the labelled points (z1..z3, cluster).
+def silhouette(points: DataFrame, block_size: int = 1024, seed: int = 42) -> DataFrame:
+    """(model, silhouette): exact mean silhouette of the labelled points (z1..z3, cluster).
 
-    Exact when ``anchor_fraction`` is None: every point is an anchor. Points are
-    hashed into blocks of about ``block_size``; each block of targets is gathered
+    Every point is an anchor. Points are hashed into blocks of about ``block_size``; each block of targets is gathered
     into one array (bounded by the block size), and every anchor meets every target
     block once, reducing it to per-cluster distance sums with one array aggregate.
-    No pair of points is ever a row, and the work stays JVM-side. With
-    ``anchor_fraction`` only a hash-chosen share of points are anchors, each still
-    scored against every point.
+    No pair of points is ever a row, and the work stays JVM-side. The work grows with the
+    square of the points; see ``approx_silhouette`` for many.
     """
     pts = points.select("model", "publisher", "cluster", *Z3)
     stats = pts.groupBy("model").count().agg(F.max("count").alias("n")).first()
@@ -181,10 +178,6 @@ def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float
     k_max = (pts.agg(F.max("cluster")).first()[0] or 0) + 1
     blocks = max(1, math.ceil(n_max / block_size))
     pts = pts.withColumn("_blk", F.pmod(F.xxhash64(F.lit(seed), F.col("publisher")), F.lit(blocks)).cast("int"))
-    anchors = pts
-    if anchor_fraction is not None and anchor_fraction < 1.0:
-        u = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("publisher")), F.lit(1 << 30)).cast("double") / float(1 << 30)
-        anchors = pts.filter(u < anchor_fraction)
     # Each target block is one array sorted by cluster, with the start and length of
     # every cluster's run, so an anchor sums each cluster's distances over one slice.
     targets = pts.groupBy("model", F.col("_blk").alias("tblk")).agg(
@@ -198,7 +191,7 @@ def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float
         "model", "tblk", "targets",
         F.array(*[members(c, True) + 1 for c in range(k_max)]).alias("start"),
         F.array(*[members(c, False) for c in range(k_max)]).alias("cnt"))
-    met = anchors.select("model", "publisher", F.col("cluster").alias("own"), *Z3,
+    met = pts.select("model", "publisher", F.col("cluster").alias("own"), *Z3,
                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tblk")).join(
         targets, ["model", "tblk"])
 
@@ -228,12 +221,37 @@ def silhouette(points: DataFrame, block_size: int = 1024, anchor_fraction: float
         "model", F.when(F.col("n_clusters") > 1, F.col("silhouette")).alias("silhouette"))
 
 
-def approx_silhouette(points: DataFrame, anchors: int = 20000, block_size: int = 1024, seed: int = 42) -> DataFrame:
-    """Silhouette from about ``anchors`` hash-chosen anchor points per model, each scored
-    against all points; exact when a model has no more points than that."""
-    n_max = points.groupBy("model").count().agg(F.max("count")).first()[0] or 0
-    fraction = None if n_max <= anchors else anchors / n_max
-    return silhouette(points, block_size=block_size, anchor_fraction=fraction, seed=seed)
+def approx_silhouette(points: DataFrame, bins: int = 12) -> DataFrame:
+    """(model, silhouette) with every point scored against weighted centres instead of all points.
+
+    Quantiles cut each cluster into at most ``bins`` slices per axis; the points of a cell are
+    replaced by their mean, weighted by their number. A cluster has ``bins`` ** 3 centres at most,
+    so the work grows with the points and the broadcast table does not."""
+    shares = [i / bins for i in range(1, bins)]
+    cuts = points.groupBy("model", "cluster").agg(*[F.percentile_approx(z, shares).alias(f"_{z}") for z in Z3])
+    cut = points.join(F.broadcast(cuts), ["model", "cluster"])
+
+    def slice_of(z: str) -> Column:
+        return F.size(F.filter(f"_{z}", lambda q: q < F.col(z))).alias(f"_at_{z}")
+
+    centres = cut.groupBy("model", "cluster", *map(slice_of, Z3)).agg(F.count(F.lit(1)).alias("n"), *[F.avg(z).alias(z) for z in Z3])
+    clusters = centres.groupBy("model", "cluster").agg(
+        F.sum("n").alias("size"), F.collect_list(F.struct("n", *Z3)).alias("centres")).groupBy("model").agg(
+        F.collect_list(F.struct("cluster", "size", "centres")).alias("clusters"))
+
+    def total_distance(c: Column) -> Column:
+        return F.aggregate(c["centres"], F.lit(0.0), lambda acc, t: acc + t["n"] * F.sqrt(
+            sum(((t[z] - F.col(z)) ** 2 for z in Z3), F.lit(0.0))))
+
+    far = points.join(F.broadcast(clusters), "model").select("model", "cluster", F.transform("clusters", lambda c: F.struct(
+        c["cluster"].alias("cluster"), c["size"].alias("size"), total_distance(c).alias("total"))).alias("far"))
+    own = F.filter("far", lambda c: c["cluster"] == F.col("cluster"))[0]
+    others = F.transform(F.filter("far", lambda c: c["cluster"] != F.col("cluster")), lambda c: c["total"] / c["size"])
+    scored = far.select("model", own["size"].alias("size"), F.try_divide(own["total"], own["size"] - 1).alias("a"),
+                        F.array_min(others).alias("b"))
+    score = F.when(F.col("b").isNotNull(), F.when(F.col("size") == 1, 0.0).otherwise(
+        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))))
+    return scored.groupBy("model").agg(F.avg(score).alias("silhouette"))
 
 
 # ---------------------------------------------------------------- k-means

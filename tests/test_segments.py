@@ -49,7 +49,7 @@ def test_block_split_matches_single_block(spark):
     pts = points(spark, rows, k=3)
     a = S.silhouette(pts, block_size=1000).first()["silhouette"]
     b = S.silhouette(pts, block_size=7).first()["silhouette"]
-    c = S.approx_silhouette(pts, anchors=1000).first()["silhouette"]
+    c = S.approx_silhouette(pts).first()["silhouette"]
     assert abs(a - b) < 1e-9 and abs(a - c) < 1e-9
 
 
