@@ -56,18 +56,16 @@ def _code_version() -> str:
 
 
 def input_version(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the raw exports (path, size and modification time of every file) and
-    of the code: stage tables are reused only for the same input and code."""
+    """Digest of the raw exports (path, total size, number of files and modification time of each
+    table) and of the code: stage tables are reused only for the same input and code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [_code_version()]
     for name in RAW_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
         fs = p.getFileSystem(conf)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+        held = fs.getContentSummary(p)
+        parts.append(f"{p}:{held.getLength()}:{held.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 

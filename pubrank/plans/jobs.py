@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets
-from ..functions.text import parse_app_id
+from ..functions.text import parse_app_id, strip_ws
 from ..operators import catalog as C
 from ..operators import cleaning as K
 from ..operators import current as N
@@ -33,8 +34,18 @@ log = logging.getLogger("pubrank")
 
 
 def _cleaning_stage(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A cleaned table, written once per input version as a stage of the refresh."""
-    return I.Refresh(spark, data_dir).table(name)
+    """A cleaned table, written once per input version as a stage of the refresh, with the
+    numbers of rows read, kept and without a readable id beside it."""
+    refresh = I.Refresh(spark, data_dir)
+    source = I.CLEAN_STAGES[name][0]
+    counts = stage(spark, refresh.folder, f"{name}_counts", lambda: R.audit_table(source, refresh.raw(source)))
+    log.info("%s: %s", name, counts.first())
+    return refresh.table(name)
+
+
+def _report(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A result table written once per input version beside the stages of the refresh."""
+    return stage(spark, I.Refresh(spark, data_dir).folder, name, build)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -121,7 +132,11 @@ def split_owner_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_overlong_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.quarantine_overlong_rows(I.raw(spark, data_dir, "category_rows"), I.raw(spark, data_dir, "description_rows"))
+    """Over-long rows with their overflow; writes them and reports their number per export."""
+    aside = I.Refresh(spark, data_dir).table("quarantine")
+    for row in aside.groupBy(aside.columns[0]).count().collect():
+        log.warning("%s: %d over-long rows set aside", *row)
+    return aside
 
 
 def parse_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +149,11 @@ def parse_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_app_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.combined(spark, data_dir)
+    """The wide table; reports how many rows repeated keys of the joined tables add."""
+    refresh = I.Refresh(spark, data_dir)
+    combined = refresh.table("combined")
+    log.info("combined: %d rows more than listings", combined.count() - refresh.table("games_clean").count())
+    return combined
 
 
 def enrich_app_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +192,7 @@ def encode_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publisher_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.publisher_risk_kpis(I.catalog(spark, data_dir))
+    return _report(spark, data_dir, "publisher_kpis", lambda: C.publisher_risk_kpis(I.catalog(spark, data_dir)))
 
 
 def rollup_publisher_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +232,7 @@ def consensus_votes_standin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_publishers_standin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.rank_publishers(consensus_votes_standin(spark, data_dir))
+    return _report(spark, data_dir, "standin_ranking", lambda: S.rank_publishers(consensus_votes_standin(spark, data_dir)))
 
 
 def _standin_z_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +271,10 @@ def portfolio_from_standin_votes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def portfolio_stats_standin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.portfolio_stats(_standin_portfolio(spark, data_dir))
+    """Statistics of the stand-in portfolio; writes them as one JSON object."""
+    stats = P.portfolio_stats(_standin_portfolio(spark, data_dir))
+    write_stats(spark, stats, f"{I.Refresh(spark, data_dir).folder}/standin_portfolio_stats")
+    return stats
 
 
 def portfolio_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,18 +287,22 @@ def normalize_candidate_weights(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weight_sensitivity_standin(spark: SparkSession, data_dir: str) -> DataFrame:
     pts, summ = I.standin_summary(I.publishers(spark, data_dir))
-    return P.weight_sensitivity(summ, S.best_clusters(summ), P.candidate_weights(spark))
+    return _report(spark, data_dir, "standin_best_weights",
+                   lambda: P.weight_sensitivity(summ, S.best_clusters(summ), P.candidate_weights(spark)))
 
 
-def _profile_rows(cat: DataFrame) -> DataFrame:
+def _profile_rows(cat: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Catalog rows of the publishers to profile, with the counts of each publisher."""
+    top = ranking.filter(F.col("publisher_id") <= presets.PROFILE_SIZE).select(strip_ws("publisher").alias("_pub"))
+    cat = cat.join(F.broadcast(top), strip_ws("publisher") == F.col("_pub"), "left_semi")
     counts = C.publisher_counts(cat).select("publisher", "num_developers", "num_languages")
     return cat.join(counts, "publisher", "left")
 
 
 def profile_standin_top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = I.catalog_with_growth(spark, data_dir)
-    ranking = S.rank_publishers(I.votes_of(I.standin_flags(C.rollup_publisher_features(cat))))
-    return P.profile_top_publishers(ranking, _profile_rows(cat))
+    ranking = rank_publishers_standin(spark, data_dir)
+    rows = _profile_rows(I.catalog_with_growth(spark, data_dir), ranking)
+    return _report(spark, data_dir, "standin_attributes", lambda: P.profile_top_publishers(ranking, rows))
 
 
 # ---------------------------------------------------------------- k-means pipelines
@@ -360,7 +386,7 @@ def top_publisher_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = I.Refresh(spark, data_dir)
     cat = C.with_growth(refresh.table("combined_clean"))
     ranking = S.rank_publishers(_kmeans_votes(refresh))
-    return stage(spark, refresh.folder, "attributes", lambda: P.profile_top_publishers(ranking, _profile_rows(cat)))
+    return stage(spark, refresh.folder, "attributes", lambda: P.profile_top_publishers(ranking, _profile_rows(cat, ranking)))
 
 
 def segment_publishers_by_settings(spark: SparkSession, data_dir: str, features=presets.SEGMENT_FEATURES,
@@ -489,7 +515,7 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_marker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.raw_marker_profile(I.raw_tables(spark, data_dir))
+    return _report(spark, data_dir, "raw_marker_profile", lambda: R.raw_marker_profile(I.raw_tables(spark, data_dir)))
 
 
 def publisher_revenue_top20(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Writing a stage cuts the lineage (a lost executor recomputes from the stage, not
 from the raw exports) and lets a rerun resume: a stage folder holding Spark's
-``_SUCCESS`` marker is complete and is read instead of recomputed; any other folder
-is an interrupted write and is overwritten.
+``_SUCCESS`` marker is complete and is read instead of recomputed; an
+interrupted write leaves only a folder under another name.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Raw exports land as Parquet, one table per export. ``read_raw`` checks that the
 columns a job needs exist before any work starts, so a renamed export fails fast.
 Stage tables are written with Spark's committer: a folder holding ``_SUCCESS`` is a
-complete stage, anything else is an interrupted write and is redone.
+complete stage.
 """
 
 from __future__ import annotations
