@@ -177,24 +177,22 @@ def raw_id_texts(app_records: DataFrame, genre_rows: DataFrame, description_rows
 
 
 def unreadable_id_rows(raw: dict[str, DataFrame]) -> DataFrame:
-    """(source, raw_id): every raw row a cleaning job drops because its app id is
-    missing or does not parse, kept aside for review."""
+    """(source, record): every raw row that a cleaning job drops because its app id is missing
+    or does not parse, kept whole as JSON for review."""
     from .cleaning import review_records_with_status
 
-    def text_ids(name, col):
-        return raw[name].select(F.lit(name).alias("source"), F.col(col).alias("raw_id")).filter(
-            parse_app_id("raw_id").isNull())
-
-    listing = repair_wrapped_records(raw["app_records"]).select(
-        F.lit("app_records").alias("source"), F.get(F.col("cells"), 0).alias("raw_id")).filter(
-        parse_app_id("raw_id").isNull())
-    reviews = review_records_with_status(raw["review_rows"]).filter(F.col("status") == "bad_id").select(
-        F.lit("review_rows").alias("source"), F.get(F.col("cells"), 0).alias("raw_id"))
-    out = listing.unionByName(text_ids("genre_rows", "app_ref")).unionByName(
-        text_ids("description_rows", "app_ref")).unionByName(reviews)
-    for name in ("category_rows", "tag_rows", "promo_rows", "insight_rows"):
-        out = out.unionByName(raw[name].filter(F.col("app_id").isNull()).select(
-            F.lit(name).alias("source"), F.lit(None).cast("string").alias("raw_id")))
+    out = None
+    for name, df in raw.items():
+        if name == "review_rows":
+            bad = review_records_with_status(df).filter(F.col("status") == "bad_id")
+        elif name == "app_records":
+            bad = repair_wrapped_records(df).filter(parse_app_id(F.get(F.col("cells"), 0)).isNull())
+        elif "app_ref" in df.columns:
+            bad = df.filter(parse_app_id("app_ref").isNull())
+        else:
+            bad = df.filter(F.col("app_id").isNull())
+        rows = bad.select(F.lit(name).alias("source"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
-from pubrank.operators import current, segments
+from pubrank.operators import current, reports, segments
 from pubrank.operators.portfolio import weight_drift
 from pubrank.plans import jobs
 from pubrank.sources import exports
@@ -80,3 +82,12 @@ def test_full_ranking_is_numbered_like_the_short_one(spark):
     votes = spark.range(500).selectExpr("concat('p', id) publisher", "cast(id % 5 as int) votes", "id % 7 / 7D weighted_votes")
     full = segments.rank_publishers(votes, None).where("publisher_id <= 100").orderBy("publisher_id").collect()
     assert full == segments.rank_publishers(votes, 100).orderBy("publisher_id").collect()
+
+
+def test_unreadable_rows_are_kept_whole(spark):
+    tables = {"tag_rows": spark.createDataFrame([(None, "Indie"), (1, "RPG")], "app_id long, tag string"),
+              "genre_rows": spark.createDataFrame([("x7", None), ("7.0", "RPG")], "app_ref string, genre string"),
+              "app_records": spark.createDataFrame([(1, ["12a", "Name"]), (2, ["12", "Name"])], "record_no long, cells array<string>")}
+    got = {r.source: json.loads(r.record) for r in reports.unreadable_id_rows(tables).collect()}
+    assert got["tag_rows"] == {"app_id": None, "tag": "Indie"} and got["genre_rows"] == {"app_ref": "x7", "genre": None}
+    assert got["app_records"]["cells"] == ["12a", "Name"]
