@@ -3,8 +3,9 @@
 Strings of 20 or more characters go through a battery of randomness tests over the
 alphabet of the encoding they seem to be in: chi-squared uniformity, runs above and below the
 middle, and serial correlation. A random string passes all of them, but so do many short words,
-so it must also be unlike text: letters of a language repeat far more often than those of a key.
-How often, depends on the length; the resulting p-values are held to one false-discovery
+so it must also be unlike text: a text prefers some letters, and seldom changes between small
+letters, capitals and digits. Every character adds to this evidence, so a short key stands out
+among any number of long words and paths. The resulting p-values are held to one false-discovery
 rate within each class of encoding and length, over all documents together.
 """
 
@@ -36,29 +37,37 @@ ENCODINGS = {
     "base36": DIGITS + LOWER,
     "base64": UPPER + LOWER + DIGITS + "+/_-",
 }
-# Share of each letter in English text, in percent; a digit counts as much as a rare letter.
+# Share of each letter in percent, averaged over English, French, German and Spanish texts.
 LETTER_SHARES = {
-    "a": 8.2, "b": 1.5, "c": 2.8, "d": 4.3, "e": 12.7, "f": 2.2, "g": 2.0, "h": 6.1, "i": 7.0, "j": 0.15, "k": 0.77, "l": 4.0, "m": 2.4,
-    "n": 6.7, "o": 7.5, "p": 1.9, "q": 0.095, "r": 6.0, "s": 6.3, "t": 9.1, "u": 2.8, "v": 0.98, "w": 2.4, "x": 0.15, "y": 2.0, "z": 0.074,
+    "a": 8.5, "b": 1.6, "c": 3.2, "d": 4.5, "e": 14.0, "f": 1.4, "g": 1.9, "h": 3.0, "i": 6.8, "j": 0.38, "k": 0.57, "l": 4.5, "m": 2.8,
+    "n": 7.6, "o": 6.1, "p": 1.9, "q": 0.59, "r": 6.6, "s": 7.4, "t": 6.8, "u": 4.0, "v": 1.2, "w": 1.1, "x": 0.21, "y": 0.79, "z": 0.5,
 }
-DIGIT_SHARE = 0.1
+# Which kind of character follows which in long words, names and paths, in percent: small letter, capital, digit, sign.
+CHARACTER_KINDS = (LOWER, UPPER, DIGITS, "+/_-")
+FIRST = (60, 20, 10, 10)
+FOLLOWING = ((90, 3, 2, 5), (40, 45, 5, 10), (7, 3, 75, 15), (55, 20, 20, 5))
 
 
 def _upper_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def _text_moments(alphabet: str) -> tuple[float, float]:
-    """Chance that two, and that three, letters of a text within this alphabet are the same."""
-    shares: Counter = Counter()
-    for c in alphabet:
-        if c.lower() not in shares:
-            shares[c.lower()] = LETTER_SHARES.get(c.lower(), DIGIT_SHARE)
-    total = sum(shares.values())
-    return sum((s / total) ** 2 for s in shares.values()), sum((s / total) ** 3 for s in shares.values())
+def _text_evidence(alphabet: str) -> list[dict[str, float]]:
+    """Per kind of the character before (last: none) and character: log of how much likelier it is in a text
+    within this alphabet than in a random string."""
+    kinds = ["".join(c for c in kind if c in alphabet) for kind in CHARACTER_KINDS]
+    tables = []
+    for chances in (*FOLLOWING, FIRST):
+        total, table = sum(p for p, kind in zip(chances, kinds) if kind), {}
+        for p, kind in zip(chances, kinds):
+            shares = {c: LETTER_SHARES.get(c.lower(), 1.0) for c in kind}
+            table |= {c: math.log(p / total * s / sum(shares.values()) * len(alphabet)) for c, s in shares.items()}
+        tables.append(table)
+    return tables
 
 
-MOMENTS = {name: _text_moments(alphabet) for name, alphabet in ENCODINGS.items()}
+EVIDENCE = {name: _text_evidence(alphabet) for name, alphabet in ENCODINGS.items()}
+KIND_OF = {c: i for i, kind in enumerate(CHARACTER_KINDS) for c in kind}
 
 
 def infer_encoding(string: str) -> str | None:
@@ -72,8 +81,9 @@ def infer_encoding(string: str) -> str | None:
 def battery(string: str, encoding: str) -> tuple[float, float]:
     """(p_random, p_text): how well the string agrees with random characters, and with text.
 
-    p_random is the smallest p-value of the three tests times three; p_text is the chance
-    that text of this length repeats its letters as seldom."""
+    p_random is the smallest p-value of the three tests times three. p_text is how much likelier the
+    string is as text than as random characters, 1 at most; of all texts, no more than that share
+    scores as low."""
     alphabet, n = ENCODINGS[encoding], len(string)
     k, counts = len(alphabet), Counter(string)
     square = sum(c * c for c in counts.values())
@@ -95,12 +105,9 @@ def battery(string: str, encoding: str) -> tuple[float, float]:
     var = sum((p - middle) ** 2 for p in place)
     serial = sum((a - middle) * (b - middle) for a, b in zip(place, place[1:])) / var if var else 1.0
     serial_p = 2 * _upper_tail(abs(serial + 1 / n) * math.sqrt(n))
-    # Pairs of equal characters in text: mean and variance for this length.
-    two, three = MOMENTS[encoding]
-    pairs = square - n
-    mean = n * (n - 1) * two
-    var = 4 * n * (n - 1) * (n - 2) * three + 2 * n * (n - 1) * two - 2 * n * (n - 1) * (2 * n - 3) * two**2
-    return min(1.0, 3 * min(uniform, runs_p, serial_p)), _upper_tail((mean - pairs) / math.sqrt(max(var, 1e-9)))
+    tables = EVIDENCE[encoding]
+    text = tables[-1][string[0]] + sum(tables[KIND_OF[a]][b] for a, b in zip(string, string[1:]))
+    return min(1.0, 3 * min(uniform, runs_p, serial_p)), math.exp(min(0.0, text))
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
