@@ -40,10 +40,11 @@ FINGERPRINT = """aggregate(sequence(0, 63), 0L, (bits, b) -> bits | shiftleft(ca
     2 * aggregate(shingles, 0, (n, h) -> n + cast(shiftrightunsigned(h, b) & 1 as int)) > size(shingles) as bigint), b))"""
 
 # Of all distinct shingles of both sides, each with its weight: the smaller over the larger number of occurrences.
+# A shingle that the item does not have weighs as much as the item's own do on average.
 SIMILARITY = """aggregate(array_distinct(concat(shingles, item_shingles)), named_struct('both', 0D, 'any', 0D), (s, h) ->
     named_struct(
-        'both', s.both + coalesce(weights[h], 1D) * least(size(filter(shingles, x -> x = h)), size(filter(item_shingles, x -> x = h))),
-        'any', s.any + coalesce(weights[h], 1D) * greatest(size(filter(shingles, x -> x = h)), size(filter(item_shingles, x -> x = h)))),
+        'both', s.both + coalesce(weights[h], mean_weight) * least(size(filter(shingles, x -> x = h)), size(filter(item_shingles, x -> x = h))),
+        'any', s.any + coalesce(weights[h], mean_weight) * greatest(size(filter(shingles, x -> x = h)), size(filter(item_shingles, x -> x = h)))),
     s -> s.both / s.any)"""
 
 
@@ -64,7 +65,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
     Returns doc_id, item_id, start (first word of the best window), n_words, distance (bits)
     and similarity. Words are compared without case, punctuation and decoration. A shingle
-    counts less the more items have it. Items and documents with fewer than five words match
+    counts less the more item texts have it; a text listed under several ids is one. Items and documents with fewer than five words match
     nothing, nor do NULL texts; repeated rows give one match. The index of the benchmark is
     broadcast in portions of at most ``INDEX_ROWS`` shingles, each held against all documents.
     """
@@ -88,11 +89,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     windows = saved(windows.distinct().select("doc_id", "n_words", "start", _shingles("words").alias("shingles")), "windows")
     windows = windows.withColumn("fp", _fingerprint()).withColumn("block", _blocks(radius))
 
-    weights = spots.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
+    texts = items.select(F.xxhash64("shingles").alias("item_text"), F.explode("shingles").alias("shingle"))
+    weights = texts.groupBy("shingle").agg((1 / F.count_distinct("item_text")).alias("weight"))
     weights = (spots.select("item_id", "shingle").distinct().join(weights, "shingle")
-               .groupBy("item_id").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights")))
+               .groupBy("item_id").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.avg("weight").alias("mean_weight")))
     known = (items.withColumn("fp", _fingerprint()).join(weights, "item_id")
-             .select("item_id", "n_words", F.col("shingles").alias("item_shingles"), "weights", F.col("fp").alias("item_fp"),
+             .select("item_id", "n_words", F.col("shingles").alias("item_shingles"), "weights", "mean_weight", F.col("fp").alias("item_fp"),
                      _blocks(radius).alias("block")))
     near = windows.join(known, ["n_words", "block"])
     near = near.withColumn("distance", F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp")))).where(F.col("distance") <= radius)
