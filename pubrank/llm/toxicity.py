@@ -51,7 +51,8 @@ def mine_terms(texts: list[str], toxic: np.ndarray, most: int = MOST_TERMS) -> l
         # Likelihood ratio of the term's own share of toxic documents against the overall one.
         own = hits / seen[term]
         gain = hits * np.log(own / share) + (seen[term] - hits) * np.log(max(1e-9, 1 - own) / max(1e-9, 1 - share))
-        if own > 3 * share and gain > LEAST_GAIN:
+        # The odds of being toxic at least triple, which any share of toxic documents leaves room for.
+        if own * (1 - share) > 3 * share * (1 - own) and gain > LEAST_GAIN:
             scored.append((gain, -len(term), term))
     chosen: list[str] = []
     for _, _, term in sorted(scored, reverse=True):
@@ -163,7 +164,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has doc_id and toxic; rows without a label or text are left out. Without any toxic
-    row the model scores every document near 0."""
+    row the model scores every document near 0; toxic rows alone leave nothing to compare with and are an error."""
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rows = sorted(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -171,6 +172,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     # A group of near-copies would make its own words look typical, so it counts once.
     rows = list({_least_run(r["text"]): r for r in rows}.values())
     texts, toxic = [r["text"] for r in rows], np.array([r["toxic"] == 1 for r in rows], bool)
+    if len(toxic) and toxic.all():
+        raise ValueError("the labelled documents are all toxic; clean ones are needed to compare with")
     terms = mine_terms(texts, toxic) if toxic.any() else []
     lexicon = Lexicon.of(terms)
     if not terms:
