@@ -7,7 +7,10 @@ a rule costs, is answered from the bits and reads no text again.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +68,22 @@ def repeated_words(hashes: np.ndarray, window: int = 8) -> int:
     return int((ends - start).sum())
 
 
+@cache
+def _letter_kinds() -> np.ndarray:
+    """Per code point: 1 for a capital, 2 for any other letter, else 0."""
+    kinds = (unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1))
+    return np.fromiter((1 if k == "Lu" else 2 if k[0] == "L" else 0 for k in kinds), np.uint8, sys.maxunicode + 1)
+
+
+def count_letters(text: str) -> tuple[int, int]:
+    """Capitals and other letters of any script; letters of scripts without case are no capitals."""
+    if text.isascii():
+        counts = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=128)
+        return int(counts[65:91].sum()), int(counts[97:123].sum())
+    counts = np.bincount(_letter_kinds()[np.frombuffer(text.encode("utf-32-le"), "<u4")], minlength=3)
+    return int(counts[1]), int(counts[2])
+
+
 def measure(text: str) -> tuple[int, ...]:
     """The values of MEASURES for one text."""
     raw = text.encode()
@@ -75,10 +94,8 @@ def measure(text: str) -> tuple[int, ...]:
             lines += 1
             repeats += line in seen
             seen.add(line)
-    # Letters per case from the bytes: ASCII letters stand for the text's habit.
-    counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     return (len(hashes), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)), repeats, repeated_words(hashes),
-            lines, int(counts[65:91].sum()), int(counts[97:123].sum()), text.count("!"), int((hashes[1:] == hashes[:-1]).sum()))
+            lines, *count_letters(text), text.count("!"), int((hashes[1:] == hashes[:-1]).sum()))
 
 
 def _measured(batches):
