@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import saved
+from .words import ROW_KEY, saved, with_row_keys
 
 SHINGLE_WORDS = 5
 INDEX_ROWS = 1_000_000
@@ -115,6 +115,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 15) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = benchmark_matches(docs, benchmark, similarity, radius).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark item; each row is judged by itself, whatever its doc_id."""
+    keyed = with_row_keys(docs)
+    found = benchmark_matches(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark, similarity, radius)
+    return keyed.join(found.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").select(*docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import connected_components, smallest_reachable
-from .words import saved, texts_of
+from .words import ROW_KEY, saved, texts_of, with_row_keys
 
 SEED = 42
 LANES = np.uint64(0x0101010101010101)
@@ -121,6 +121,24 @@ def _rows(lists: pa.ListArray) -> list[np.ndarray]:
     return [values[i:j] for i, j in zip(edges, edges[1:])]
 
 
+def _fingerprinted(docs: DataFrame, keys: list[str], shingle_words: int) -> DataFrame:
+    """The columns ``keys`` as longs, and fp, the fingerprint of the text as a signed long."""
+    def mark(batches):
+        for batch in batches:
+            fps = fingerprints(texts_of(batch["text"]), shingle_words).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*[batch[k] for k in keys], pa.array(fps)], [*keys, "fp"])
+
+    return saved(docs.select(*[F.col(k).cast("long") for k in keys], "text").mapInArrow(
+        mark, ", ".join(f"{k} long" for k in (*keys, "fp"))), "fingerprints")
+
+
+def _with_components(classes: DataFrame, radius: int) -> DataFrame:
+    """fp, first and component, a name for all fingerprints that link, of one row per fingerprint."""
+    nodes = connected_components(near_copy_links(classes.select("fp"), radius))
+    return classes.join(nodes, classes.fp == nodes.node, "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Group documents whose SimHash fingerprints link at ``radius`` or fewer differing bits.
 
@@ -129,16 +147,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     texts have fingerprint zero and link like any other; rows that share a doc_id keep a row
     each; component_id is NULL only where no row of the group has a doc_id.
     """
-    def mark(batches):
-        for batch in batches:
-            fps = fingerprints(texts_of(batch["text"]), shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fps)], ["doc_id", "fp"])
-
-    marked = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(mark, "doc_id long, fp long"), "fingerprints")
-    classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    nodes = connected_components(near_copy_links(classes.select("fp"), radius))
-    named = classes.join(nodes, classes.fp == nodes.node, "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    marked = _fingerprinted(docs, ["doc_id"], shingle_words)
+    named = _with_components(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), radius)
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = named.select("fp", "component").join(firsts, "component").select("fp", "component_id")
     return marked.join(ids, "fp").select("doc_id", "fp", "component_id")
@@ -150,10 +160,12 @@ def near_copy_digest(groups: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with the row of the smallest doc_id of each group of near-copies only.
-
-    Of rows that share a doc_id one stays; rows without a doc_id cannot be told apart and go
-    when their group has a row with one."""
-    kept = near_copy_groups(docs, shingle_words, radius).groupBy("component_id").agg(F.count("*").alias("n"))
-    kept = kept.select(F.col("component_id").alias("doc_id"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each group of near-copies: the one with the smallest doc_id.
+
+    Rows without a doc_id come last. Groups are told apart by their texts alone, so different texts
+    stay even if they share a doc_id or have none."""
+    keyed = with_row_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    classes = _fingerprinted(keyed, ["doc_id", ROW_KEY], shingle_words).groupBy("fp").agg(F.min(order).alias("first"))
+    kept = _with_components(classes, radius).groupBy("component").agg(F.min("first").alias("first")).select(f"first.{ROW_KEY}")
+    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)

@@ -19,6 +19,7 @@ from ..sources.tables import work_dir
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORD_PATTERN = r"[^ \t-\r]+"
+ROW_KEY = "_row_key"
 
 
 def texts_of(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
@@ -55,3 +56,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique long per row in the column ``ROW_KEY``, whatever their doc_id.
+
+    The rows are written with their keys, so every later step sees the same ones."""
+    return saved(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
