@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 
 import pytest
@@ -85,3 +86,10 @@ def test_votes_and_ranking(spark):
     assert votes["a"] == (2, 0.55) and votes["b"] == (3, 0.55) and votes["c"] == (0, 0.0)
     ranked = [(r["publisher_id"], r["publisher"]) for r in S.rank_publishers(S.consensus_votes(flags)).collect()]
     assert ranked == [(1, "b"), (2, "a"), (3, "c")]
+
+
+def test_elbow_has_as_many_starts_as_the_segments(spark, monkeypatch):
+    starts = []
+    monkeypatch.setattr(S, "best_centres", lambda points, columns, ks, restarts, *rest: starts.append(restarts) or {})
+    S.elbow_table(spark.createDataFrame([], "model string, z1 double, z2 double, z3 double"))
+    assert set(starts) == {inspect.signature(S.kmeans_segments).parameters["restarts"].default}
