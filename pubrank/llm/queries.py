@@ -1,19 +1,20 @@
 """The corpus operators as jobs of (spark, data_dir) over the whole ``documents`` table.
 
 ``data_dir`` holds Parquet tables: documents (doc_id, text, lang, source, n_chars), labels
-(doc_id, toxic) and benchmark (item_id, text). Each job returns one row per document, or one per
-match, with digests in place of texts.
+(doc_id, toxic), benchmark (item_id, text) and embeddings (vec_id, embedding). Each job returns one
+row per document or vector, or one per match, with digests in place of texts.
 """
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import decontamination, mixing, near_copies, quality, repeats, resharding, secrets, tokens, toxicity
+from . import decontamination, manifest, mixing, near_copies, quality, repeats, resharding, secrets, tokens, toxicity, vector_search, whitening
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 24
@@ -73,3 +74,22 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return mixing.mixture_digest(mixing.mix_sources(_table(spark, data_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitening.whitened_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, tried on copies of which a third lost their capitals."""
+    docs = _table(spark, data_dir, "documents")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copied = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, small).otherwise(F.col("text"))
+    return manifest.proof_digest(manifest.row_proofs(docs, received={"text": copied}))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
