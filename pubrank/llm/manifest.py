@@ -38,8 +38,8 @@ def _ranked(leaves: DataFrame) -> DataFrame:
     placed = saved(placed, "ranked-leaves").withColumn("part", F.shiftright("at", 33))
     runs = placed.groupBy("part", "tree").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     tree = Window.partitionBy("tree")
-    runs = runs.select(F.col("part").alias("_part"), F.col("tree").alias("_tree"), F.sum("n").over(tree).alias("size"),
-                       (F.sum("n").over(tree.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"))
+    runs = saved(runs.select(F.col("part").alias("_part"), F.col("tree").alias("_tree"), F.sum("n").over(tree).alias("size"),
+                             (F.sum("n").over(tree.orderBy("part")) - F.col("n") - F.col("first")).alias("shift")), "runs")
     joined = placed.join(runs, (F.col("part") == F.col("_part")) & F.col("tree").eqNullSafe(F.col("_tree")))
     lo = F.col("at") + F.col("shift")
     return joined.select(*leaves.columns, lo.alias("lo"), (lo + 1).alias("hi"), "size")
