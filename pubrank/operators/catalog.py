@@ -219,6 +219,10 @@ def with_growth(catalog: DataFrame, as_of: str = presets.AS_OF_DATE) -> DataFram
 # ---------------------------------------------------------------- publisher rollups
 
 
+# Publisher features that count the distinct values of a catalog column.
+PUBLISHER_COUNTS = {"num_developers": "developer", "num_games": "app_id", "num_languages": "languages"}
+
+
 def publisher_risk_kpis(catalog: DataFrame) -> DataFrame:
     """Distinct developers, games and language-list strings per publisher."""
     return catalog.groupBy("publisher").agg(
@@ -235,15 +239,10 @@ def rollup_publisher_features(catalog: DataFrame, features=presets.PUBLISHER_FEA
     publisher's distinct count; computing them in the same aggregation replaces a
     second grouping and a join back.
     """
-    counts = {
-        "num_developers": F.count_distinct("developer"),
-        "num_games": F.count_distinct("app_id"),
-        "num_languages": F.count_distinct("languages"),
-    }
     aggs = []
     for f in features:
-        if f in counts:
-            aggs.append(counts[f].cast("double").alias(f))
+        if f in PUBLISHER_COUNTS:
+            aggs.append(F.count_distinct(PUBLISHER_COUNTS[f]).cast("double").alias(f))
         else:
             aggs.append(F.avg(F.coalesce(F.col(f).cast("double"), F.lit(0.0))).alias(f))
     return catalog.groupBy("publisher").agg(*aggs)

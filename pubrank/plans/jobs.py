@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import presets
 from ..functions.text import parse_app_id, strip_ws
@@ -26,6 +27,7 @@ from ..operators import portfolio as P
 from ..operators import reports as R
 from ..operators import segments as S
 from . import inputs as I
+from ..sources.csv import scan_csv
 from ..sources.tables import input_fingerprint, is_complete, table_path, write_stats
 from ..streaming.jobs import upsert_latest_records
 from .stages import stage
@@ -199,6 +201,17 @@ def rollup_publisher_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.publishers(spark, data_dir).select("publisher", *presets.PUBLISHER_FEATURES)
 
 
+def publisher_features_of_file(spark: SparkSession, path: str) -> DataFrame:
+    """The publisher features from a catalog that was saved as CSV, for example by a spreadsheet."""
+    numbers = [c for c in presets.PUBLISHER_FEATURES if c not in C.PUBLISHER_COUNTS]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("publisher", "developer", "languages")])
+    schema = schema.add("app_id", T.LongType())
+    for name in numbers:
+        schema = schema.add(name, T.DoubleType())
+    rollup = C.rollup_publisher_features(scan_csv(spark, path, schema))
+    return rollup.select("publisher", *presets.PUBLISHER_FEATURES)
+
+
 def collect_publisher_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.collect_publisher_genres(I.catalog(spark, data_dir))
 

@@ -1,21 +1,29 @@
-"""Delimited-text readers for raw exports that arrive as CSV files.
+"""Delimited-text readers for exports that arrive as CSV files.
 
-``scan_csv`` reads a headed file with declared or inferred types; ``scan_dirty_csv``
-reads damaged exports (byte-order mark, backslash escapes, blanks after commas,
-line breaks inside quotes) and deals with over-long rows in one of three ways;
-``scan_aliased`` detects the delimiter from the header line and finds the id and
-label columns by any of their aliases, ignoring case.
+``read_records`` puts damaged files (byte-order mark, backslash escapes, blanks after commas, line
+breaks inside quotes) into records, in parallel within a file; ``headed_records`` deals with
+over-long ones in one of three ways, and ``scan_csv`` returns typed columns. ``scan_aliased`` detects the delimiter from the header line and
+finds the id and label columns by any of their aliases, ignoring case.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
-OVERFLOW = "_overflow"
+from ..functions.values import to_integer, to_number
+
+log = logging.getLogger("pubrank")
+
+# One field: quoted, with doubled quotes, or bare. With escapes, blanks may come first and a backslash inside quotes.
+_FIELD = r'(?s)(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)(?=,|\z)'
+_ESCAPED_FIELD = r'(?s)(?<=^|,) *+("[^"\\]*+(?:(?:\\.|"")[^"\\]*+)*+"|[^,]*+)(?=,|\z)'
+_ESCAPED = r'(?s)\\(.)|"(")'
+NULL_TEXT = r"\N"
 CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
 
 
@@ -27,13 +35,99 @@ class OverlongRowError(ValueError):
     """An over-long row was found where the dialect treats it as fatal."""
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
-    """Headed CSV with a declared schema (or inferred types) and an optional column subset."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return df.select(*columns) if columns else df
+def _with_owners(lines: DataFrame) -> DataFrame:
+    """Per file block: whether it starts inside quotes, how many records start in it, and which record its
+    first lines belong to if they go on with one of an earlier block.
+
+    Whether a line starts a record depends on all quotes before it. Blocks are first counted under both
+    assumptions, and the few counts per block then tell which one holds."""
+    inside = Window.partitionBy("file", "block").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("odd", F.coalesce(F.sum("quotes").over(inside), F.lit(0)) % 2)
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("quotes").alias("quotes"), F.count_if(F.col("odd") == 0).alias("even_starts"), F.count_if(F.col("odd") == 1).alias("odd_starts"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("opened", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    blocks = blocks.withColumn("starts", F.when(F.col("opened") == 0, F.col("even_starts")).otherwise(F.col("odd_starts")))
+    owner = F.last(F.when(F.col("starts") > 0, F.struct(F.col("block").alias("block"), F.col("starts").alias("record"))), ignorenulls=True)
+    blocks = blocks.select("file", "block", "opened", "starts", owner.over(earlier).alias("owner"))
+    return lines.join(blocks, ["file", "block"])
+
+
+def read_records(spark: SparkSession, path: str, escapes: bool = True) -> DataFrame:
+    """(file, cells, is_first) per record of the CSV files at ``path``; empty lines are left out.
+
+    A bare empty field is NULL, a quoted one is text; a doubled quote inside quotes is one. With ``escapes``, as
+    databases write them, a backslash takes the next character as it is, a bare ``\\N`` is NULL too, and blanks
+    before a field don't count. Files are read in blocks, as Spark splits them, and each block is put into
+    records by itself; only records that reach over the end of a block are joined from several, so one
+    large file is spread like many small ones."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("n"), F.col("value").alias("line"))
+    lines = lines.withColumn("quotes", F.length(F.regexp_replace(F.regexp_replace("line", r"\\.", "") if escapes else F.col("line"), '[^"]', "")))
+    upto = Window.partitionBy("file", "block").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    placed = _with_owners(lines).withColumn("record", F.count_if(F.col("odd") == F.col("opened")).over(upto))
+    pieces = placed.groupBy("file", "block", "record", "starts", "owner").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("n", "line"))).line, "\n").alias("text"))
+    # Record 0 goes on with one of an earlier block, and a block's last record may go on in the next.
+    whole = pieces.where("record > 0 and record < starts").select("file", "block", "record", "text")
+    cut = pieces.where("record = 0 or record = starts").withColumn(
+        "owner", F.when(F.col("record") == 0, F.col("owner")).otherwise(F.struct("block", "record")))
+    joined = cut.groupBy("file", "owner").agg(F.array_join(F.array_sort(F.collect_list(F.struct("block", "text"))).text, "\n").alias("text"))
+    records = whole.union(joined.select("file", "owner.block", "owner.record", "text"))
+    text = F.regexp_replace("text", r"\A\x{FEFF}|\r\z", "")
+    records = records.withColumn("text", text).where("text != ''")
+
+    def value(field):
+        inner = F.substring(field, 2, F.length(field) - 2)
+        text = F.regexp_replace(inner, _ESCAPED, "$1$2") if escapes else F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), text).when(~field.isin(*([NULL_TEXT] if escapes else []), ""), field)
+
+    fields = F.regexp_extract_all("text", F.lit(_ESCAPED_FIELD if escapes else _FIELD), 1)
+    return records.select("file", F.transform(fields, value).alias("cells"),
+                          ((F.col("block") == 0) & (F.col("record") == 1)).alias("is_first"))
+
+
+def headed_records(spark: SparkSession, path: str, columns: Sequence[str], on_overlong: str = "warn",
+                   escapes: bool = True) -> tuple[DataFrame, DataFrame, list[str]]:
+    """(records that fit the header, over-long records, header) of the CSV files at ``path``; records have ``cells``.
+
+    ``on_overlong``: "skip" sets over-long records aside, "warn" also logs their number, "fail"
+    raises. Files whose headers differ or lack one of ``columns`` raise."""
+    records = read_records(spark, path, escapes)
+    headers = [r["cells"] for r in records.where("is_first").select("cells").distinct().limit(2).collect()]
+    if len(headers) > 1:
+        raise MissingColumnError(f"{path}: files with different headers")
+    header = headers[0] if headers else list(columns)
+    missing = [c for c in columns if c not in header]
+    if missing:
+        raise MissingColumnError(f"{path}: missing columns {missing}")
+    rows = records.where("not is_first").select("cells")
+    fits = F.size("cells") <= len(header)
+    overlong = rows.where(~fits)
+    if on_overlong != "skip":
+        count = overlong.count()
+        if count and on_overlong == "fail":
+            raise OverlongRowError(f"{path}: {count} over-long records")
+        if count:
+            log.warning("%s: %d over-long records set aside", path, count)
+    return rows.where(fits), overlong, header
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType, escapes: bool = False, on_overlong: str = "warn") -> DataFrame:
+    """The columns of ``schema`` from headed CSV files, such as a spreadsheet saves.
+
+    Columns may come in any order, beside others. Text stays as it is. Numbers may carry blanks around them
+    and a comma between thousands; what isn't a number is NULL."""
+    rows, _, header = headed_records(spark, path, schema.names, on_overlong, escapes)
+
+    def typed(field: StructField) -> Column:
+        value = F.get("cells", F.lit(header.index(field.name)))
+        if isinstance(field.dataType, IntegralType):
+            return to_integer(value, strip_commas=True).try_cast(field.dataType)
+        return to_number(value, strip_commas=True).cast(field.dataType) if isinstance(field.dataType, NumericType) else value.try_cast(field.dataType)
+
+    return rows.select(*[typed(f).alias(f.name) for f in schema])
 
 
 def header_line(spark: SparkSession, path: str) -> str:
@@ -51,25 +145,6 @@ def detect_delimiter(line: str, candidates: Sequence[str] = CANDIDATE_DELIMITERS
     return best if counts[best] > 0 else ","
 
 
-def scan_dirty_csv(spark: SparkSession, path: str, columns: Sequence[str], on_bad: str = "skip",
-                   sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Read a damaged headed CSV as text columns.
-
-    Rows with more cells than the header are caught in an extra overflow column:
-    ``on_bad="skip"`` sets them aside, ``"warn"`` does the same (the caller reports the
-    count of the second frame), ``"error"`` raises. Returns (good rows, over-long rows).
-    """
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(OVERFLOW, StringType())])
-    df = (spark.read.option("header", True).option("sep", sep).option("escape", "\\")
-          .option("ignoreLeadingWhiteSpace", True).option("multiLine", True)
-          .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    bad = df.filter(F.col(OVERFLOW).isNotNull())
-    good = df.filter(F.col(OVERFLOW).isNull()).drop(OVERFLOW)
-    if on_bad == "error" and bad.limit(1).count() > 0:
-        raise OverlongRowError(f"{path}: over-long rows found")
-    return good, bad
-
-
 def scan_aliased(spark: SparkSession, path: str, aliases: dict[str, Sequence[str]]) -> DataFrame:
     """Read a delimited file whose delimiter and column names vary.
 

@@ -1,21 +1,13 @@
-"""Damaged CSV exports into the raw tables that the catalog refresh reads.
-
-Records may hold line breaks, so lines are read in parallel and put together again: a line
-starts a record when the quotes before it in its file are balanced.
-"""
+"""Damaged CSV exports into the raw tables that the catalog refresh reads."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .csv import MissingColumnError, OverlongRowError
+from .csv import headed_records, read_records
 from .tables import commit_table, table_path
 
-log = logging.getLogger("pubrank")
-
 # Columns each headed export must have. The other exports are records of any width.
 HEADED = {
     "genre_rows": ("app_ref", "genre"),
@@ -29,63 +21,6 @@ HEADED = {
 }
 HEADLESS = ("app_records", "review_rows")
 
-# A field after optional blanks: quoted, with backslash escapes or doubled quotes, or bare.
-_FIELD = r'(?s)(?<=^|,) *+("[^"\\]*+(?:(?:\\.|"")[^"\\]*+)*+"|[^,]*+)(?=,|\z)'
-_ESCAPED = r'(?s)\\(.)|"(")'
-NULL_TEXT = r"\N"
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """(file, cells, is_first) per record of the CSV files at ``path``; empty lines are left out.
-
-    A bare empty field or a bare ``\\N`` is NULL, quoted ones are text. A file's lines are put in
-    order by one task, which passes over them without holding them."""
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("n")).alias("at"),
-        F.col("value").alias("line"))
-    quotes = F.length(F.regexp_replace(F.regexp_replace("line", r"\\.", ""), '[^"]', ""))
-    before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    starts = lines.withColumn("_open", F.coalesce(F.sum(quotes).over(before), F.lit(0)) % 2)
-    placed = starts.withColumn("record", F.count_if(F.col("_open") == 0).over(upto))
-    records = placed.groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
-    text = F.regexp_replace(F.array_join("lines.line", "\n"), r"\A\x{FEFF}|\r\z", "")
-    records = records.select("file", "record", text.alias("text")).where("text != ''")
-
-    def value(field):
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.regexp_replace(inner, _ESCAPED, "$1$2")).when(
-            ~field.isin("", NULL_TEXT), field)
-
-    return records.select("file", F.transform(F.regexp_extract_all("text", F.lit(_FIELD), 1), value).alias("cells"),
-                          (F.col("record") == 1).alias("is_first"))
-
-
-def load_export(spark: SparkSession, path: str, columns: tuple[str, ...], on_overlong: str = "warn") -> tuple[DataFrame, DataFrame]:
-    """(records that fit the header, over-long records), both as (cells, header).
-
-    ``on_overlong``: "skip" sets over-long records aside, "warn" also logs their number, "fail"
-    raises. A file whose header lacks one of ``columns`` raises."""
-    records = read_records(spark, path)
-    headers = [r["cells"] for r in records.where("is_first").select("cells").distinct().limit(2).collect()]
-    if len(headers) > 1:
-        raise MissingColumnError(f"{path}: files with different headers")
-    header = headers[0] if headers else list(columns)
-    missing = [c for c in columns if c not in header]
-    if missing:
-        raise MissingColumnError(f"{path}: missing columns {missing}")
-    rows = records.where("not is_first").select("cells", F.array(*[F.lit(c) for c in header]).alias("header"))
-    fits = F.size("cells") <= len(header)
-    overlong = rows.where(~fits)
-    if on_overlong != "skip":
-        count = overlong.count()
-        if count and on_overlong == "fail":
-            raise OverlongRowError(f"{path}: {count} over-long records")
-        if count:
-            log.warning("%s: %d over-long records set aside", path, count)
-    return rows.where(fits), overlong
-
 
 def load_exports(spark: SparkSession, folder: str, target: str, batch_no: int = 1, on_overlong: str = "warn") -> DataFrame:
     """Load ``folder``/<export>.csv of all eight exports into raw tables under ``target``, which the
@@ -99,10 +34,10 @@ def load_exports(spark: SparkSession, folder: str, target: str, batch_no: int =
         held = commit_table(spark, table.withColumns(arrival) if name == "app_records" else table, table_path(target, name))
         loaded.append(spark.read.parquet(held).select(F.lit(name).alias("source"), "cells"))
     for name, columns in HEADED.items():
-        rows, overlong = load_export(spark, f"{folder}/{name}.csv", columns, on_overlong)
+        rows, overlong, header = headed_records(spark, f"{folder}/{name}.csv", columns, on_overlong)
         commit_table(spark, overlong, f"{target}/{name}_overlong")
-        by_name = F.map_from_arrays("header", F.transform("header", lambda h, i: F.get("cells", i)))
-        table = rows.select("cells", *[by_name[c].try_cast("bigint" if c == "app_id" else "string").alias(c) for c in columns])
+        table = rows.select("cells", *[F.get("cells", F.lit(header.index(c))).try_cast("bigint" if c == "app_id" else "string").alias(c)
+                                       for c in columns])
         if name in ("category_rows", "description_rows"):
             table = table.withColumn("overflow", F.lit(None).cast("string"))
         held = commit_table(spark, table.withColumns(arrival) if name == "insight_rows" else table, table_path(target, name))

@@ -9,8 +9,6 @@ import pytest
 from pubrank.operators import current, reports, segments
 from pubrank.operators.portfolio import weight_drift
 from pubrank.plans import jobs
-from pubrank.sources import exports
-from pubrank.sources.csv import MissingColumnError, OverlongRowError
 from pubrank.streaming import jobs as streams
 
 
@@ -54,21 +52,6 @@ def test_weight_drift_matches_respelled_publishers(spark):
     assert {r.weight_before for r in weight_drift(None, after).collect()} == {None}
 
 
-def test_damaged_csv_files(spark, tmp_path):
-    folder = tmp_path / "tags.csv"
-    folder.mkdir()
-    (folder / "a.csv").write_bytes('\ufeffapp_id, tag\r\n1, "two\r\nlines, \\"quoted\\" \\\\"\r\n\r\n2, ""\r\n3, \\N\r\n3,\r\n'.encode())
-    (folder / "b.csv").write_text('\ufeffapp_id, tag\n4, "say ""hi"""\n5, "\\\\N", "beyond"\n6, "' + "x\n" * 50_000 + '"\n')
-    rows, overlong = exports.load_export(spark, str(folder), ("app_id", "tag"))
-    assert sorted((tuple(r.cells) for r in rows.collect()), key=repr) == sorted([
-        ("1", 'two\r\nlines, "quoted" \\'), ("2", ""), ("3", None), ("3", None), ("4", 'say "hi"'), ("6", "x\n" * 50_000)], key=repr)
-    assert [r.cells for r in overlong.collect()] == [["5", "\\N", "beyond"]]
-    with pytest.raises(OverlongRowError):
-        exports.load_export(spark, str(folder), ("app_id", "tag"), on_overlong="fail")
-    with pytest.raises(MissingColumnError):
-        exports.load_export(spark, str(folder), ("app_id", "label"))
-
-
 def test_estimated_silhouette_is_near_the_exact_one(spark, data_root):
     points = jobs._standin_z_points(spark, f"{data_root}/sf0.1").persist()
     exact = dict(map(tuple, segments.silhouette(points).collect()))
