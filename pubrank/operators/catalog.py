@@ -173,13 +173,22 @@ def resolve_company_names(df: DataFrame, columns=("publisher", "developer"),
     return out
 
 
-def apply_resolution(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
-    """Rewrite ``col`` by a (spelling, resolved) mapping. The mapping has one row per
-    distinct spelling, so the join shuffles the wide table once on the spelling (or
-    broadcasts the mapping when Spark's size check allows)."""
-    m = mapping.withColumnRenamed("spelling", "_spelling")
-    joined = df.withColumn("_spelling", company_spelling(col)).join(m, "_spelling", "left")
-    return joined.withColumn(col, F.col("resolved")).drop("_spelling", "resolved")
+def with_resolved_companies(df: DataFrame, columns=("publisher", "developer"), suffixes=presets.COMPANY_SUFFIXES,
+                            key: str = "app_id") -> DataFrame:
+    """``df`` with the company names in ``columns`` rewritten to the most common spelling of each company.
+
+    Names are resolved on the few distinct (app, spelling) pairs and come back by app as one small map, so
+    the wide table is joined by ``key`` alone: no publisher's games meet in one task, and a table clustered by
+    ``key`` is not moved at all."""
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), company_spelling(c).alias("spelling")) for c in columns]))
+    spellings = df.select(key, named.alias("n")).select(key, "n.*").distinct()
+    resolved = spellings.join(resolve_company_names(df, columns, suffixes), ["column_name", "spelling"])
+    entry = F.struct(F.concat_ws(":", "column_name", "spelling"), "resolved")
+    names = resolved.groupBy(F.col(key).alias("_key")).agg(F.map_from_entries(F.collect_list(entry)).alias("_names"))
+    joined = df.join(names, F.col(key) == F.col("_key"), "left")
+    # Rows without an app id have no map.
+    name = lambda c: F.coalesce(F.try_element_at("_names", F.concat(F.lit(f"{c}:"), company_spelling(c))), company_spelling(c))
+    return joined.withColumns({c: name(c) for c in columns}).drop("_key", "_names")
 
 
 # ---------------------------------------------------------------- enriched catalog
@@ -203,10 +212,7 @@ def enrich_app_catalog(combined: DataFrame, rates=presets.EUR_RATES, top_genres:
         "languages": merge_lists("languages_x", "languages_y"),
     })
     top = top_list_items(df, "genres", top_genres)
-    # Both mappings come from the combined rows, before either name is rewritten.
-    df = apply_resolution(df, "publisher", resolve_spellings(combined, "publisher", suffixes))
-    df = apply_resolution(df, "developer", resolve_spellings(combined, "developer", suffixes))
-    df = df.withColumns(kpi_columns())
+    df = with_resolved_companies(df, suffixes=suffixes).withColumns(kpi_columns())
     df = df.withColumn("genre_flags", genre_flags("genres", top))
     rest = [c for c in df.columns if c not in CATALOG_COLUMNS and c != "genre_flags"]
     return df.select(*CATALOG_COLUMNS, *rest, "genre_flags")

@@ -8,7 +8,7 @@ counts (one row) and the top category labels (``top_n`` rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .. import presets
@@ -21,6 +21,16 @@ from ..functions.values import (
     with_listed_price, with_listing_fields,
 )
 
+
+def watched(rows: DataFrame, watch: Observation | None, kept: Column | None, bad_id: Column, **more: Column) -> DataFrame:
+    """``rows``, counted for ``watch`` while a job reads them: all, those it keeps before any grouping, those whose
+    app id is missing or unreadable, and those that meet the conditions in ``more``."""
+    if watch is None:
+        return rows
+    counts = {"bad_id_rows": bad_id, **({} if kept is None else {"rows_kept": kept}), **more}
+    return rows.observe(watch, F.count(F.lit(1)).alias("rows_read"), *[F.count_if(c).alias(name) for name, c in counts.items()])
+
+
 # ---------------------------------------------------------------- listing records
 
 
@@ -61,11 +71,12 @@ def canonical_app_languages(records: DataFrame) -> DataFrame:
     return with_canonical_languages(raw, "_raw").select("record_no", "languages")
 
 
-def clean_app_records(records: DataFrame) -> DataFrame:
+def clean_app_records(records: DataFrame, watch: Observation | None = None) -> DataFrame:
     """One typed row per listing record with a readable id (re-sent copies stay)."""
     rep = repair_wrapped_records(records).select(
         "record_no", "cells", parse_app_id(F.get(F.col("cells"), 0)).alias("app_id"))
-    kept = rep.filter(F.col("app_id").isNotNull())
+    readable = F.col("app_id").isNotNull()
+    kept = watched(rep, watch, readable, ~readable).filter(readable)
     fields = with_listed_price(with_listing_fields(kept))
     typed = fields.select(
         "record_no", "app_id",
@@ -88,12 +99,12 @@ def clean_app_records(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- genres, categories, tags
 
 
-def kept_genre_rows(raw: DataFrame) -> DataFrame:
+def kept_genre_rows(raw: DataFrame, watch: Observation | None = None) -> DataFrame:
     """Genre rows with a readable id and a genre that is not a placeholder."""
     df = raw.select(parse_app_id("app_ref").alias("app_id"), "genre")
-    return df.filter(
-        F.col("app_id").isNotNull() & F.col("genre").isNotNull()
-        & ~strip_ws("genre").isin(list(presets.GENRE_MARKERS)))
+    kept = (F.col("app_id").isNotNull() & F.col("genre").isNotNull()
+            & ~strip_ws("genre").isin(list(presets.GENRE_MARKERS)))
+    return watched(df, watch, kept, F.col("app_id").isNull()).filter(kept)
 
 
 def canonical_genre_pairs(raw: DataFrame, rules=presets.GENRE_RULES) -> DataFrame:
@@ -102,18 +113,19 @@ def canonical_genre_pairs(raw: DataFrame, rules=presets.GENRE_RULES) -> DataFram
     return kept.select("app_id", F.explode(canonical_genres("genre", rules)).alias("genre")).distinct()
 
 
-def clean_genre_rows(raw: DataFrame, rules=presets.GENRE_RULES) -> DataFrame:
+def clean_genre_rows(raw: DataFrame, watch: Observation | None = None, rules=presets.GENRE_RULES) -> DataFrame:
     """One row per app: its sorted distinct canonical genres joined by ', '."""
-    kept = kept_genre_rows(raw)
+    kept = kept_genre_rows(raw, watch)
     tokens = kept.select("app_id", F.explode(canonical_genres("genre", rules)).alias("genre"))
     return tokens.groupBy("app_id").agg(
         F.array_join(F.array_sort(F.collect_set("genre")), ", ").alias("genres"))
 
 
-def translate_categories(raw: DataFrame, synonyms=presets.CATEGORY_SYNONYMS) -> DataFrame:
+def translate_categories(raw: DataFrame, watch: Observation | None = None, synonyms=presets.CATEGORY_SYNONYMS) -> DataFrame:
     """Well-formed category rows with English labels (unknown labels pass through)."""
-    kept = raw.filter(F.col("overflow").isNull() & F.col("app_id").isNotNull() & F.col("category").isNotNull())
-    return kept.select("app_id", translate_value("category", synonyms).alias("category"))
+    kept = F.col("overflow").isNull() & F.col("app_id").isNotNull() & F.col("category").isNotNull()
+    rows = watched(raw, watch, kept, F.col("app_id").isNull(), overlong_rows_set_aside=F.col("overflow").isNotNull())
+    return rows.filter(kept).select("app_id", translate_value("category", synonyms).alias("category"))
 
 
 def top_labels(df: DataFrame, col: str, n: int) -> list[str]:
@@ -123,14 +135,14 @@ def top_labels(df: DataFrame, col: str, n: int) -> list[str]:
     return [r[col] for r in rows]
 
 
-def clean_category_rows(raw: DataFrame, top_n: int = 10, match: str = "exact",
+def clean_category_rows(raw: DataFrame, watch: Observation | None = None, top_n: int = 10, match: str = "exact",
                         synonyms=presets.CATEGORY_SYNONYMS) -> DataFrame:
     """One row per app: 0/1 flags of the ``top_n`` most frequent labels, and the rest.
 
     ``match="substring"`` sets a flag when the label occurs inside any of the app's
     labels (so ``Online Co-op`` also sets ``Co-op``).
     """
-    rows = translate_categories(raw, synonyms)
+    rows = translate_categories(raw, watch, synonyms)
     labels = top_labels(rows, "category", top_n)
     top = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
     # One row per (app, label) with its row count first: an app with very many rows
@@ -154,10 +166,11 @@ def clean_category_rows(raw: DataFrame, top_n: int = 10, match: str = "exact",
     )
 
 
-def clean_tag_rows(raw: DataFrame) -> DataFrame:
+def clean_tag_rows(raw: DataFrame, watch: Observation | None = None) -> DataFrame:
     """Per app, the number of rows with a non-empty tag (repeats included)."""
     present = F.col("tag").isNotNull() & (F.col("tag") != "")
-    return raw.filter(F.col("app_id").isNotNull()).groupBy("app_id").agg(
+    has_id = F.col("app_id").isNotNull()
+    return watched(raw, watch, has_id, ~has_id).filter(has_id).groupBy("app_id").agg(
         F.count(F.when(present, 1)).alias("tag_count"))
 
 
@@ -170,15 +183,18 @@ def presence_flag(c: str) -> F.Column:
     return F.when(gone, 0).otherwise(1)
 
 
-def clean_description_rows(raw: DataFrame) -> DataFrame:
+def clean_description_rows(raw: DataFrame, watch: Observation | None = None) -> DataFrame:
     """Distinct (app_id, summary, extensive, about) presence flags of well-formed rows."""
-    df = raw.filter(F.col("overflow").isNull()).select(
+    df = raw.select(
         parse_app_id("app_ref").alias("app_id"),
         presence_flag("summary").alias("summary"),
         presence_flag("extensive").alias("extensive"),
         presence_flag("about").alias("about"),
+        F.col("overflow").isNotNull().alias("overlong"),
     )
-    return df.filter(F.col("app_id").isNotNull()).distinct()
+    kept = ~F.col("overlong") & F.col("app_id").isNotNull()
+    df = watched(df, watch, kept, F.col("app_id").isNull(), overlong_rows_set_aside=F.col("overlong"))
+    return df.filter(kept).drop("overlong").distinct()
 
 
 def count_list_items(c: str) -> F.Column:
@@ -190,8 +206,8 @@ def count_list_items(c: str) -> F.Column:
 PROMO_COLUMNS = ("header_image", "background", "screenshots", "movies")
 
 
-def clean_promo_rows(raw: DataFrame, columns=PROMO_COLUMNS) -> DataFrame:
-    return raw.select("app_id", *[count_list_items(c).alias(c) for c in columns])
+def clean_promo_rows(raw: DataFrame, watch: Observation | None = None, columns=PROMO_COLUMNS) -> DataFrame:
+    return watched(raw, watch, F.lit(True), F.col("app_id").isNull()).select("app_id", *[count_list_items(c).alias(c) for c in columns])
 
 
 def quarantine_overlong_rows(categories: DataFrame, descriptions: DataFrame) -> DataFrame:
@@ -233,13 +249,15 @@ def review_records_with_status(raw: DataFrame, header: tuple[int, list[str]] | N
     return df.withColumn("status", status)
 
 
-def conform_review_records(raw: DataFrame, header: tuple[int, list[str]] | None = None) -> DataFrame:
+def conform_review_records(raw: DataFrame, header: tuple[int, list[str]] | None = None,
+                           watch: Observation | None = None) -> DataFrame:
     """Fit review records to the header: drop blank, header-like and bad-id records,
     pad with '' or cut to the header width; cells other than the id are kept as text."""
     header = header or review_header(raw)
     names = header[1]
     width = len(names)
-    df = review_records_with_status(raw, header).filter(F.col("status") == "kept")
+    kept, bad_id = F.col("status") == "kept", F.col("status") == "bad_id"
+    df = watched(review_records_with_status(raw, header), watch, kept, bad_id).filter(kept)
     fitted = F.concat(F.slice("cells", 1, width),
                       F.array_repeat(F.lit(""), F.greatest(F.lit(width) - F.size("cells"), F.lit(0))))
     df = df.select("record_no", fitted.alias("cells"))
@@ -277,8 +295,8 @@ def classify_review_text(typed: DataFrame, col: str = "reviews", lexicons=preset
     return typed.select("record_no", lexicon_flag(col, lexicons).alias("flag"))
 
 
-def clean_review_rows(raw: DataFrame) -> DataFrame:
-    typed = infer_review_column_types(conform_review_records(raw))
+def clean_review_rows(raw: DataFrame, watch: Observation | None = None) -> DataFrame:
+    typed = infer_review_column_types(conform_review_records(raw, watch=watch))
     return typed.withColumn("flag", lexicon_flag("reviews"))
 
 
@@ -287,11 +305,12 @@ def clean_review_rows(raw: DataFrame) -> DataFrame:
 INSIGHT_COUNTS = ("concurrent_users_yesterday", "average_forever", "average_2weeks", "median_forever", "median_2weeks")
 
 
-def insight_keyed_rows(raw: DataFrame, markers=presets.INSIGHT_MARKERS) -> DataFrame:
+def insight_keyed_rows(raw: DataFrame, markers=presets.INSIGHT_MARKERS, watch: Observation | None = None) -> DataFrame:
     """Markers to NULL in the text columns; drop rows without id or without both names."""
     df = raw.withColumns({c: nullify(c, markers) for c in presets.INSIGHT_TEXT_COLUMNS})
-    return df.filter(F.col("app_id").isNotNull()).filter(
-        F.col("developer").isNotNull() | F.col("publisher").isNotNull())
+    has_id, has_name = F.col("app_id").isNotNull(), F.col("developer").isNotNull() | F.col("publisher").isNotNull()
+    df = watched(df, watch, None, ~has_id, dropped_no_names=has_id & ~has_name, named_rows=has_id & F.col("publisher").isNotNull())
+    return df.filter(has_id & has_name)
 
 
 def developer_publisher_mode(keyed: DataFrame) -> DataFrame:
@@ -318,8 +337,8 @@ def impute_publishers(keyed: DataFrame) -> DataFrame:
     return has.unionByName(need)
 
 
-def clean_insight_rows(raw: DataFrame) -> DataFrame:
-    df = impute_publishers(insight_keyed_rows(raw))
+def clean_insight_rows(raw: DataFrame, watch: Observation | None = None) -> DataFrame:
+    df = impute_publishers(insight_keyed_rows(raw, watch=watch))
     owners = split_range("owners_range")
     return df.select(
         "app_id", "developer", "publisher",

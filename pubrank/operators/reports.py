@@ -85,78 +85,17 @@ def late_arrival_audit(batches: dict[str, tuple[DataFrame, object]]) -> DataFram
     return out
 
 
-def audit_table(name: str, raw: DataFrame) -> DataFrame:
-    """One row (table_name, rows_read, rows_kept, bad_id_rows) for one raw export:
-    rows read (reviews without the header record), rows its cleaning job keeps
-    before any grouping, and rows whose app id is missing or unreadable."""
-    from .cleaning import clean_insight_rows, review_records_with_status
-
-    def summary(df, kept, bad):
-        return df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(kept).alias("rows_kept"),
-                      F.count_if(bad).alias("bad_id_rows")).select(F.lit(name).alias("table_name"), "*")
-
-    if name == "app_records":
-        app = parse_app_id(F.get(F.col("cells"), 0))
-        return summary(repair_wrapped_records(raw), app.isNotNull(), app.isNull())
-    if name == "genre_rows":
-        app = parse_app_id("app_ref")
-        kept = app.isNotNull() & F.col("genre").isNotNull() & ~strip_ws("genre").isin(list(presets.GENRE_MARKERS))
-        return summary(raw, kept, app.isNull())
-    if name == "category_rows":
-        kept = F.col("overflow").isNull() & F.col("app_id").isNotNull() & F.col("category").isNotNull()
-        return summary(raw, kept, F.col("app_id").isNull())
-    if name == "description_rows":
-        app = parse_app_id("app_ref")
-        return summary(raw, F.col("overflow").isNull() & app.isNotNull(), app.isNull())
-    if name in ("tag_rows", "promo_rows"):
-        kept = F.col("app_id").isNotNull() if name == "tag_rows" else F.lit(True)
-        return summary(raw, kept, F.col("app_id").isNull())
-    if name == "review_rows":
-        status = F.col("status")
-        return summary(review_records_with_status(raw), status == "kept", status == "bad_id")
-    if name == "insight_rows":
-        # Rows read and bad ids come from the raw rows, kept rows from the cleaned
-        # ones; the two one-row counts are added up by table name.
-        read = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.lit(0).cast("bigint").alias("rows_kept"),
-                       F.count_if(F.col("app_id").isNull()).alias("bad_id_rows"))
-        kept = clean_insight_rows(raw).agg(F.lit(0).cast("bigint").alias("rows_read"),
-                                           F.count(F.lit(1)).alias("rows_kept"),
-                                           F.lit(0).cast("bigint").alias("bad_id_rows"))
-        return read.unionByName(kept).agg(*[F.sum(c).cast("bigint").alias(c)
-                                            for c in ("rows_read", "rows_kept", "bad_id_rows")]).select(
-            F.lit(name).alias("table_name"), "*")
-    raise KeyError(name)
-
-
-def cleaning_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame], counts: dict[str, dict]) -> dict:
-    """Per raw export: its counts (rows read, kept, with an unreadable id) and the
-    figures its cleaning job reports: distinct genres and dropped genre rows,
-    over-long category and description rows set aside, the review columns detected
-    with their types, and insight rows dropped per rule with the publishers filled
-    from the developer. Figures come from the written cleaned tables where they can,
-    so only light passes (one or two columns) go back to the raw exports."""
-    from . import cleaning as K
-
-    one = lambda df, *aggs: df.agg(*aggs).first().asDict()
-    out = {name: dict(c) for name, c in counts.items()}
-    for name, row in out.items():
-        row.pop("table_name", None)
-        row["rows_dropped"] = row["rows_read"] - row["rows_kept"]
+def cleaning_figures(counts: dict[str, dict[str, int]], cleaned: dict[str, DataFrame]) -> dict[str, dict]:
+    """Per raw export, what its cleaning did: the counts taken while it ran, rows dropped, distinct genres, the
+    review columns with their types, and insight rows dropped per rule with the publishers filled from the developer."""
+    out = {name: {**c, "rows_dropped": c["rows_read"] - c["rows_kept"]} for name, c in counts.items()}
     genres = cleaned["genres_clean"].select(F.explode(split_list("genres")).alias("g"))
-    out["genre_rows"].update(one(genres, F.count_distinct("g").alias("distinct_genres")))
-    for name in ("category_rows", "description_rows"):
-        out[name].update(one(raw[name], F.count_if(F.col("overflow").isNotNull()).alias("overlong_rows_set_aside")))
+    out["genre_rows"]["distinct_genres"] = genres.agg(F.count_distinct("g")).first()[0]
     out["review_rows"]["columns"] = {c: t for c, t in cleaned["reviews_clean"].dtypes if c not in ("record_no", "flag")}
-    ins = raw["insight_rows"].select(
-        "app_id", *[K.nullify(c, presets.INSIGHT_MARKERS).alias(c) for c in ("developer", "publisher")])
-    has_id = F.col("app_id").isNotNull()
-    has_name = F.col("developer").isNotNull() | F.col("publisher").isNotNull()
-    rules = one(ins, F.count_if(has_id & ~has_name).alias("dropped_no_names"),
-                F.count_if(has_id & has_name).alias("keyed"))
-    filled = one(K.developer_publisher_mode(ins.filter(has_id & has_name)), F.sum("filled").alias("f"))["f"] or 0
-    out["insight_rows"].update({
-        "dropped_no_id": out["insight_rows"]["bad_id_rows"], "dropped_no_names": rules["dropped_no_names"],
-        "publishers_filled": filled, "dropped_no_publisher": rules["keyed"] - out["insight_rows"]["rows_kept"]})
+    insights = out["insight_rows"]
+    insights["dropped_no_id"] = insights["bad_id_rows"]
+    insights["dropped_no_publisher"] = insights["rows_dropped"] - insights["bad_id_rows"] - insights["dropped_no_names"]
+    insights["publishers_filled"] = insights["rows_kept"] - insights.pop("named_rows")
     return out
 
 

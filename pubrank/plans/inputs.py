@@ -6,15 +6,16 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import pathlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from .. import presets
 from ..operators import catalog as C
 from ..operators import cleaning as K
 from ..operators import segments as S
-from ..sources.tables import read_raw, table_path
+from ..sources.tables import Clustering, read_raw, table_path
 from .stages import run_folder, stage
 
 RAW_TABLES = ("app_records", "genre_rows", "category_rows", "tag_rows", "description_rows", "promo_rows",
@@ -55,18 +56,26 @@ def _code_version() -> str:
     return h.hexdigest()[:12]
 
 
-def input_version(spark: SparkSession, data_dir: str) -> str:
+# Stages with a row or more per app lie clustered by app id, one bucket for so many bytes of raw exports.
+BUCKET_BYTES = 128 << 20
+LEAST_BUCKETS = 8
+BY_APP = (*CLEAN_STAGES, "combined", "combined_clean")
+
+
+def input_version(spark: SparkSession, data_dir: str) -> tuple[str, int]:
     """Digest of the raw exports (path, total size, number of files and modification time of each
-    table) and of the code: stage tables are reused only for the same input and code."""
+    table) and of the code, as stage tables are reused only for the same input and code; and the bytes of
+    the exports."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [_code_version()]
+    parts, total = [_code_version()], 0
     for name in RAW_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
         fs = p.getFileSystem(conf)
         held = fs.getContentSummary(p)
+        total += held.getLength()
         parts.append(f"{p}:{held.getLength()}:{held.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16], total
 
 
 class Refresh:
@@ -83,7 +92,9 @@ class Refresh:
         self.spark = spark
         self.data_dir = data_dir
         self.last_batch = last_batch
-        run = run_id or input_version(spark, data_dir)
+        version, size = input_version(spark, data_dir)
+        run = run_id or version
+        self.by_app = Clustering("app_id", max(LEAST_BUCKETS, -(-size // BUCKET_BYTES)))
         self.folder = run_folder(spark, "catalog_refresh", data_dir, run if last_batch is None else f"{run}-{last_batch}")
 
     def raw(self, name: str) -> DataFrame:
@@ -91,12 +102,29 @@ class Refresh:
         return df if self.last_batch is None or name not in BATCHED else df.where(df.batch_no <= self.last_batch)
 
     def table(self, name: str) -> DataFrame:
-        return stage(self.spark, self.folder, name, lambda: self._build(name))
+        if name in CLEAN_STAGES:
+            return self._cleaned(name)
+        return stage(self.spark, self.folder, name, lambda: self._build(name), self.by_app if name in BY_APP else None)
+
+    def _cleaned(self, name: str) -> DataFrame:
+        """A cleaned table. Its export is counted while it is read for the stage; the counts are stored before the
+        stage is complete, so a complete stage always has them."""
+        source, job = CLEAN_STAGES[name]
+        watch = Observation(name)
+
+        def store_counts(written: str) -> None:
+            rows = self.spark.read.parquet(written).count()
+            counts = json.dumps({"rows_kept": rows} | watch.get, sort_keys=True)
+            stage(self.spark, self.folder, f"{name}_counts", lambda: self.spark.createDataFrame([(counts,)], "counts string"))
+
+        return stage(self.spark, self.folder, name, lambda: job(self.raw(source), watch), self.by_app, store_counts)
+
+    def counts(self, name: str) -> dict[str, int]:
+        """Of the export behind the cleaned table ``name``: rows_read, rows_kept, bad_id_rows and what else its cleaning counts."""
+        self.table(name)
+        return json.loads(self.spark.read.parquet(f"{self.folder}/{name}_counts").first()["counts"])
 
     def _build(self, name: str) -> DataFrame:
-        if name in CLEAN_STAGES:
-            source, job = CLEAN_STAGES[name]
-            return job(self.raw(source))
         if name == "quarantine":
             return K.quarantine_overlong_rows(raw(self.spark, self.data_dir, "category_rows"),
                                               raw(self.spark, self.data_dir, "description_rows"))

@@ -36,12 +36,9 @@ log = logging.getLogger("pubrank")
 
 
 def _cleaning_stage(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A cleaned table, written once per input version as a stage of the refresh, with the
-    numbers of rows read, kept and without a readable id beside it."""
+    """A cleaned table, written once per input version as a stage of the refresh; logs what the cleaning counted."""
     refresh = I.Refresh(spark, data_dir)
-    source = I.CLEAN_STAGES[name][0]
-    counts = stage(spark, refresh.folder, f"{name}_counts", lambda: R.audit_table(source, refresh.raw(source)))
-    log.info("%s: %s", name, counts.first())
+    log.info("%s: %s", name, refresh.counts(name))
     return refresh.table(name)
 
 
@@ -434,7 +431,7 @@ def current_app_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         return N.join_newest(listings, *[refresh.table(f"{name}_clean") for name in ("genres", "insights", "reviews")])
 
     apps = stage(spark, refresh.folder, "current_apps_as_typed", joined)
-    return stage(spark, refresh.folder, "current_apps", lambda: N.with_resolved_companies(apps))
+    return stage(spark, refresh.folder, "current_apps", lambda: C.with_resolved_companies(apps))
 
 
 def genre_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,23 +471,24 @@ def catalog_refresh(spark: SparkSession, data_dir: str, run_id: str | None = Non
     """Run every cleaning stage from the raw exports to the enriched catalog.
 
     Input columns are validated first. Each stage (eight cleaned tables, the
-    quarantined over-long rows, the cleaning audit, the combined and the enriched
-    table) is written once under the run folder; a rerun with the same ``run_id`` (by
+    quarantined over-long rows, the rows without a readable id, the cleaning audit, the combined
+    and the enriched table) is written once under the run folder; a rerun with the same ``run_id`` (by
     default the input and code version) reads the completed stages and redoes only
     missing or interrupted ones. Downstream stages read the written upstream tables.
     """
     from ..sources.tables import validate_inputs
     validate_inputs(spark, data_dir)
     refresh = I.Refresh(spark, data_dir, run_id)
-    raw = I.raw_tables(spark, data_dir)
     cleaned = {name: refresh.table(name) for name in I.CLEAN_STAGES}
+    counts = {I.CLEAN_STAGES[name][0]: refresh.counts(name) for name in I.CLEAN_STAGES}
     refresh.table("quarantine")
-    stage(spark, refresh.folder, "unreadable_ids", lambda: R.unreadable_id_rows(raw))
-    audit = stage(spark, refresh.folder, "cleaning_audit", lambda: cleaning_audit_of(raw))
+    unreadable = {name: refresh.raw(name) for name, c in counts.items() if c["bad_id_rows"]}
+    if unreadable:
+        stage(spark, refresh.folder, "unreadable_ids", lambda: R.unreadable_id_rows(unreadable))
+    _audit(refresh)
     report = f"{refresh.folder}/cleaning_report"
     if not is_complete(spark, report):
-        counts = {r["table_name"]: r.asDict() for r in audit.collect()}
-        figures = R.cleaning_report(raw, cleaned, counts)
+        figures = R.cleaning_figures(counts, cleaned)
         for name, row in sorted(figures.items()):
             log.info("%s: %s", name, row)
         write_stats(spark, spark.createDataFrame([(json.dumps(figures, sort_keys=True),)], "report string"), report)
@@ -505,17 +503,16 @@ def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.catalog_null_profile(I.combined(spark, data_dir))
 
 
-def cleaning_audit_of(raw: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rows_read, rows_kept, bad_id_rows) per raw export."""
-    out = None
-    for name, df in raw.items():
-        row = R.audit_table(name, df)
-        out = row if out is None else out.unionByName(row)
-    return out
+def _audit(refresh: I.Refresh) -> DataFrame:
+    counts = {source: refresh.counts(name) for name, (source, _) in I.CLEAN_STAGES.items()}
+    rows = [(source, c["rows_read"], c["rows_kept"], c["bad_id_rows"]) for source, c in counts.items()]
+    return stage(refresh.spark, refresh.folder, "cleaning_audit", lambda: refresh.spark.createDataFrame(
+        rows, "table_name string, rows_read long, rows_kept long, bad_id_rows long"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning_audit_of(I.raw_tables(spark, data_dir))
+    """(table_name, rows_read, rows_kept, bad_id_rows) per raw export, as counted while it was cleaned; writes the audit."""
+    return _audit(I.Refresh(spark, data_dir))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:

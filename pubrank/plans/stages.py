@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import commit_table, input_fingerprint, is_complete, work_dir
+from ..sources.tables import Clustering, commit_table, input_fingerprint, is_complete, read_clustered, work_dir
 
 log = logging.getLogger("pubrank")
 
@@ -29,14 +29,16 @@ def run_folder(spark: SparkSession, job: str, data_dir: str, run_id: str | None
     return work_dir(spark, "pubrank", job, input_fingerprint(data_dir, rid))
 
 
-def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame],
+          by: Clustering | None = None, when_written: Callable[[str], object] | None = None) -> DataFrame:
     """Return the stage ``name`` under ``folder``, computing and writing it only when no
     complete copy exists. The write is committed by renaming a fresh folder into
-    place, so a reader never sees a half-written stage."""
+    place, so a reader never sees a half-written stage. With ``by`` its rows are clustered;
+    ``when_written`` is called with the written folder before anyone sees the stage."""
     path = f"{folder}/{name}"
     if is_complete(spark, path):
         log.info("stage %s already complete at %s", name, path)
-        return spark.read.parquet(path)
-    held = commit_table(spark, build(), path)
-    log.info("stage %s written to %s", name, held)
-    return spark.read.parquet(held)
+    else:
+        path = commit_table(spark, build(), path, by=by, when_written=when_written)
+        log.info("stage %s written to %s", name, path)
+    return read_clustered(spark, path, by) if by else spark.read.parquet(path)

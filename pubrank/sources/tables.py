@@ -12,6 +12,8 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,8 +85,6 @@ def input_fingerprint(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
 
 
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark write (a ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
@@ -93,6 +93,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+class Clustering(NamedTuple):
+    """Rows with equal ``key`` lie in one of ``buckets`` parts, the same one in every table with this clustering,
+    so Spark joins and groups such tables by key without moving their rows."""
+
+    key: str
+    buckets: int
+
+
+def write_clustered(df: DataFrame, path: str, by: Clustering) -> None:
+    name = f"writing_{uuid.uuid4().hex}"
+    parts = df.repartition(by.buckets, by.key)
+    parts.write.bucketBy(by.buckets, by.key).sortBy(by.key).option("path", path).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")  # the files stay, as the table names their folder itself
+
+
+def read_clustered(spark: SparkSession, path: str, by: Clustering) -> DataFrame:
+    """A table written by ``write_clustered``; the session's catalog learns how its rows lie."""
+    name = f"clustered_{hashlib.sha1(path.encode()).hexdigest()}"
+    columns = spark.read.parquet(path)._jdf.schema().toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"CLUSTERED BY ({by.key}) SORTED BY ({by.key}) INTO {by.buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write a stage table. CSV gets a header (also when empty) and plain UTF-8."""
     w = df.write.mode(mode).format(fmt)
@@ -108,8 +132,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def commit_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
-                 single_file: bool = False) -> str:
-    """Write ``df`` to a fresh sibling folder and rename it to ``path``.
+                 single_file: bool = False, by: Clustering | None = None,
+                 when_written: Callable[[str], object] | None = None) -> str:
+    """Write ``df`` to a fresh sibling folder, call ``when_written`` with it and rename it to ``path``.
 
     Readers never see a half-written table, and nothing already at ``path`` is
     touched: when another writer committed first, this call's own folder is removed
@@ -117,7 +142,12 @@ def commit_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parq
     """
     parent, name = path.rstrip("/").rsplit("/", 1)
     tmp = f"{parent}/_writing-{name}-{uuid.uuid4().hex[:12]}"
-    write_table(df.coalesce(1) if single_file else df, tmp, fmt)
+    if by:
+        write_clustered(df, tmp, by)
+    else:
+        write_table(df.coalesce(1) if single_file else df, tmp, fmt)
+    if when_written:
+        when_written(tmp)
     src, fs = _fs(spark, tmp)
     dst, _ = _fs(spark, path)
     # A rename onto an existing folder would nest the folder inside it, so only rename

@@ -7,9 +7,9 @@ import inspect
 
 import pytest
 
-from pubrank.plans import jobs
+from pubrank.plans import inputs, jobs
 
-SKIP = {"catalog_refresh", "cleaning_audit_of", "elbow_sse_table"}
+SKIP = {"catalog_refresh", "elbow_sse_table"}
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in SKIP
               and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"])
@@ -33,3 +33,23 @@ def test_scan_pruning_and_pushdown(spark, small_dir):
     assert "ReadSchema: struct<tag:string>" in plan
     plan = plan_of(jobs.split_owner_ranges(spark, small_dir))
     assert "ReadSchema: struct<app_id:bigint,owners_range:string>" in plan
+
+
+def test_wide_table_is_not_moved(spark, small_dir):
+    refresh = inputs.Refresh(spark, small_dir)
+    refresh.table("combined_clean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        # All cleaned tables lie clustered by app: the seven joins move no rows.
+        assert "Exchange" not in plan_of(refresh._build("combined"))
+        # Company names move as (app, spelling) pairs only, never with the rest of a game's row.
+        plan = plan_of(refresh._build("combined_clean"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    wide = [line for line in plan.splitlines() if "record_no" in line and "FileScan" in line]
+    assert len(wide) == 1 and "Bucketed: true" in wide[0]
+    # Between the wide scan and the join that brings the names nothing but sorts and projections may stand.
+    above = plan[:plan.index(wide[0])].splitlines()
+    join = max(i for i, line in enumerate(above) if "SortMergeJoin" in line)
+    assert "app_id" in above[join] and not [line for line in above[join:] if "Exchange" in line]
