@@ -11,6 +11,7 @@ the data.
 
 from __future__ import annotations
 
+import functools
 import json
 import logging
 import math
@@ -33,8 +34,6 @@ W3 = ("w1", "w2", "w3")
 Z3 = ("z1", "z2", "z3")
 
 
-
-
 def model_points(rollup: DataFrame, models=presets.MODELS) -> DataFrame:
     """Long table: (publisher, model, m, k, vote_weight, f1..f3, w1..w3, num_games).
 
@@ -221,27 +220,28 @@ def silhouette(points: DataFrame, block_size: int = 1024, seed: int = 42) -> Dat
         "model", F.when(F.col("n_clusters") > 1, F.col("silhouette")).alias("silhouette"))
 
 
-def approx_silhouette(points: DataFrame, bins: int = 12) -> DataFrame:
+def approx_silhouette(points: DataFrame, cells: int = 12**3, axes: Sequence[str] = Z3) -> DataFrame:
     """(model, silhouette) with every point scored against weighted centres instead of all points.
 
-    Quantiles cut each cluster into at most ``bins`` slices per axis; the points of a cell are
-    replaced by their mean, weighted by their number. A cluster has ``bins`` ** 3 centres at most,
-    so the work grows with the points and the broadcast table does not."""
+    Quantiles cut each cluster into slices along each of the ``axes``; the points of a cell are
+    replaced by their mean, weighted by their number. A cluster has ``cells`` centres at most (but two slices per
+    axis), so the work grows with the points and the broadcast table does not."""
+    bins = max(2, int(cells ** (1 / len(axes)) + 1e-9))
     shares = [i / bins for i in range(1, bins)]
-    cuts = points.groupBy("model", "cluster").agg(*[F.percentile_approx(z, shares).alias(f"_{z}") for z in Z3])
+    cuts = points.groupBy("model", "cluster").agg(*[F.percentile_approx(z, shares).alias(f"_{z}") for z in axes])
     cut = points.join(F.broadcast(cuts), ["model", "cluster"])
 
     def slice_of(z: str) -> Column:
         return F.size(F.filter(f"_{z}", lambda q: q < F.col(z))).alias(f"_at_{z}")
 
-    centres = cut.groupBy("model", "cluster", *map(slice_of, Z3)).agg(F.count(F.lit(1)).alias("n"), *[F.avg(z).alias(z) for z in Z3])
+    centres = cut.groupBy("model", "cluster", *map(slice_of, axes)).agg(F.count(F.lit(1)).alias("n"), *[F.avg(z).alias(z) for z in axes])
     clusters = centres.groupBy("model", "cluster").agg(
-        F.sum("n").alias("size"), F.collect_list(F.struct("n", *Z3)).alias("centres")).groupBy("model").agg(
+        F.sum("n").alias("size"), F.collect_list(F.struct("n", *axes)).alias("centres")).groupBy("model").agg(
         F.collect_list(F.struct("cluster", "size", "centres")).alias("clusters"))
 
     def total_distance(c: Column) -> Column:
         return F.aggregate(c["centres"], F.lit(0.0), lambda acc, t: acc + t["n"] * F.sqrt(
-            sum(((t[z] - F.col(z)) ** 2 for z in Z3), F.lit(0.0))))
+            sum(((t[z] - F.col(z)) ** 2 for z in axes), F.lit(0.0))))
 
     far = points.join(F.broadcast(clusters), "model").select("model", "cluster", F.transform("clusters", lambda c: F.struct(
         c["cluster"].alias("cluster"), c["size"].alias("size"), total_distance(c).alias("total"))).alias("far"))
@@ -394,17 +394,6 @@ def kmeans_segments(points: DataFrame, models=presets.MODELS, seed: int = 42, re
     return labels_for(points.select("model", "publisher", *Z3), fits, {m.name: i for i, m in enumerate(models)})
 
 
-def elbow_table(points: DataFrame, models=presets.MODELS, k_max: int = 10, seed: int = 42,
-                restarts: int = 10, max_rounds: int = 300) -> DataFrame:
-    """(model, k, sse) for k = 1..k_max: the lowest squared error over ``restarts`` starts;
-    k = 1 is the squared distance to the mean."""
-    rows = []
-    for m in models:
-        best = best_centres(points.where(F.col("model") == m.name), Z3, range(1, k_max + 1), restarts, seed, max_rounds)
-        rows += [(m.name, k, float(cost)) for k, (cost, centres) in sorted(best.items()) if centres]
-    return points.sparkSession.createDataFrame(rows, "model string, k int, sse double")
-
-
 AGGREGATES = {"sum": F.sum, "mean": F.avg, "median": F.median, "min": F.min, "max": F.max}
 
 
@@ -414,13 +403,9 @@ def rollup_by_settings(catalog: DataFrame, features=presets.SEGMENT_FEATURES) ->
         AGGREGATES[how](F.coalesce(F.col(f).cast("double"), F.lit(0.0))).alias(f) for f, how, _ in features])
 
 
-def segment_by_settings(rollup: DataFrame, features=presets.SEGMENT_FEATURES, k: int = 4, best: int = 2,
-                        restarts: int = 10, seed: int = 42) -> DataFrame:
-    """``rollup`` with cluster, score and is_best: k-means on the z-scores of the features.
-
-    A cluster's score is the weighted sum of its mean features, min-max scaled over the
-    clusters; the ``best`` highest scores are marked, ties by the smaller cluster number."""
-    names = [f for f, _, _ in features]
+def _segments(rollup: DataFrame, weights: dict[str, float], k: int, best: int, restarts: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """``rollup`` with cluster, score, is_best and the z-score of each feature, and the names of these z columns."""
+    names = list(weights)
     stats = rollup.agg(*[F.avg(f) for f in names], *[F.stddev_pop(f) for f in names]).first()
     scaled = [f"_z{i}" for i in range(len(names))]
     points = rollup.withColumns({
@@ -429,18 +414,80 @@ def segment_by_settings(rollup: DataFrame, features=presets.SEGMENT_FEATURES, k:
     centres = sorted(best_centres(points, scaled, [k], restarts, seed)[k][1])
     near = [F.struct(sum(((F.col(z) - F.lit(v)) ** 2 for z, v in zip(scaled, c)), F.lit(0.0)).alias("d"), F.lit(i).alias("i"))
             for i, c in enumerate(centres)]
-    labelled = points.withColumn("cluster", F.array_min(F.array(*near))["i"] if near else F.lit(None).cast("int")).drop(*scaled)
+    labelled = points.withColumn("cluster", F.array_min(F.array(*near))["i"] if near else F.lit(None).cast("int"))
 
     means = [r.asDict() for r in labelled.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in names]).collect()]
     scores = dict.fromkeys((r["cluster"] for r in means), 0.0)
-    for f, _, weight in features:
+    for f, weight in weights.items():
         low, high = min((r[f] for r in means), default=0.0), max((r[f] for r in means), default=0.0)
         for r in means:
             scores[r["cluster"]] += weight * (r[f] - low) / (high - low) if high > low else 0.0
     order = sorted(scores, key=lambda c: (-round(scores[c], 9), c))
     table = rollup.sparkSession.createDataFrame([(c, float(scores[c]), c in order[:best]) for c in order],
                                                 "cluster int, score double, is_best boolean")
-    return labelled.join(F.broadcast(table), "cluster").select("publisher", *names, "cluster", "score", "is_best")
+    return labelled.join(F.broadcast(table), "cluster"), scaled
+
+
+def segment_by_settings(rollup: DataFrame, features=presets.SEGMENT_FEATURES, k: int = 4, best: int = 2,
+                        restarts: int = 10, seed: int = 42) -> DataFrame:
+    """``rollup`` with cluster, score and is_best: k-means on the z-scores of the features.
+
+    A cluster's score is the weighted sum of its mean features, min-max scaled over the
+    clusters; the ``best`` highest scores are marked, ties by the smaller cluster number."""
+    weights = {f: weight for f, _, weight in features}
+    return _segments(rollup, weights, k, best, restarts, seed)[0].select("publisher", *weights, "cluster", "score", "is_best")
+
+
+def own_model_votes(rollup: DataFrame, models: Sequence[presets.OwnModel], restarts: int = 10,
+                    seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The votes of the caller's own models, each model's clusters, and each model's silhouette.
+
+    Votes have a row per publisher: cluster_<model>, is_best_<model>, votes and weighted_votes. Clusters have model, cluster,
+    publishers, score, is_best and means, a map of mean features. Each model is fitted on its own features."""
+    labels, clusters, silhouettes = [], [], []
+    for m in models:
+        points, axes = _segments(rollup, m.weights, m.k, m.best, restarts, seed)
+        points = points.withColumn("model", F.lit(m.name))
+        labels.append(points.select("publisher", "model", "cluster", "is_best"))
+        means = F.create_map(*[x for f in m.weights for x in (F.lit(f), F.avg(f))])
+        clusters.append(points.groupBy("model", "cluster", "score", "is_best").agg(F.count("*").alias("publishers"), means.alias("means")))
+        silhouettes.append(approx_silhouette(points, axes=axes))
+    labelled = functools.reduce(DataFrame.union, labels)
+    of = lambda m, column: F.max(F.when(F.col("model") == m.name, F.col(column))).alias(f"{column}_{m.name}")
+    votes = labelled.groupBy("publisher").agg(*[of(m, "cluster") for m in models], *[of(m, "is_best") for m in models])
+    flags = [(F.col(f"is_best_{m.name}").cast("int"), m.vote_weight) for m in models]
+    votes = votes.withColumns({"votes": sum((f for f, _ in flags), F.lit(0)),
+                               "weighted_votes": F.round(sum((f * F.lit(float(w)) for f, w in flags), F.lit(0.0)), 9)})
+    return votes, functools.reduce(DataFrame.union, clusters), functools.reduce(DataFrame.union, silhouettes)
+
+
+def segment_fits(points: DataFrame, models=presets.MODELS, k_max: int = 10, seed: int = 42,
+                 restarts: int = 10, max_rounds: int = 300) -> DataFrame:
+    """(model, k, sse, centres) for k = 1..k_max: the k-means fit with the lowest squared error over ``restarts`` starts;
+    k = 1 is the squared distance to the mean."""
+    rows = []
+    for m in models:
+        best = best_centres(points.where(F.col("model") == m.name), Z3, range(1, k_max + 1), restarts, seed, max_rounds)
+        rows += [(m.name, k, float(cost), sorted(centres)) for k, (cost, centres) in sorted(best.items()) if centres]
+    return points.sparkSession.createDataFrame(rows, "model string, k int, sse double, centres array<array<double>>")
+
+
+def compare_segment_counts(points: DataFrame, fits: DataFrame) -> DataFrame:
+    """The clusters of every fit with two or more, each with size and centre, and the fit's squared error and silhouette.
+
+    ``recommended`` marks the k with the model's highest silhouette, ties to the smaller k. The silhouette is the estimate of
+    ``approx_silhouette``. ``fits`` holds one row per model and k."""
+    labelled = points.select("model", "publisher", *Z3).join(F.broadcast(fits.where("k > 1").select("model", "k", "centres")), "model")
+    labelled = labelled.withColumn("cluster", _nearest_of("centres")["i"]).drop("centres")
+    clusters = labelled.groupBy("model", "k", "cluster").agg(
+        F.count("*").alias("publishers"), *[F.avg(z).alias(f"f{i}_center") for i, z in enumerate(Z3, 1)],
+        (F.count("*") * sum((F.var_pop(z) for z in Z3), F.lit(0.0))).alias("_error"))
+    each = labelled.withColumn("model", F.struct("model", "k"))
+    scores = approx_silhouette(each).select("model.model", "model.k", "silhouette")
+    best = scores.where("silhouette is not null").groupBy("model").agg(F.max_by("k", F.struct("silhouette", -F.col("k"))).alias("_best"))
+    errors = clusters.groupBy("model", "k").agg(F.sum("_error").alias("sse"))
+    return clusters.drop("_error").join(errors.join(scores, ["model", "k"]).join(best, "model", "left"), ["model", "k"]).select(
+        *clusters.columns[:-1], "sse", "silhouette", F.coalesce(F.col("k") == F.col("_best"), F.lit(False)).alias("recommended"))
 
 
 def refine_clusters(points: DataFrame, max_rounds: int = 100) -> DataFrame:

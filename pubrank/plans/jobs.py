@@ -26,6 +26,7 @@ from ..operators import history as H
 from ..operators import portfolio as P
 from ..operators import reports as R
 from ..operators import segments as S
+from ..operators.numbering import numbered
 from . import inputs as I
 from ..sources.csv import scan_csv
 from ..sources.tables import input_fingerprint, is_complete, table_path, write_stats
@@ -323,9 +324,36 @@ def kmeans_publisher_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.kmeans_segments(pts)
 
 
+def _segment_fits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Standardized publisher points and the best fit per model and number of segments, fitted once per input version."""
+    refresh = I.Refresh(spark, data_dir)
+    points = S.standardized_points(S.model_points(refresh.table("publishers")))
+    return points, stage(spark, refresh.folder, "segment_fits", lambda: S.segment_fits(points))
+
+
 def elbow_sse_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = S.standardized_points(S.model_points(I.publishers(spark, data_dir)))
-    return S.elbow_table(pts)
+    return _segment_fits(spark, data_dir)[1].select("model", "k", "sse")
+
+
+def recommend_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, 2 to 10 publisher segments compared by squared error and silhouette; writes the comparison."""
+    points, fits = _segment_fits(spark, data_dir)
+    return _report(spark, data_dir, "segment_counts", lambda: S.compare_segment_counts(points, fits))
+
+
+def rank_publishers_by_own_models(spark: SparkSession, data_dir: str, models=presets.OWN_MODELS) -> DataFrame:
+    """All publishers ranked by the votes of the caller's own models; writes the ranking, each model's clusters and its
+    silhouette."""
+    refresh = I.Refresh(spark, data_dir)
+    run = input_fingerprint(repr(models))
+
+    def build() -> DataFrame:
+        votes, clusters, silhouettes = S.own_model_votes(refresh.table("publishers"), models)
+        stage(spark, refresh.folder, f"own_clusters_{run}", lambda: clusters)
+        stage(spark, refresh.folder, f"own_silhouettes_{run}", lambda: silhouettes)
+        return numbered(votes, [F.desc("weighted_votes"), F.desc("votes"), F.asc("publisher")], "place")
+
+    return stage(spark, refresh.folder, f"own_ranking_{run}", build)
 
 
 def consensus_publisher_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,6 @@ COMPANY_SUFFIXES = (
 UNKNOWN_COMPANY = "Unknown"
 
 
-
 @dataclass(frozen=True)
 class ModelSpec:
     """One publisher segmentation: three features, their score weights, k and vote weight."""
@@ -146,6 +145,26 @@ MODELS = (
     ModelSpec("model5", ("num_developers", "num_languages", "num_games"), (-0.4, -0.3, 0.3), 3, 0.10),
 )
 
+
+
+@dataclass(frozen=True)
+class OwnModel:
+    """A segmentation by the caller's settings: publisher features with their score weights, the number of
+    segments, how many of the best count, and the weight of its vote."""
+
+    name: str
+    weights: dict[str, float]
+    k: int
+    best: int = 1
+    vote_weight: float = 1.0
+
+
+# An example of own models: one for revenue at low prices, one for reach.
+OWN_MODELS = (
+    OwnModel("a", {"revenue_proxy": 0.6, "price_in_eur": -0.4}, k=4, best=2, vote_weight=0.5),
+    OwnModel("b", {"owners_avg": 0.5, "concurrent_users_yesterday": 0.5}, k=3),
+)
+
 # (column, aggregate per publisher, score weight) of a segmentation by the user's own settings.
 SEGMENT_FEATURES = (("revenue_proxy", "sum", 0.5), ("owners_avg", "max", 0.4), ("price_in_eur", "median", -0.1))
 

@@ -73,7 +73,7 @@ def test_kmeans_recovers_planted_clusters(spark):
     out = S.kmeans_segments(pts, spec, restarts=3).toPandas().sort_values("publisher", key=lambda s: s.str[1:].astype(int))
     groups = [set(out.cluster.iloc[j * 10:(j + 1) * 10]) for j in range(3)]
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
-    elbow = {r["k"]: r["sse"] for r in S.elbow_table(pts, spec, k_max=4, restarts=3).collect()}
+    elbow = {r["k"]: r["sse"] for r in S.segment_fits(pts, spec, k_max=4, restarts=3).collect()}
     assert elbow[1] > elbow[2] > elbow[3] >= elbow[4] - 1e-9
 
 
@@ -91,5 +91,5 @@ def test_votes_and_ranking(spark):
 def test_elbow_has_as_many_starts_as_the_segments(spark, monkeypatch):
     starts = []
     monkeypatch.setattr(S, "best_centres", lambda points, columns, ks, restarts, *rest: starts.append(restarts) or {})
-    S.elbow_table(spark.createDataFrame([], "model string, z1 double, z2 double, z3 double"))
+    S.segment_fits(spark.createDataFrame([], "model string, z1 double, z2 double, z3 double"))
     assert set(starts) == {inspect.signature(S.kmeans_segments).parameters["restarts"].default}
