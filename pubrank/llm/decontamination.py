@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import ROW_KEY, saved, with_row_keys
+from .words import ROW_KEYS, saved, with_row_keys, without_rows
 
 SHINGLE_WORDS = 5
 INDEX_ROWS = 1_000_000
@@ -114,8 +114,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
                        (-F.col("m.closeness")).alias("distance"), F.col("m.similarity").alias("similarity"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 15) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; each row is judged by itself, whatever its doc_id."""
-    keyed = with_row_keys(docs)
-    found = benchmark_matches(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark, similarity, radius)
-    return keyed.join(found.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").select(*docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 15, stored: bool = False) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; each row is judged by itself, whatever its doc_id.
+
+    ``stored``: see ``with_row_keys``."""
+    keyed = with_row_keys(docs, stored)
+    found = benchmark_matches(keyed.select(F.struct(*ROW_KEYS).alias("doc_id"), "text"), benchmark, similarity, radius)
+    return without_rows(keyed, found.select("doc_id.*"))

@@ -5,17 +5,18 @@ size. The whole part is taken as it is; the fractions are rounded together. Two
 documents with fractional copies at a time pass words between them, in a random direction
 with mean zero, until one of them is at a whole number; the other one goes on. So the words
 due in a source never change, and each group of documents ends with one fraction at most.
-These leftovers meet in groups again, level by level, until a source has one.
+These leftovers meet in groups again, level by level, until a source has one. It is often a long
+document, and taking all or nothing of it misses the target, so a few shorter ones make up for that.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import WORD_PATTERN, saved
+from .words import ROW_KEYS, WORD_PATTERN, saved, with_row_keys
 
 GROUP_ROWS = 20_000
 FAN_IN = 1_000
@@ -69,38 +70,48 @@ def round_together(sizes: np.ndarray, shares: np.ndarray, random: np.random.Gene
 def _rounded(table: DataFrame, keys: list[str], seed: int) -> DataFrame:
     def one_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         # Large documents first: the fraction that is left then tends to be a small one's.
-        pdf = pdf.sort_values(["size", "doc_id", "nth"], ascending=[False, True, True], kind="stable")
+        pdf = pdf.sort_values(["size", "doc_id", *ROW_KEYS], ascending=[False, True, True, True], kind="stable")
         random = np.random.default_rng([seed, *(int(k) for k in key)])
         return pdf.assign(share=round_together(pdf["size"].to_numpy(), pdf["share"].to_numpy(), random))
     return table.groupBy(*keys).applyInPandas(one_group, table.schema)
 
 
-def mix_sources(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seed: int = 7,
-                group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Number of copies of every document that brings each source near its target.
+def _settled(mixed: DataFrame, gaps: dict[int, float], most: int) -> DataFrame:
+    """``mixed`` with single copies added or left out, so that each source comes within reach of its target.
 
-    Returns one row per row of ``docs``: doc_id, source, size (words), nth (0 for the first of
-    rows with equal doc_id, source and size), source_size, target and copies, at most ``most``
-    rounded up. NULL sources form one source, NULL texts have size 0 and are taken 0 or more
-    times without effect. Reruns over the same rows agree. The table of sources is held by the
-    driver.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), "source",
-                       F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
-    # Rows that agree in all three columns are one row with a count: they differ in nothing that matters here.
-    rows = saved(rows.groupBy("doc_id", "source", "size").agg(F.count("*").cast("int").alias("times"))
-                 .select("doc_id", "source", "size", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("nth")), "sizes")
+    ``gaps`` are the words that sources still lack. Documents are taken from a few candidates per power of two in
+    size, the largest first, while that brings the source closer."""
+    size_class = F.floor(F.log2("size")).alias("size_class")
+    pick = F.struct(F.xxhash64("doc_id", *ROW_KEYS).alias("h"), "size", *ROW_KEYS)
+    candidates = mixed.where("size > 0").groupBy("source_no", size_class, F.pmod(F.xxhash64(*ROW_KEYS), F.lit(4)).alias("nth")).agg(
+        F.min(F.when(F.col("copies") < most, pick)).alias("more"), F.min(F.when(F.col("copies") > 0, pick)).alias("less"))
+    changes = []
+    for r in sorted(candidates.collect(), key=lambda r: (-r["size_class"], r["nth"])):
+        gap = gaps[r["source_no"]]
+        found, sign = (r["more"], 1) if gap > 0 else (r["less"], -1)
+        if found and found["size"] < 2 * abs(gap):
+            gaps[r["source_no"]] -= sign * found["size"]
+            changes.append((*[found[k] for k in ROW_KEYS], sign))
+    table = mixed.sparkSession.createDataFrame(changes, ", ".join([f"{k} long" for k in ROW_KEYS] + ["change int"]))
+    return mixed.join(F.broadcast(table), list(ROW_KEYS), "left").withColumn(
+        "copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("change")
+
+
+def _with_copies(rows: DataFrame, weights, most: float, seed: int, group_rows: int) -> DataFrame:
+    """``rows`` (doc_id, source, size and row keys) with source_size, target and copies.
+
+    The driver holds one row per source and, of each source, a few documents per power of two in size."""
     stats = {r["source"]: (r["size"], r["n"]) for r in
              rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     targets = source_targets({s: size for s, (size, _) in stats.items()}, weights, most)
-    table = docs.sparkSession.createDataFrame(
-        [(i, s, size, targets[s], targets[s] / size if size else 0.0, -(-n // group_rows))
-         for i, (s, (size, n)) in enumerate(sorted(stats.items(), key=lambda x: (x[0] is None, x[0] or "")))],
+    order = sorted(stats, key=lambda s: (s is None, s or ""))
+    table = rows.sparkSession.createDataFrame(
+        [(i, s, stats[s][0], targets[s], targets[s] / stats[s][0] if stats[s][0] else 0.0, -(-stats[s][1] // group_rows)) for i, s in enumerate(order)],
         "source_no int, source string, source_size long, target double, due double, groups long")
     due = rows.join(table, rows.source.eqNullSafe(table.source)).drop(table.source)
     due = due.withColumn("whole", F.floor(F.col("due") + 1e-12)).withColumn("share", F.greatest(F.lit(0.0), F.col("due") - F.col("whole")))
     due = due.withColumn("share", F.when(F.col("size") == 0, 0.0).otherwise(F.col("share")))
-    due = due.withColumn("group", F.pmod(F.xxhash64("doc_id", "size", "nth"), "groups"))
+    due = due.withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), "groups"))
     first = saved(_rounded(due, ["source_no", "group"], seed), "rounded")
 
     # Leftovers, at most one for each group of the level below.
@@ -119,9 +130,30 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seed: int
     # One document of a source may be left: it goes to the nearer side.
     left = left.withColumn("share", F.round("share"))
     settled = left if settled is None else settled.union(left)
-    whole = first.where(~open_).union(settled)
-    return whole.select("doc_id", "source", "size", "nth", "source_size", "target",
-                        (F.col("whole") + F.round("share")).cast("int").alias("copies"))
+    whole = first.where(~open_).union(settled).withColumn("copies", (F.col("whole") + F.round("share")).cast("int"))
+    taken = {r["source_no"]: r["taken"] for r in whole.groupBy("source_no").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()}
+    whole = _settled(whole, {i: targets[s] - taken.get(i, 0) for i, s in enumerate(order)}, int(most))
+    return whole.select("doc_id", "source", "size", *ROW_KEYS, "source_size", "target", "copies")
+
+
+def _word_count() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
+
+
+def mix_sources(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seed: int = 7,
+                group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Number of copies of every document that brings each source near its target.
+
+    Returns one row per row of ``docs``: doc_id, source, size (words), source_size, target and copies, at most
+    ``most``. NULL sources form one source; NULL texts have size 0 and are taken 0 or more times without effect.
+    Reruns over the same rows agree, whatever their order; repeated rows are told apart by number only.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "source", _word_count())
+    # Rows that agree in all three columns are one row with a count: they differ in nothing that matters here.
+    rows = rows.groupBy("doc_id", "source", "size").agg(F.count("*").alias("times"))
+    rows = rows.select("doc_id", "source", "size", F.xxhash64("doc_id", "source", "size").alias(ROW_KEYS[0]),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("times") - 1)).alias(ROW_KEYS[1]))
+    return _with_copies(saved(rows, "sizes"), weights, most, seed, group_rows).drop(*ROW_KEYS)
 
 
 def mixture_digest(mixed: DataFrame) -> DataFrame:
@@ -129,17 +161,14 @@ def mixture_digest(mixed: DataFrame) -> DataFrame:
                         (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
 
 
-def mixed_documents(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seed: int = 7) -> DataFrame:
-    """``docs`` with every row repeated as often as the mixture takes it; rows taken 0 times go."""
-    from pyspark.sql import Window
-
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "_size")) - 1
-    alike = F.min("_row").over(Window.partitionBy("doc_id", "source", "_size"))
-    rows = docs.withColumn("_size", size).withColumn("_row", nth).withColumn("_nth", F.col("_row") - alike)
-    taken = mix_sources(docs, weights, most, seed).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"),
-        F.col("nth").alias("_n"), F.col("copies").alias("_copies"))
-    same = (rows.doc_id.eqNullSafe(taken._id) & rows.source.eqNullSafe(taken._source)
-            & (rows._size == taken._words) & (rows._nth == taken._n))
-    return rows.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+def mixed_documents(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seed: int = 7, group_rows: int = GROUP_ROWS,
+                    stored: bool = False) -> DataFrame:
+    """``docs`` with every row repeated as often as the mixture takes it; rows taken 0 times go.
+
+    Sources, NULL and empty texts count as in ``mix_sources``, and rows may share a doc_id or have none: each is
+    a document of its own. ``stored``: see ``with_row_keys``. Texts move once, to meet their number of copies."""
+    keyed = with_row_keys(docs, stored)
+    rows = saved(keyed.select(F.col("doc_id").cast("long"), "source", _word_count(), *ROW_KEYS), "sizes")
+    taken = _with_copies(rows, weights, most, seed, group_rows).where("copies > 0").select(*ROW_KEYS, F.col("copies").alias("_row_copies"))
+    repeated = keyed.join(taken, list(ROW_KEYS)).withColumn("_row_copy", F.explode(F.sequence(F.lit(1), "_row_copies")))
+    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import connected_components, smallest_reachable
-from .words import ROW_KEY, saved, texts_of, with_row_keys
+from .words import ROW_KEYS, saved, texts_of, with_row_keys, without_rows
 
 SEED = 42
 LANES = np.uint64(0x0101010101010101)
@@ -159,13 +159,16 @@ def near_copy_digest(groups: DataFrame) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3, stored: bool = False) -> DataFrame:
     """``docs`` with one row of each group of near-copies: the one with the smallest doc_id.
 
     Rows without a doc_id come last. Groups are told apart by their texts alone, so different texts
-    stay even if they share a doc_id or have none."""
-    keyed = with_row_keys(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
-    classes = _fingerprinted(keyed, ["doc_id", ROW_KEY], shingle_words).groupBy("fp").agg(F.min(order).alias("first"))
-    kept = _with_components(classes, radius).groupBy("component").agg(F.min("first").alias("first")).select(f"first.{ROW_KEY}")
-    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    stay even if they share a doc_id or have none. ``stored``: see ``with_row_keys``."""
+    keyed = with_row_keys(docs, stored)
+    marked = _fingerprinted(keyed, ["doc_id", *ROW_KEYS], shingle_words)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEYS)
+    named = _with_components(marked.groupBy("fp").agg(F.min(order).alias("first")), radius)
+    kept = named.groupBy("component").agg(F.min("first").alias("kept"))
+    kept = saved(named.select("fp", "component").join(kept, "component").select("fp", *[F.col(f"kept.{k}").alias(f"_kept{k}") for k in ROW_KEYS]), "kept")
+    same = [F.col(k) == F.col(f"_kept{k}") for k in ROW_KEYS]
+    return without_rows(keyed, marked.join(kept, "fp").where(~(same[0] & same[1])))

@@ -137,7 +137,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 24, cost=lambda i,
     path = work_dir(spark, "corpus", f"shards-{uuid.uuid4().hex}")
     placed.where(F.col("shard").isin(*touched)).write.partitionBy("shard").parquet(path)
     written = spark.read.schema(placed.schema).parquet(path).select(placed.columns)
-    return written if len(touched) >= shards else written.union(placed.where(~F.col("shard").isin(*touched)))
+    return written if touched.issuperset(range(shards)) else written.union(placed.where(~F.col("shard").isin(*touched)))
 
 
 def shard_digest(resharded: DataFrame) -> DataFrame:

@@ -19,7 +19,12 @@ from ..sources.tables import work_dir
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORD_PATTERN = r"[^ \t-\r]+"
-ROW_KEY = "_row_key"
+# A row's file and place in it, as two longs.
+ROW_KEYS = ("_row_file", "_row_number")
+# Rows of row keys that are sent to every task; with more, the documents are shuffled.
+BROADCAST_KEYS = 1_000_000
+
+_saved: list[str] = []
 
 
 def texts_of(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
@@ -55,11 +60,37 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from the files: a lost executor costs them no recomputation."""
     path = work_dir(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _saved.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique long per row in the column ``ROW_KEY``, whatever their doc_id.
+def release_saved(docs: DataFrame) -> None:
+    """Delete the tables that ``saved`` wrote in this process, but for those that ``docs`` reads.
+
+    For the start of a step that needs nothing else of the ones before it."""
+    spark, files = docs.sparkSession, docs.inputFiles()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in list(_saved):
+        if not any(f"/{path.rsplit('/', 1)[1]}/" in file for file in files):
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            _saved.remove(path)
+
+
+def with_row_keys(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """``docs`` with the columns ``ROW_KEYS``, which differ for all rows, whatever their doc_id.
+
+    They name the row's place in its file. ``stored`` says that ``docs`` is a Parquet table as read, with no
+    steps after it; anything else is written first."""
+    if not stored:
+        docs = saved(docs, "keyed")
+    return docs.select("*", F.xxhash64("_metadata.file_path").alias(ROW_KEYS[0]), F.col("_metadata.row_index").alias(ROW_KEYS[1]))
+
+
+def without_rows(keyed: DataFrame, gone: DataFrame) -> DataFrame:
+    """``keyed`` (with row keys) without the rows whose keys ``gone`` lists, and without the keys.
 
-    The rows are written with their keys, so every later step sees the same ones."""
-    return saved(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+    Up to ``BROADCAST_KEYS`` keys go to the documents, so no text moves; more are joined by a shuffle."""
+    gone = saved(gone.select(*ROW_KEYS).distinct(), "gone")
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_KEYS else gone
+    return keyed.join(gone, list(ROW_KEYS), "left_anti").drop(*ROW_KEYS)
