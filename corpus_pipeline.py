@@ -3,7 +3,8 @@
 Five stages, each over everything the one before it kept: toxic documents go, one document
 of each group of near-copies stays, documents that hold benchmark items go, sources are mixed to
 their target weights by repeating or leaving out documents, and the result is laid into shards of
-equal bytes. A stage takes (spark, docs, data_dir) and returns a DataFrame.
+equal bytes. A stage takes (spark, docs, data_dir) and returns a DataFrame. Its docs are a stored table, so what
+earlier stages kept for themselves is deleted when it starts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pubrank.llm.near_copies import keep_one_per_group
 from pubrank.llm.queries import SHARDS, source_shard
 from pubrank.llm.resharding import reshard
 from pubrank.llm.toxicity import without_toxic
-from pubrank.llm.words import saved
+from pubrank.llm.words import release_saved, saved
 from pubrank.sources.tables import table_path
 
 
@@ -25,18 +26,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return keep_one_per_group(docs, shingle_words=3, radius=3)
+    release_saved(docs)
+    return keep_one_per_group(docs, shingle_words=3, radius=3, stored=True)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return without_benchmark(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    release_saved(docs)
+    return without_benchmark(docs, spark.read.parquet(table_path(data_dir, "benchmark")), stored=True)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return mixed_documents(docs)
+    release_saved(docs)
+    return mixed_documents(docs, stored=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    release_saved(docs)
     return reshard(docs, source_shard(), SHARDS)
 
 
