@@ -125,7 +125,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     w.save(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's path object for ``path`` and the file system it lies in."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -148,8 +149,8 @@ def commit_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parq
         write_table(df.coalesce(1) if single_file else df, tmp, fmt)
     if when_written:
         when_written(tmp)
-    src, fs = _fs(spark, tmp)
-    dst, _ = _fs(spark, path)
+    src, fs = file_system(spark, tmp)
+    dst, _ = file_system(spark, path)
     # A rename onto an existing folder would nest the folder inside it, so only rename
     # when the target is absent.
     if not fs.exists(dst) and fs.rename(src, dst):
