@@ -102,6 +102,8 @@ class Refresh:
         return df if self.last_batch is None or name not in BATCHED else df.where(df.batch_no <= self.last_batch)
 
     def table(self, name: str) -> DataFrame:
+        if name in CLEAN_STAGES and self.last_batch is not None and CLEAN_STAGES[name][0] not in BATCHED:
+            return Refresh(self.spark, self.data_dir).table(name)  # the same at every batch
         if name in CLEAN_STAGES:
             return self._cleaned(name)
         return stage(self.spark, self.folder, name, lambda: self._build(name), self.by_app if name in BY_APP else None)

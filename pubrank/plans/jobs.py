@@ -9,10 +9,13 @@ k-means labels, which makes every downstream number reproducible for validation.
 
 from __future__ import annotations
 
+import functools
 import json
 import logging
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -462,6 +465,63 @@ def current_app_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(spark, refresh.folder, "current_apps", lambda: C.with_resolved_companies(apps))
 
 
+def _apps_as_typed(refresh: I.Refresh) -> DataFrame:
+    """One row per app of a refresh, which may stand at an earlier batch."""
+    listings = K.clean_app_records(N.newest_records(refresh.raw("app_records")))
+    return N.join_newest(listings, *[refresh.table(f"{name}_clean") for name in ("genres", "insights", "reviews")])
+
+
+def _batches(spark: SparkSession, data_dir: str) -> list[int]:
+    """All export batches, in order: one small number a week."""
+    found = [I.raw(spark, data_dir, name).select("batch_no") for name in I.BATCHED]
+    return sorted(r["batch_no"] for r in found[0].union(found[1]).distinct().collect() if r["batch_no"] is not None)
+
+
+def _catalog_at(spark: SparkSession, data_dir: str, batch: int | None) -> DataFrame:
+    if batch is None:
+        return current_app_catalog(spark, data_dir)
+    refresh = I.Refresh(spark, data_dir, last_batch=batch)
+    apps = stage(spark, refresh.folder, "current_apps_as_typed", lambda: _apps_as_typed(refresh))
+    return stage(spark, refresh.folder, "current_apps", lambda: C.with_resolved_companies(apps))
+
+
+def catalog_change_report(spark: SparkSession, data_dir: str, before: int | None = None, after: int | None = None) -> DataFrame:
+    """What changed in the catalog of one row per app between batch ``before`` and batch ``after``, by default what the last
+    batch brought; writes the changes."""
+    if before is None:
+        before = (after or max(_batches(spark, data_dir), default=0)) - 1
+    old, new = _catalog_at(spark, data_dir, before), _catalog_at(spark, data_dir, after)
+    return _report(spark, data_dir, f"catalog_changes_{before}_{after}", lambda: N.catalog_changes(old, new))
+
+
+def publisher_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's apps and estimated revenue as of every export batch; writes the trend."""
+    folder = I.Refresh(spark, data_dir).folder
+
+    def at_batch(nth: int, batch: int) -> DataFrame:
+        refresh = I.Refresh(spark, data_dir, last_batch=batch)
+        apps = _apps_as_typed(refresh).select("app_id", "publisher", "revenue_proxy")
+        revenue = stage(spark, refresh.folder, "publisher_revenue", lambda: N.publisher_revenue(C.with_resolved_companies(apps, ["publisher"])))
+        return revenue.select("*", F.lit(batch).alias("batch_no"), F.lit(nth).alias("nth"))
+
+    def build() -> DataFrame:
+        batches = _batches(spark, data_dir)
+        if not batches:
+            raise ValueError(f"{data_dir}: no export batches")
+        for name in ("genres_clean", "reviews_clean"):  # shared by all batches
+            I.Refresh(spark, data_dir).table(name)
+        with ThreadPool(4) as pool:
+            return N.revenue_trend(functools.reduce(DataFrame.union, pool.starmap(inheritable_thread_target(spark)(at_batch), enumerate(batches))))
+
+    return stage(spark, folder, "revenue_trend", build)
+
+
+def reconcile_app_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, where store listing and insights disagree on price, languages and genres."""
+    refresh = I.Refresh(spark, data_dir)
+    return N.reconcile_sources(refresh.raw("app_records"), refresh.table("genres_clean"), refresh.table("insights_clean"))
+
+
 def genre_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.genre_market_shares(current_app_catalog(spark, data_dir))
 
