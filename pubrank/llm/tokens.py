@@ -236,16 +236,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
 
 def read_token_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """doc_id, start, n_tokens and ids_crc32 (over 32-bit little-endian ids) of all documents in the files."""
-    files = manifest.select("path", "start").collect()
-    if not files:
+    """doc_id, start, n_tokens and ids_crc32 (over 32-bit little-endian ids) of all documents in the files.
+
+    Documents without an id have a NULL one, and empty texts the end id alone; an empty manifest gives no rows."""
+    first = manifest.select("path").first()
+    if first is None:
         return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long")
-    # One entry per file of the manifest.
-    starts = {r["path"].rsplit("/", 1)[1]: r["start"] for r in files}
 
     def read(batches):
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for start, content in zip(batch["start"].to_pylist(), batch["content"]):
                 file = TokenFile(content.as_buffer())
                 ends = file.ends.all().astype(np.int64)
                 begins = np.concatenate([[0], ends[:-1]])
@@ -253,19 +253,22 @@ def read_token_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
                 known = file.doc_ids.all().astype(np.int64).tolist()
                 yield pa.RecordBatch.from_arrays([
                     pa.array(known + [None] * (file.documents - len(known)), pa.int64()),
-                    pa.array(begins + starts[path.rsplit("/", 1)[1]]), pa.array(ends - begins),
+                    pa.array(begins + start), pa.array(ends - begins),
                     pa.array([zlib.crc32(wide[4 * a:4 * b]) for a, b in zip(begins.tolist(), ends.tolist())], pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    stored = spark.read.format("binaryFile").load([r["path"] for r in files])
-    return stored.select("path", "content").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # Files that tasks left behind when they ran again are not in the manifest.
+    name = F.substring_index("path", "/", -1).alias("name")
+    stored = spark.read.format("binaryFile").load(first["path"].rsplit("/", 1)[0]).select(name, "content")
+    return stored.join(manifest.select(name, "start"), "name").select("start", "content").mapInArrow(
+        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_folder(spark: SparkSession) -> str:
-    """A new folder for token files below the shared work folder, as a URI."""
+    """A new folder for token files below the shared work folder, as a URI that names its file system."""
     path = work_dir(spark, "corpus", f"tokens-{uuid.uuid4().hex}")
-    path = path if re.match(r"[a-z][a-z0-9+.-]*:", path) else f"file://{path}"
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
-    return path
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target)
+    uri = fs.makeQualified(target).toString()
+    return f"file://{uri[5:]}" if re.match("file:/[^/]", uri) else uri
