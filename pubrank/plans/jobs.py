@@ -296,7 +296,8 @@ def portfolio_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_candidate_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.candidate_weights(spark)
+    """5,000 candidate weightings per model, and the stand-in cluster that each ranks first."""
+    return P.with_best_clusters(P.candidate_weights(spark), score_standin_clusters(spark, data_dir))
 
 
 def weight_sensitivity_standin(spark: SparkSession, data_dir: str) -> DataFrame:
