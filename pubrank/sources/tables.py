@@ -114,6 +114,7 @@ def read_clustered(spark: SparkSession, path: str, by: Clustering) -> DataFrame:
     columns = spark.read.parquet(path)._jdf.schema().toDDL()
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
               f"CLUSTERED BY ({by.key}) SORTED BY ({by.key}) INTO {by.buckets} BUCKETS LOCATION '{path}'")
+    spark.catalog.refreshTable(name)  # its folder may have been written anew since the session first read it
     return spark.table(name)
 
 
