@@ -93,3 +93,20 @@ def test_elbow_has_as_many_starts_as_the_segments(spark, monkeypatch):
     monkeypatch.setattr(S, "best_centres", lambda points, columns, ks, restarts, *rest: starts.append(restarts) or {})
     S.segment_fits(spark.createDataFrame([], "model string, z1 double, z2 double, z3 double"))
     assert set(starts) == {inspect.signature(S.kmeans_segments).parameters["restarts"].default}
+
+
+def test_all_fits_share_their_rounds(spark):
+    rows = [((math.sin(i), math.cos(i * 1.3), i % 5 * 0.1), 0) for i in range(60)]
+    spark.sparkContext.setJobGroup("all fits", "all fits")
+    fits = S.segment_fits(points(spark, rows, model="model1"), presets.MODELS[:1]).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("all fits")
+    spark.sparkContext.setJobGroup("others", "others")
+    assert [r["k"] for r in fits] == list(range(1, 11)) and 0 < len(jobs) < 60
+
+
+def test_far_cluster_is_found_from_a_small_sample(spark):
+    rows = [((i % 50 * 0.01, i % 7 * 0.01, 0), 0) for i in range(3000)] + [((5 + i % 50 * 0.01, 0, 0), 0) for i in range(3000)] + [((900, 0, 0), 0)]
+    pts = points(spark, rows).withColumn("model", F.lit("m"))
+    cost, centres = S.best_centres(pts, ["z1", "z2", "z3"], {"m": [3]}, sample_size=300, rows_per_partition=1000)["m"][3]
+    assert sorted(round(c[0], 6) for c in centres) == [0.245, 5.245, 900.0]
+    assert cost == pytest.approx(2 * 3000 * (50**2 - 1) / 12 * 1e-4 + sum((i % 7 * 0.01 - centres[0][1]) ** 2 for i in range(3000)), rel=1e-6)
