@@ -193,7 +193,8 @@ def distinct_tags_per_publisher(tags: DataFrame, catalog: DataFrame) -> DataFram
     t = tags.filter(F.col("app_id").isNotNull()).select("app_id", normalized_tag().alias("tag")).filter(
         F.col("tag").isNotNull())
     apps = catalog.select("app_id", "publisher").filter(F.col("app_id").isNotNull()).distinct()
-    pairs = t.join(apps, "app_id").select("publisher", "tag").distinct()
+    # Merged, as neither side is small: the tags' compressed files only look so.
+    pairs = t.hint("merge").join(apps, "app_id").select("publisher", "tag").distinct()
     return pairs.groupBy("publisher").agg(F.count(F.lit(1)).alias("distinct_tags"))
 
 
