@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pubrank.operators import catalog as C
+from pubrank.operators import reports as R
 from pubrank.functions.values import merge_lists
 
 
@@ -92,3 +93,10 @@ def test_publisher_rollup_counts_nulls_as_zero(spark):
     roll = {r["publisher"]: r for r in C.rollup_publisher_features(
         cat, ("owners_avg", "num_developers", "num_games", "num_languages")).collect()}
     assert roll["P"]["owners_avg"] == 5.0 and roll["P"]["num_developers"] == 2.0
+
+
+def test_tables_of_apps_are_not_sent_through_the_driver(spark, tmp_path):
+    spark.createDataFrame([(1, "a", "Ace", "Dev")], "app_id long, tag string, publisher string, developer string").write.parquet(f"{tmp_path}/t")
+    t = spark.read.parquet(f"{tmp_path}/t")  # its file is small enough for Spark to broadcast it
+    for df in (C.suffix_join(t, t.select("app_id", "tag")), R.distinct_tags_per_publisher(t, t)):
+        assert "SortMergeJoin" in (plan := df._jdf.queryExecution().executedPlan().toString()) and "Broadcast" not in plan
