@@ -9,8 +9,10 @@ finds the id and label columns by any of their aliases, ignoring case.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
@@ -35,22 +37,37 @@ class OverlongRowError(ValueError):
     """An over-long row was found where the dialect treats it as fatal."""
 
 
-def _with_owners(lines: DataFrame) -> DataFrame:
-    """Per file block: whether it starts inside quotes, how many records start in it, and which record its
-    first lines belong to if they go on with one of an earlier block.
-
-    Whether a line starts a record depends on all quotes before it. Blocks are first counted under both
-    assumptions, and the few counts per block then tell which one holds."""
-    inside = Window.partitionBy("file", "block").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("odd", F.coalesce(F.sum("quotes").over(inside), F.lit(0)) % 2)
-    blocks = lines.groupBy("file", "block").agg(
-        F.sum("quotes").alias("quotes"), F.count_if(F.col("odd") == 0).alias("even_starts"), F.count_if(F.col("odd") == 1).alias("odd_starts"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("opened", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
-    blocks = blocks.withColumn("starts", F.when(F.col("opened") == 0, F.col("even_starts")).otherwise(F.col("odd_starts")))
-    owner = F.last(F.when(F.col("starts") > 0, F.struct(F.col("block").alias("block"), F.col("starts").alias("record"))), ignorenulls=True)
-    blocks = blocks.select("file", "block", "opened", "starts", owner.over(earlier).alias("owner"))
-    return lines.join(blocks, ["file", "block"])
+def _whole_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of file blocks, in order, put into records. ``place`` is "whole", "start" for a block's last record, which may
+    go on in the next block, and "rest" for lines that go on with a record of an earlier block."""
+    block, inside, records, held, out = None, 0, 0, [], []
+
+    def put(place: str) -> None:
+        if held:
+            out.append((*block, place if records else "rest", block[1] == 0 and records == 1, "\n".join(held)))
+
+    for batch in batches:
+        files, starts = batch["file"].to_numpy(), batch["block"].to_numpy()
+        edges = np.flatnonzero((starts[1:] != starts[:-1]) | (files[1:] != files[:-1])) + 1
+        for first, end in zip([0, *edges], [*edges, len(batch)]):
+            if first == end:
+                continue
+            if block != (files[first], starts[first]):
+                put("start")
+                block, inside, records, held = (files[first], starts[first]), int(batch["opened"].iat[first]), 0, []
+            lines, quotes = batch["line"].iloc[first:end].tolist(), batch["quotes"].iloc[first:end].to_numpy()
+            before = inside + np.cumsum(quotes) - quotes
+            inside = int(before[-1] + quotes[-1]) % 2
+            at = 0
+            for start in np.flatnonzero(before % 2 == 0).tolist():
+                held += lines[at:start]
+                put("whole")
+                held, at, records = [], start, records + 1
+            held += lines[at:]
+        yield pd.DataFrame(out, columns=["file", "block", "place", "is_first", "text"])
+        out = []
+    put("start")
+    yield pd.DataFrame(out, columns=["file", "block", "place", "is_first", "text"])
 
 
 def read_records(spark: SparkSession, path: str, escapes: bool = True) -> DataFrame:
@@ -58,23 +75,24 @@ def read_records(spark: SparkSession, path: str, escapes: bool = True) -> DataFr
 
     A bare empty field is NULL, a quoted one is text; a doubled quote inside quotes is one. With ``escapes``, as
     databases write them, a backslash takes the next character as it is, a bare ``\\N`` is NULL too, and blanks
-    before a field don't count. Files are read in blocks, as Spark splits them, and each block is put into
-    records by itself; only records that reach over the end of a block are joined from several, so one
-    large file is spread like many small ones."""
+    before a field don't count. Files are read in blocks, as Spark splits them. Whether a block starts inside quotes
+    follows from the number of quotes before it; knowing that, each block is put into records where it is read, and
+    only records that reach over the end of a block are moved. So one large file is spread like many small ones."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("n"), F.col("value").alias("line"))
-    lines = lines.withColumn("quotes", F.length(F.regexp_replace(F.regexp_replace("line", r"\\.", "") if escapes else F.col("line"), '[^"]', "")))
-    upto = Window.partitionBy("file", "block").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    placed = _with_owners(lines).withColumn("record", F.count_if(F.col("odd") == F.col("opened")).over(upto))
-    pieces = placed.groupBy("file", "block", "record", "starts", "owner").agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("n", "line"))).line, "\n").alias("text"))
-    # Record 0 goes on with one of an earlier block, and a block's last record may go on in the next.
-    whole = pieces.where("record > 0 and record < starts").select("file", "block", "record", "text")
-    cut = pieces.where("record = 0 or record = starts").withColumn(
-        "owner", F.when(F.col("record") == 0, F.col("owner")).otherwise(F.struct("block", "record")))
-    joined = cut.groupBy("file", "owner").agg(F.array_join(F.array_sort(F.collect_list(F.struct("block", "text"))).text, "\n").alias("text"))
-    records = whole.union(joined.select("file", "owner.block", "owner.record", "text"))
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    plain = F.regexp_replace("line", r"\\.", "") if escapes else F.col("line")
+    lines = lines.withColumn("quotes", F.length(plain) - F.length(F.replace(plain, F.lit('"'), F.lit(""))))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")).select(
+        "file", "block", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).alias("opened"))
+    pieces = lines.join(F.broadcast(blocks), ["file", "block"]).select("file", "block", "opened", "line", "quotes").mapInPandas(
+        _whole_records, "file string, block long, place string, is_first boolean, text string")
+    # The parts of a record that was cut: the last one begun before them, and all that goes on with it.
+    upto = Window.partitionBy("file").orderBy("block", F.col("place") == "start").rowsBetween(Window.unboundedPreceding, 0)
+    cut = pieces.where("place != 'whole'").withColumn("owner", F.last(F.when(F.col("place") == "start", F.col("block")), ignorenulls=True).over(upto))
+    joined = cut.groupBy("file", "owner").agg(
+        F.max("is_first").alias("is_first"), F.array_join(F.array_sort(F.collect_list(F.struct("block", "text"))).text, "\n").alias("text"))
+    records = pieces.where("place = 'whole'").select("file", "is_first", "text").union(joined.select("file", "is_first", "text"))
     text = F.regexp_replace("text", r"\A\x{FEFF}|\r\z", "")
     records = records.withColumn("text", text).where("text != ''")
 
@@ -84,8 +102,7 @@ def read_records(spark: SparkSession, path: str, escapes: bool = True) -> DataFr
         return F.when(field.startswith('"'), text).when(~field.isin(*([NULL_TEXT] if escapes else []), ""), field)
 
     fields = F.regexp_extract_all("text", F.lit(_ESCAPED_FIELD if escapes else _FIELD), 1)
-    return records.select("file", F.transform(fields, value).alias("cells"),
-                          ((F.col("block") == 0) & (F.col("record") == 1)).alias("is_first"))
+    return records.select("file", F.transform(fields, value).alias("cells"), "is_first")
 
 
 def headed_records(spark: SparkSession, path: str, columns: Sequence[str], on_overlong: str = "warn",
@@ -94,7 +111,11 @@ def headed_records(spark: SparkSession, path: str, columns: Sequence[str], on_ov
 
     ``on_overlong``: "skip" sets over-long records aside, "warn" also logs their number, "fail"
     raises. Files whose headers differ or lack one of ``columns`` raise."""
-    records = read_records(spark, path, escapes)
+    return split_by_header(read_records(spark, path, escapes), path, columns, on_overlong)
+
+
+def split_by_header(records: DataFrame, path: str, columns: Sequence[str], on_overlong: str = "warn") -> tuple[DataFrame, DataFrame, list[str]]:
+    """``headed_records`` of records that were read from ``path``; they are gone through more than once."""
     headers = [r["cells"] for r in records.where("is_first").select("cells").distinct().limit(2).collect()]
     if len(headers) > 1:
         raise MissingColumnError(f"{path}: files with different headers")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .csv import headed_records, read_records
+from .csv import read_records, split_by_header
 from .tables import commit_table, table_path
 
 # Columns each headed export must have. The other exports are records of any width.
@@ -34,13 +34,16 @@ def load_exports(spark: SparkSession, folder: str, target: str, batch_no: int =
         held = commit_table(spark, table.withColumns(arrival) if name == "app_records" else table, table_path(target, name))
         loaded.append(spark.read.parquet(held).select(F.lit(name).alias("source"), "cells"))
     for name, columns in HEADED.items():
-        rows, overlong, header = headed_records(spark, f"{folder}/{name}.csv", columns, on_overlong)
+        path = f"{folder}/{name}.csv"
+        records = read_records(spark, path).persist()
+        rows, overlong, header = split_by_header(records, path, columns, on_overlong)
         commit_table(spark, overlong, f"{target}/{name}_overlong")
         table = rows.select("cells", *[F.get("cells", F.lit(header.index(c))).try_cast("bigint" if c == "app_id" else "string").alias(c)
                                        for c in columns])
         if name in ("category_rows", "description_rows"):
             table = table.withColumn("overflow", F.lit(None).cast("string"))
         held = commit_table(spark, table.withColumns(arrival) if name == "insight_rows" else table, table_path(target, name))
+        records.unpersist()
         loaded.append(spark.read.parquet(held).select(F.lit(name).alias("source"), "cells"))
     out = loaded[0]
     for part in loaded[1:]:

@@ -91,3 +91,17 @@ def test_detect_delimiter():
     assert detect_delimiter("a;b;c") == ";"
     assert detect_delimiter("a\tb") == "\t"
     assert detect_delimiter("single") == ","
+
+
+def test_only_cut_records_are_moved(spark, tmp_path):
+    lines = [f'{i}, "a\nb", "{i % 7}"' for i in range(5000)]
+    (tmp_path / "one.csv").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        records = read_records(spark, str(tmp_path / "one.csv"))
+        got = sorted((int(r["cells"][0]), *r["cells"][1:]) for r in records.collect())
+        plan = records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, "a\nb", str(i % 7)) for i in range(5000)]
+    assert "record#" not in plan  # a running number of every line's record would need all lines sorted
