@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pubrank import presets
 from pubrank.operators import segments as S
+from pubrank.operators.kmeans import even_parts
 
 
 def points(spark, rows, model="m1", k=2):
@@ -110,3 +111,21 @@ def test_far_cluster_is_found_from_a_small_sample(spark):
     cost, centres = S.best_centres(pts, ["z1", "z2", "z3"], {"m": [3]}, sample_size=300, rows_per_partition=1000)["m"][3]
     assert sorted(round(c[0], 6) for c in centres) == [0.245, 5.245, 900.0]
     assert cost == pytest.approx(2 * 3000 * (50**2 - 1) / 12 * 1e-4 + sum((i % 7 * 0.01 - centres[0][1]) ** 2 for i in range(3000)), rel=1e-6)
+
+
+def test_comparison_scores_each_number_of_segments_on_its_own_clusters(spark):
+    rows = [((c * 10 + i % 5 * 0.1, i % 3 * 0.1, 0), 0) for c in range(3) for i in range(20)]
+    pts = points(spark, rows, model="model1")
+    fits = S.segment_fits(pts, presets.MODELS[:1], k_max=4)
+    got = S.compare_segment_counts(pts, fits).toPandas()
+    assert got[got.recommended].k.unique().tolist() == [3] and got.groupby("k").publishers.sum().to_dict() == {2: 60, 3: 60, 4: 60}
+    for r in fits.where("k > 1").collect():
+        nearest = F.array_min(F.array(*[F.struct(sum((F.col(z) - v) ** 2 for z, v in zip(S.Z3, c)).alias("d"), F.lit(i).alias("i"))
+                                        for i, c in enumerate(r["centres"])]))["i"]
+        exact = S.silhouette(pts.withColumn("cluster", nearest)).first()["silhouette"]
+        assert got[got.k == r["k"]].silhouette.unique() == pytest.approx([exact], abs=1e-6)
+
+
+def test_heavy_work_per_point_is_spread_over_the_cores(spark):
+    few, many = spark.range(100), spark.range(0, 150_000, numPartitions=1)
+    assert even_parts(few) == 1 and even_parts(many) == max(2, min(spark.sparkContext.defaultParallelism, 75))
