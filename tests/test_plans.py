@@ -7,6 +7,7 @@ import inspect
 
 import pytest
 
+from pubrank.operators import catalog, current
 from pubrank.plans import inputs, jobs
 
 SKIP = {"catalog_refresh", "elbow_sse_table"}
@@ -53,3 +54,10 @@ def test_wide_table_is_not_moved(spark, small_dir):
     above = plan[:plan.index(wide[0])].splitlines()
     join = max(i for i, line in enumerate(above) if "SortMergeJoin" in line)
     assert "app_id" in above[join] and not [line for line in above[join:] if "Exchange" in line]
+
+
+def test_tables_with_a_row_per_publisher_are_merged_not_broadcast(spark):
+    apps = spark.createDataFrame([(1, "Oak & Elm", 5.0), (2, "Elm and Oak Inc", 1.0)], "app_id long, publisher string, revenue_proxy double")
+    trend = current.revenue_trend(current.publisher_revenue(apps).selectExpr("*", "1 as batch_no", "0 as nth"))
+    for df in (trend, catalog.resolve_spellings(apps, "publisher")):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
