@@ -4,6 +4,7 @@ or nested-loop joins, and filters and column pruning reaching the Parquet scan."
 from __future__ import annotations
 
 import inspect
+import threading
 
 import pytest
 
@@ -61,3 +62,9 @@ def test_tables_with_a_row_per_publisher_are_merged_not_broadcast(spark):
     trend = current.revenue_trend(current.publisher_revenue(apps).selectExpr("*", "1 as batch_no", "0 as nth"))
     for df in (trend, catalog.resolve_spellings(apps, "publisher")):
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaned_tables_are_made_side_by_side(spark, small_dir, monkeypatch):
+    two = threading.Barrier(2, timeout=30)
+    monkeypatch.setattr(inputs.Refresh, "table", lambda self, name: (two.wait(), name)[1])
+    assert inputs.Refresh(spark, small_dir).cleaned() == {name: name for name in inputs.CLEAN_STAGES}
