@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,23 @@ def test_block_split_matches_single_block(spark):
     assert abs(a - b) < 1e-9 and abs(a - c) < 1e-9
 
 
+def test_many_equal_points_are_measured_once(spark):
+    """300,000 points at 60 places: all their pairs would take minutes."""
+    rows = [((math.sin(i), math.cos(i * 1.3), i % 5 * 0.1), i % 3) for i in range(60)]
+    copies = 5000
+    pts = points(spark, rows, k=3).crossJoin(spark.range(copies)).withColumn("publisher", F.concat_ws("-", "publisher", "id")).drop("id")
+    want = 0.0
+    for at, own in rows:
+        sums = [copies * sum(math.dist(at, other) for other, c in rows if c == cluster) for cluster in range(3)]
+        a = sums.pop(own) / (20 * copies - 1)
+        b = min(sums) / (20 * copies)
+        want += (b - a) / max(a, b) / len(rows)
+    start = time.monotonic()
+    got = S.silhouette(pts).first()["silhouette"]
+    assert abs(got - want) < 1e-9
+    assert time.monotonic() - start < 60
+
+
 def test_refine_converges_to_nearest_centres(spark):
     rows = [((0.0, 0, 0), 1), ((0.2, 0, 0), 0), ((5.0, 0, 0), 0), ((5.3, 0, 0), 1), ((10.0, 0, 0), 2)]
     pts = points(spark, rows, k=3)
